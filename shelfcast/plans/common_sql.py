@@ -3,7 +3,7 @@
 
 def known(column: str) -> str:
     """A double column with NaN turned into null."""
-    return f"nullif({column}, 'NaN'::DOUBLE)"
+    return f"CASE WHEN NOT isnan({column}) THEN {column} END"
 
 
 SALES = f"(SELECT * REPLACE ({known('sales')} AS sales) FROM sales_history)"
