@@ -1,11 +1,11 @@
-"""Submitting independent Spark jobs side by side, so that small ones don't idle the cluster."""
+"""Keeping the whole cluster busy when jobs are small or rows are costly."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _MAX_THREADS = 8
 
@@ -22,3 +22,11 @@ def map_concurrently(
         # overwrite each other's SQL execution id.
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Repartition rows whose processing costs far more than their bytes suggest.
+
+    Stating the partition count keeps adaptive execution from merging them into a few tasks.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -66,25 +66,42 @@ def prediction(date: Column) -> Column:
     return reduce(operator.add, components(date).values())
 
 
-def interval_half_width(date: Column, width: float = INTERVAL_WIDTH) -> Column:
-    """Half the width of the uncertainty interval around the prediction.
+def trend_volatility() -> Column:
+    """How fast the trend's variance grows after training, per cube of model time.
 
-    Beyond the noise, the slope is assumed to keep changing as often and as much as in training.
-    That process has a closed-form variance, which grows with the cube of the distance.
+    The slope is assumed to keep changing as often and as much as it did in training.
     """
     n_changes = F.size("changepoints")
     total_change = F.aggregate("changepoints", F.lit(0.0), lambda total, c: total + F.abs(c.delta))
-    mean_change = total_change / F.greatest(n_changes, F.lit(1))
+    return (2 / 3) * n_changes * F.pow(total_change / F.greatest(n_changes, F.lit(1)), 2)
+
+
+def interval_half_width(date: Column, volatility: Column, width: float = INTERVAL_WIDTH) -> Column:
+    """Half the width of the interval around the prediction, given the `trend_volatility`."""
     distance = F.greatest(model_time(date) - 1, F.lit(0.0))
-    variance = F.pow("sigma", 2) + (2 / 3) * n_changes * F.pow(mean_change, 2) * F.pow(distance, 3)
+    variance = F.col("sigma") * F.col("sigma") + volatility * F.pow(distance, 3)
     return NormalDist().inv_cdf((1 + width) / 2) * F.abs("y_scale") * F.sqrt(variance)
 
 
+def trend_between(first: Column, last: Column) -> dict[str, Column]:
+    """Trend columns that are equivalent between two model times, with fewer changepoints.
+
+    Walking the changepoints is the dearest part of scoring a day. Earlier ones are folded into the
+    line once, and later ones are dropped.
+    """
+    passed = F.filter("changepoints", lambda change: change.t <= first)
+    return {
+        "intercept": F.aggregate(passed, "intercept", lambda level, c: level - c.delta * c.t),
+        "slope": F.aggregate(passed, "slope", lambda slope, c: slope + c.delta),
+        "changepoints": F.filter("changepoints", lambda c: (c.t > first) & (c.t < last)),
+    }
+
+
 def _trend(t: Column) -> Column:
     def bend(level: Column, change: Column) -> Column:
         return level + change.delta * F.greatest(t - change.t, F.lit(0.0))
 
-    return F.aggregate("changepoints", F.col("intercept") + F.col("slope") * t, bend)
+    return F.col("intercept") + F.col("slope") * t + F.aggregate("changepoints", F.lit(0.0), bend)
 
 
 def _seasonality(date: Column, name: str) -> Column:

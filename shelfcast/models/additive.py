@@ -9,9 +9,10 @@ from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, fields
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import spread
 from shelfcast.functions import additive as scoring
 from shelfcast.functions.calendar import days_between
 from shelfcast.functions.values import map_value
@@ -49,6 +50,8 @@ _MAX_CHANGEPOINTS = 25
 _CHANGEPOINT_RANGE = 0.8
 # Scale of the normal prior on the trend's intercept and first slope.
 _LINE_PRIOR_SCALE = 5.0
+# Long ranges are scored in blocks, each of which has only a changepoint or two left to walk.
+_DAYS_PER_BLOCK = 64
 
 _FIT_SCHEMA = f"""
     candidate_id int, {", ".join(f"{name} double" for name in PRIOR_COLUMNS)}, status string,
@@ -115,24 +118,6 @@ def holiday_effects(
     )
 
 
-def with_forecast(rows: DataFrame, keep: Sequence[str], date: str = "ds") -> DataFrame:
-    """For rows holding a date and a model: `keep`, `yhat`, its interval and its components."""
-    parts = scoring.components(F.col(date))
-    scored = rows.select(
-        *keep,
-        *[part.alias(name) for name, part in parts.items()],
-        scoring.interval_half_width(F.col(date)).alias("_half_width"),
-    )
-    yhat = sum(map(F.col, parts))
-    return scored.select(
-        *keep,
-        yhat.alias("yhat"),
-        (yhat - F.col("_half_width")).alias("yhat_lower"),
-        (yhat + F.col("_half_width")).alias("yhat_upper"),
-        *parts,
-    )
-
-
 def forecast_series(
     series: DataFrame,
     models: DataFrame,
@@ -148,21 +133,31 @@ def forecast_series(
     paired = series.withColumn("train_start", F.col("first_ds")).join(
         models.select(*keys, *keep, *scoring.MODEL_COLUMNS), [*keys, "train_start"]
     )
+    paired = _prepare(paired, *_scored_range(include_history))
     if include_history:
         days = series_days(paired)
     else:
         days = holdout_days(paired).withColumn("split", F.lit("test"))
-    return with_forecast(days, [*keys, "ds", "split", *keep, "y"])
+    return _score_days(days, [*keys, "ds", "split", *keep, "y"])
 
 
-def model_days(models: DataFrame, include_history: bool = False) -> DataFrame:
-    """Repeat each usable model for every day `ds` of its horizon, and optionally its training."""
-    first = F.col("train_start") if include_history else F.date_add("train_end", 1)
-    last = F.date_add("train_end", F.col("horizon_days").cast("int"))
+def forecast(models: DataFrame, keep: Sequence[str], include_history: bool = False) -> DataFrame:
+    """Score every usable model on each day `ds` of its horizon, and optionally of its training.
+
+    Returns `keep`, `ds`, `yhat`, its interval and its components.
+    """
+    first, last = _scored_range(include_history)
     # Each model expands into hundreds of rows, so its size on disk says little about the work.
-    n_partitions = int(models.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = models.where(scoring.is_usable()).repartition(n_partitions)
-    return spread.withColumn("ds", F.explode(days_between(first, last)))
+    usable = spread(models.where(scoring.is_usable() & (first <= last)))
+    block = F.explode(F.sequence(F.lit(0), F.date_diff(last, first), F.lit(_DAYS_PER_BLOCK)))
+    block_first = F.date_add(first, F.col("_block"))
+    block_last = F.least(F.date_add(block_first, _DAYS_PER_BLOCK - 1), last)
+    blocks = usable.withColumn("_block", block).withColumns(
+        {"_first": block_first, "_last": block_last}
+    )
+    span = F.col("_first"), F.col("_last")
+    days = _prepare(blocks, *span).withColumn("ds", F.explode(days_between(*span)))
+    return _score_days(days, [*keep, "ds"])
 
 
 def score_requests(requests: DataFrame, saved_models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -172,6 +167,35 @@ def score_requests(requests: DataFrame, saved_models: DataFrame, keys: Sequence[
     return paired.select(*requests.columns, "run_id", scoring.prediction(F.col("date")).alias("yhat"))
 
 
+def _scored_range(include_history: bool) -> tuple[Column, Column]:
+    first = F.col("train_start") if include_history else F.date_add("train_end", 1)
+    return first, F.date_add("train_end", F.col("horizon_days").cast("int"))
+
+
+def _prepare(models: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Do once per model what all of its days from `first` through `last` have in common."""
+    times = {"_from": scoring.model_time(first), "_to": scoring.model_time(last)}
+    trend = scoring.trend_between(*map(F.col, times))
+    return models.withColumns(times).withColumns({**trend, "_volatility": scoring.trend_volatility()})
+
+
+def _score_days(days: DataFrame, keep: Sequence[str]) -> DataFrame:
+    parts = scoring.components(F.col("ds"))
+    scored = days.select(
+        *keep,
+        *[part.alias(name) for name, part in parts.items()],
+        scoring.interval_half_width(F.col("ds"), F.col("_volatility")).alias("_half_width"),
+    )
+    yhat = sum(map(F.col, parts))
+    return scored.select(
+        *keep,
+        yhat.alias("yhat"),
+        (yhat - F.col("_half_width")).alias("yhat_lower"),
+        (yhat + F.col("_half_width")).alias("yhat_upper"),
+        *parts,
+    )
+
+
 def _fit(
     series: DataFrame,
     keys: Sequence[str],

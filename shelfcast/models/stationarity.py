@@ -60,6 +60,15 @@ def differencing_order(
     return tests.withColumn("status", status).drop("p_value")
 
 
+def mackinnon_p_value(statistic: float) -> float:
+    """The probability of a test statistic this low if the series has a unit root."""
+    if not _MIN_STAT <= statistic <= _MAX_STAT:
+        return float(statistic > _MAX_STAT)
+    coefficients = _SMALL_P if statistic <= _SWITCH_STAT else _LARGE_P
+    z = sum(c * statistic**power for power, c in enumerate(coefficients))
+    return math.erfc(-z / math.sqrt(2)) / 2
+
+
 def _dickey_fuller(y: np.ndarray) -> dict:
     n = len(y)
     if n < 4 or not np.isfinite(y).all():
@@ -77,7 +86,7 @@ def _dickey_fuller(y: np.ndarray) -> dict:
     level_row = np.linalg.inv(r[:-1, :-1])[1]
     noise = abs(r[-1, -1]) / math.sqrt((n - 1 - lags) - (lags + 2))
     statistic = float(level_row @ r[:-1, -1] / (noise * np.linalg.norm(level_row)))
-    return {"lags": lags, "adf_stat": statistic, "p_value": _p_value(statistic)}
+    return {"lags": lags, "adf_stat": statistic, "p_value": mackinnon_p_value(statistic)}
 
 
 def _factorise(y: np.ndarray, lags: int) -> np.ndarray:
@@ -86,11 +95,3 @@ def _factorise(y: np.ndarray, lags: int) -> np.ndarray:
     level = y[lags:-1] - y[lags]
     columns = np.column_stack([np.ones(len(level)), level, recent[:, 1:], recent[:, 0]])
     return np.linalg.qr(columns, mode="r")
-
-
-def _p_value(statistic: float) -> float:
-    if not _MIN_STAT <= statistic <= _MAX_STAT:
-        return float(statistic > _MAX_STAT)
-    coefficients = _SMALL_P if statistic <= _SWITCH_STAT else _LARGE_P
-    z = sum(c * statistic**power for power, c in enumerate(coefficients))
-    return math.erfc(-z / math.sqrt(2)) / 2

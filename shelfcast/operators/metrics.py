@@ -15,13 +15,10 @@ _SERIES_DAY = (*SERIES_KEYS, "ds")
 
 def pair_with_actuals(predictions: DataFrame, runs: DataFrame, sales: DataFrame) -> DataFrame:
     """Distinct predictions with their run's series and `y`, where both `y` and `yhat` are known."""
-    return attach_actuals(predictions.distinct(), runs, _actuals_on_predicted_days(predictions, sales))
-
-
-def attach_actuals(predictions: DataFrame, runs: DataFrame, actuals: DataFrame) -> DataFrame:
-    """`pair_with_actuals` for predictions that are distinct already, given the `daily_sales`."""
-    known = actuals.where(F.col("y").isNotNull())
-    return lookup(_with_series(predictions, runs), known, _SERIES_DAY, "inner")
+    known = predictions.where(F.col("yhat").isNotNull()).distinct()
+    located = known.join(runs.select("run_id", *SERIES_KEYS), "run_id")
+    actuals = _actuals_on_predicted_days(predictions, sales).where(F.col("y").isNotNull())
+    return lookup(located, actuals, _SERIES_DAY, "inner")
 
 
 def pair_with_series(predictions: DataFrame, runs: DataFrame, sales: DataFrame) -> DataFrame:
@@ -78,11 +75,6 @@ def split_errors(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pairs.groupBy(*keys).agg(*counts, *scores)
 
 
-def _with_series(predictions: DataFrame, runs: DataFrame) -> DataFrame:
-    known = predictions.where(F.col("yhat").isNotNull())
-    return known.join(runs.select("run_id", *SERIES_KEYS), "run_id")
-
-
 def _actuals_on_predicted_days(predictions: DataFrame, sales: DataFrame) -> DataFrame:
     # Runs predict a few weeks of a history of years; the other days are dropped before any shuffle.
     dates = predictions.select(F.col("ds").alias("date")).distinct()

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import spread
 from shelfcast.functions import additive
 from shelfcast.functions.calendar import days_between
 from shelfcast.operators.cleaning import distinct_postings
@@ -49,22 +50,22 @@ def daily_sales(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
 def pack_series(points: DataFrame, keys: Sequence[str], gap: float | None = 0.0) -> DataFrame:
     """Gather rows that are unique by (`keys`, `ds`) into a series table; absent days hold `gap`."""
     if keys:
-        # Fitting costs far more than these few bytes suggest. A stated partition count keeps
-        # adaptive execution from merging all series into a handful of tasks.
-        n_partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        points = points.repartition(n_partitions, *keys)
-    observed = F.col("_observed")
-    gathered = points.groupBy(*keys).agg(
-        F.min("ds").alias("first_ds"),
-        F.sort_array(F.collect_list(F.struct("ds", "y"))).alias("_observed"),
-    )
-
-    def with_gap_before(point: Column, index: Column) -> Column:
-        n_absent = F.coalesce(F.date_diff(point.ds, F.get(observed, index - 1).ds) - 1, F.lit(0))
-        return F.concat(F.array_repeat(F.lit(gap).cast("double"), n_absent), F.array(point.y))
-
-    values = F.flatten(F.transform(observed, with_gap_before)).alias("values")
-    return gathered.where(F.col("first_ds").isNotNull()).select(*keys, "first_ds", values)
+        points = spread(points, *keys)
+
+    def fill_gaps(observed: Column) -> Column:
+        def with_gap_before(point: Column, index: Column) -> Column:
+            n_absent = F.date_diff(point.ds, F.get(observed, index - 1).ds) - 1
+            gaps = F.array_repeat(F.lit(gap).cast("double"), n_absent)
+            return F.when(n_absent > 0, F.array_append(gaps, point.y)).otherwise(F.array(point.y))
+
+        return F.flatten(F.transform(observed, with_gap_before))
+
+    # The sorted days are bound to a lambda variable inside the aggregate. As a separate projection,
+    # the filling would be repeated for every mention of `values` in a later filter.
+    in_order = F.sort_array(F.collect_list(F.struct("ds", "y")))
+    values = F.transform(F.array(in_order), fill_gaps)[0]
+    packed = points.groupBy(*keys).agg(F.min("ds").alias("first_ds"), values.alias("values"))
+    return packed.where(F.col("first_ds").isNotNull())
 
 
 def daily_series(sales: DataFrame, keys: Sequence[str]) -> DataFrame:

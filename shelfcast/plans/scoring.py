@@ -26,15 +26,14 @@ def score_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's history and horizon, split into trend, yearly, weekly and holiday parts."""
-    days = additive.model_days(SourceTables(spark, data_dir)["saved_models"], include_history=True)
-    forecast = additive.with_forecast(days, ["run_id", "ds"])
+    models = SourceTables(spark, data_dir)["saved_models"]
+    forecast = additive.forecast(models, ["run_id"], include_history=True)
     return forecast.select("run_id", "ds", "trend", "yearly", "weekly", "holidays", "yhat")
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's horizon with an 80% interval that widens with distance."""
-    days = additive.model_days(SourceTables(spark, data_dir)["saved_models"])
-    forecast = additive.with_forecast(days, ["run_id", "ds"])
+    forecast = additive.forecast(SourceTables(spark, data_dir)["saved_models"], ["run_id"])
     return forecast.select("run_id", "ds", "yhat", "yhat_lower", "yhat_upper")
 
 

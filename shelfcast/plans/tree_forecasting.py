@@ -19,7 +19,7 @@ from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import SourceTables
 
-TREE_GRID = tuple(TreeSettings(rate, depth) for rate in (0.1, 0.3) for depth in (3, 6))
+TREE_GRID = tuple(TreeSettings(rate, depth, n_trees=10) for rate in (0.1, 0.3) for depth in (3, 6))
 
 _SETTING_COLUMNS = tuple(vars(TreeSettings()))
 

@@ -12,6 +12,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One store can hold a third of all rows, which is worth an extra shuffle to split.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every Column dominates the time it takes to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,6 +9,8 @@ from shelfcast.sources.schemas import nan_to_null
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this defaults to NUL, and NUL characters vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

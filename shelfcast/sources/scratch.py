@@ -40,6 +40,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return _write_and_read(df.sparkSession, df, scratch_folder(df.sparkSession))
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like `materialize`, for a frame whose partitions and row order must stay as they are."""
+    spark = df.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 @contextmanager
 def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but read back by `spark` and kept only for the `with` block."""

@@ -1,8 +1,9 @@
 """The output folder of a job: named tables that change together or not at all.
 
-    <root>/<table>/<commit>.full     the whole table
-    <root>/<table>/<commit>.delta    rows added or changed since
-    <root>/_commits/<commit>         an empty marker, created last
+    <root>/<table>/<commit>.full           the whole table
+    <root>/<table>/<commit>.append         rows added since
+    <root>/<table>/<commit>.upsert-<key>   rows that replace earlier ones with the same key
+    <root>/_commits/<commit>               an empty marker, created last
 
 Readers see only folders whose marker exists, so a job that stops halfway leaves the earlier tables
 in force. Nothing is renamed, overwritten or deleted, which keeps this safe on object stores and
@@ -22,7 +23,8 @@ from shelfcast.sources import filesystem
 
 _COMMITS = "_commits"
 _FULL = "full"
-_DELTA = "delta"
+_APPEND = "append"
+_UPSERT = "upsert"
 # An upserted table is rewritten once it consists of this many folders, to keep reads cheap.
 MAX_UPSERT_FOLDERS = 32
 
@@ -65,11 +67,13 @@ class TableStore:
         """The folder of a table that is always replaced whole, such as a CSV export."""
         return self._required_folders(table)[-1]
 
-    def read(self, table: str, key: Sequence[str] = ()) -> DataFrame:
-        """A Parquet table's current rows. Give `key` for a table that is upserted."""
-        base, *deltas = self._required_folders(table)
-        if not key or not deltas:
-            return self.scan(table, base, *deltas)
+    def read(self, table: str) -> DataFrame:
+        """A Parquet table's current rows."""
+        folders = self._required_folders(table)
+        base, *deltas = folders
+        kind, *key = folders[-1].rpartition(".")[2].split("-")
+        if kind != _UPSERT or not deltas:
+            return self.scan(table, *folders)
         # Commit names sort by age, so the greatest file path holds a key's newest row.
         newest_first = Window.partitionBy(*key).orderBy(F.desc("_file"))
         changes = (
@@ -80,7 +84,7 @@ class TableStore:
             .drop("_file", "_age")
         )
         changed_keys = self.scan(table, *deltas).select(*key)
-        untouched = self.scan(table, base).join(changed_keys, list(key), "left_anti")
+        untouched = self.scan(table, base).join(changed_keys, key, "left_anti")
         return changes.unionByName(untouched)
 
     def scan(self, table: str, *folders: str) -> DataFrame:
@@ -117,7 +121,7 @@ class Commit:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table. Returns the written rows, for later steps to build on."""
-        return self._write(table, rows, _DELTA)
+        return self._write(table, rows, _APPEND)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
@@ -125,14 +129,14 @@ class Commit:
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Add rows to several independent tables side by side."""
-        return self._write_all(tables, _DELTA)
+        return self._write_all(tables, _APPEND)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows by a non-null key that is unique within `rows`."""
         if len(self._store.folders(table)) < MAX_UPSERT_FOLDERS:
-            self.append(table, rows)
+            self._write(table, rows, "-".join([_UPSERT, *key]))
         else:
-            untouched = self._store.read(table, key).join(rows, list(key), "left_anti")
+            untouched = self._store.read(table).join(rows, list(key), "left_anti")
             self.replace(table, rows.unionByName(untouched))
 
     def _write_all(self, tables: Mapping[str, DataFrame], kind: str) -> dict[str, DataFrame]:

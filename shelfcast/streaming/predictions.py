@@ -7,9 +7,8 @@ from shelfcast.functions import additive, errors
 from shelfcast.functions.errors import ALERT_TOLERANCE, DRIFT_THRESHOLD
 from shelfcast.operators import monitoring
 from shelfcast.operators.joins import lookup
-from shelfcast.operators.metrics import attach_actuals
+from shelfcast.operators.metrics import pair_with_actuals
 from shelfcast.operators.registry import production_versions
-from shelfcast.operators.series import daily_sales
 from shelfcast.plans.monitoring import save_baselines
 from shelfcast.sources.schemas import SERIES_KEYS
 from shelfcast.sources.scratch import materialize, scratch_folder
@@ -63,11 +62,10 @@ def run_error_alerts(
 ) -> DataFrame:
     """Append to `prediction_alerts` each logged prediction that misses the stored actual sales."""
     tables, store = SourceTables(spark, input_dir), TableStore(spark, output_dir)
-    runs = tables["model_runs"]
-    actuals = materialize(daily_sales(tables["sales_history"], SERIES_KEYS))
+    runs, sales = tables["model_runs"], tables["sales_history"]
 
     def publish(predictions: DataFrame, commit: Commit) -> None:
-        missed = attach_actuals(predictions, runs, actuals).where(errors.is_breach(tolerance))
+        missed = pair_with_actuals(predictions, runs, sales).where(errors.is_breach(tolerance))
         error_pct = errors.pct_error().alias("error_pct")
         alerts = missed.select("run_id", "ds", "split", *SERIES_KEYS, "y", "yhat", error_pct)
         commit.append("prediction_alerts", alerts)
@@ -105,7 +103,7 @@ def run_weekly_drift(
         commit.upsert("weekly_drift", judged.select(*key, "n_points", "mae", "rmse", "status"), key)
 
     runner.publish_batches(weeks, store, "weekly-drift", publish, options)
-    return store.read("weekly_drift", key)
+    return store.read("weekly_drift")
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

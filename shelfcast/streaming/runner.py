@@ -99,3 +99,6 @@ def publish_batches(
         query.awaitTermination()
     finally:
         query.stop()
+    if not store.has_commit(f"{name}-0"):
+        # No file has arrived yet. An empty batch gives readers the tables all the same.
+        handle(spark.createDataFrame([], stream.schema), -1)

@@ -48,7 +48,7 @@ def run_daily_totals(
         commit.upsert("daily_totals", changed, key)
 
     runner.publish_batches(totals, store, "daily-totals", publish, options)
-    return store.read("daily_totals", key)
+    return store.read("daily_totals")
 
 
 def run_archive_ingest(
@@ -63,13 +63,13 @@ def run_archive_ingest(
 
     def publish(unpacked: DataFrame, commit: Commit) -> None:
         records = archives.good_records(unpacked, archives.TRAIN)
-        earlier = store.read(table, ["id"]) if store.has_table(table) else None
+        earlier = store.read(table) if store.has_table(table) else None
         commit.upsert(table, deliveries.tally_deliveries(records, earlier), ["id"])
         commit.append("quarantine", archives.rejects(unpacked, [archives.TRAIN]))
 
     stream = archives.unpack(arriving, [archives.TRAIN])
     runner.publish_batches(stream, store, "archive-ingest", publish, options)
-    delivered = store.read(table, ["id"])
+    delivered = store.read(table)
     return delivered.select("id", *deliveries.SALES_VALUES, "archive_id", "n_archives")
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -47,3 +48,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             )
         else:
             assert left.equals(right), f"values differ in {field.name}"
+
+
+def assert_estimates(values: pd.Series, estimate: float, fraction: float, error: float) -> None:
+    """A quantile estimate's rank among the exact values is within `error` of `fraction`."""
+    n = len(values)
+    assert (values < estimate).sum() <= (fraction + error) * n + 1
+    assert (values <= estimate).sum() >= (fraction - error) * n - 1
+    assert values.min() <= estimate <= values.max()
