@@ -1,6 +1,6 @@
 """Keeping the whole cluster busy when jobs are small or rows are costly."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -9,18 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 _MAX_THREADS = 8
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """Run `action` on every item from its own thread, under the caller's job group and pool."""
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions from their own threads, under the caller's job group and pool."""
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        # Wrapped once per item: threads that shared one copy of the local properties would
-        # overwrite each other's SQL execution id.
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
 
 
@@ -29,4 +24,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     Stating the partition count keeps adaptive execution from merging them into a few tasks.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = df.sparkSession
+    configured = spark.conf.get(
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
+    ) or spark.conf.get("spark.sql.shuffle.partitions")
+    return df.repartition(max(int(configured), spark.sparkContext.defaultParallelism), *keys)

@@ -5,19 +5,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Far more partitions than any job has, so coalescing to this number merges nothing.
-_EVERY_PARTITION = 2**24
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that has one row per key and may grow with the data.
+    """Append the columns of a table that has one row per non-null key and may grow with the data.
 
-    There is no broadcast hint: Spark broadcasts the table while its size is under the session's
-    threshold. Beyond it both sides are shuffled, and adaptive execution splits a hot key's rows
-    over many tasks. It does so only if each side comes straight from a shuffle, which an aggregate
-    on the same keys doesn't; the coalesce hides that partitioning from the planner.
+    The table is broadcast only if it is small enough. Otherwise both sides are shuffled, and
+    adaptive execution splits a hot key's rows over many tasks.
     """
-    return rows.join(table.coalesce(_EVERY_PARTITION), list(keys), how)
+    added = [name for name in table.columns if name not in keys and how in ("left", "inner")]
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how).select(*rows.columns, *added)
+    # Spark declines to split a hot key when a step before or after the join shares the join's
+    # partitioning, as an aggregate on the same keys does. Joining on a struct rules that out.
+    key = F.struct(*keys).alias("_key")
+    return rows.select("*", key).join(table.select(key, *added), "_key", how).drop("_key")
 
 
 def join_calendar(

@@ -22,6 +22,16 @@ def running_sums(
 ) -> DataFrame:
     """Add `running_<name>` (up to and including the row) and `total_<name>` (the whole group)."""
     rows = _cut_into_slices(df, keys, order)
+    running = {
+        f"running_{name}": F.sum(measure).over(_piece_so_far(order))
+        for name, measure in measures.items()
+    }
+    if len(rows.inputFiles()) == 1:
+        # Everything fitted in one slice, so there is nothing to carry over.
+        whole_piece = Window.partitionBy(_PIECE)
+        totals = {f"total_{name}": F.sum(m).over(whole_piece) for name, m in measures.items()}
+        return rows.withColumns(running | totals).drop(_SLICE, _PIECE)
+
     whole_group = Window.partitionBy(*keys)
     sums = rows.groupBy(*keys, _SLICE).agg(
         *[F.sum(measure).alias(name) for name, measure in measures.items()]
@@ -31,12 +41,8 @@ def running_sums(
         *[F.sum(name).over(_earlier_slices(keys)).alias(f"running_{name}") for name in measures],
         *[F.sum(name).over(whole_group).alias(f"total_{name}") for name in measures],
     )
-    running = {
-        f"running_{name}": F.coalesce(f"running_{name}", F.lit(0))
-        + F.sum(measure).over(_piece_so_far(order))
-        for name, measure in measures.items()
-    }
-    return _attach(rows, carried, keys).withColumns(running).drop(_SLICE, _PIECE)
+    continued = {name: F.coalesce(name, F.lit(0)) + own for name, own in running.items()}
+    return rows.join(carried, _PIECE).withColumns(continued).drop(_SLICE, _PIECE)
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -51,7 +57,7 @@ def forward_fill(
     """Replace nulls by the group's nearest earlier value, however far back, and flag those rows."""
     rows = _cut_into_slices(df, keys, order)
     value = F.col(column)
-    # Only the last value of a whole slice can reach into later slices.
+    # Only a slice's very last value can reach later slices, so one row per slice is broadcast.
     known = F.when(value.isNotNull(), F.struct(*keys, *order, column))
     carried = (
         rows.groupBy(_SLICE)
@@ -66,8 +72,7 @@ def forward_fill(
         F.when(same_group, F.col("_last")[column]),
     )
     return (
-        rows.select("*", _piece(keys))
-        .join(F.broadcast(carried), _SLICE)
+        rows.join(F.broadcast(carried), _SLICE)
         .withColumns({column: latest, flag: value.isNull() & latest.isNotNull()})
         .drop(_SLICE, _PIECE, "_last")
     )
@@ -76,7 +81,7 @@ def forward_fill(
 def _cut_into_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     # Range boundaries come from a sample, so the slices are written down before they are read twice.
     ranged = df.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id())).select("*", _piece(keys))
 
 
 def _piece(keys: Sequence[str]) -> Column:
@@ -84,10 +89,6 @@ def _piece(keys: Sequence[str]) -> Column:
     return F.struct(*keys, _SLICE).alias(_PIECE)
 
 
-def _attach(rows: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.select("*", _piece(keys)).join(carried, _PIECE)
-
-
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -73,8 +73,9 @@ def production_versions(versions: DataFrame) -> DataFrame:
 
 def staging_moves(versions: DataFrame, winners: DataFrame) -> DataFrame:
     """Stage each winner's highest version unless it is live, and register winners that have none."""
-    waiting = _winning_versions(versions, winners).where(~F.col("stage").isin(STAGING, PRODUCTION))
-    unregistered = winners.join(versions, [*SERIES_KEYS, "run_id"], "left_anti")
+    registered = _winning_versions(versions, winners)
+    waiting = registered.where(~F.col("stage").isin(STAGING, PRODUCTION))
+    unregistered = winners.join(registered, list(SERIES_KEYS), "left_anti")
     latest = versions.groupBy(*SERIES_KEYS).agg(F.max("version_nbr").alias("version_nbr"))
     last_id = versions.agg(F.max("version_id")).first()[0] or 0
     added = (

@@ -14,8 +14,8 @@ from shelfcast.operators.quantiles import QUARTILES
 
 # Quantile estimates are off by at most 1/accuracy of the rows.
 _QUANTILE_ACCURACY = 5_000
-# A KLL sketch of this size is off by about 0.2% of the rows, however often it is merged.
-_KLL_SIZE = 1_600
+# A KLL sketch of this size is off by under 0.4% of the rows, however often it is merged.
+_KLL_SIZE = 800
 # HyperLogLog with 2**14 registers has a standard error under 1%.
 _HLL_BITS = 14
 
@@ -59,25 +59,22 @@ def approx_median_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:
             F.kll_sketch_agg_double("sales", _KLL_SIZE).alias("sketch"),
         )
     )
-    memberships = F.create_map(
-        *(F.lit("chain"), F.lit("ALL")),
-        *(F.lit("state"), F.col("state")),
-        *(F.lit("city"), F.col("city")),
-        *(F.lit("store"), F.col("store_nbr").cast("string")),
-    )
-    merged = F.kll_merge_agg_double("sketch", _KLL_SIZE)
-    return (
-        join_stores(per_store, stores)
-        .select("*", F.explode(memberships).alias("level", "name"))
+    figures = ["n", "total_sales", "max_sales"]
+    located = join_stores(per_store, stores).withColumn("chain", F.lit("ALL"))
+    merged = (
+        located.unpivot([*figures, "sketch"], ["chain", "state", "city"], "level", "name")
         .where(F.col("name").isNotNull())
         .groupBy("level", "name")
         .agg(
             F.sum("n").alias("n"),
             F.sum("total_sales").alias("total_sales"),
             F.max("max_sales").alias("max_sales"),
-            F.kll_sketch_get_quantile_double(merged, F.lit(0.5)).alias("median_sales"),
+            F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
         )
     )
+    own = per_store.withColumns({"level": F.lit("store"), "name": F.col("store_nbr").cast("string")})
+    median = F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("median_sales")
+    return merged.unionByName(own.drop("store_nbr")).select("level", "name", *figures, median)
 
 
 def approx_distinct_profile(sales: DataFrame) -> DataFrame:

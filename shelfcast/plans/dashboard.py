@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import map_concurrently
+from shelfcast.concurrency import concurrently
 from shelfcast.functions.values import sum_or_zero
 from shelfcast.operators import calendar_reports, segment_reports
 from shelfcast.operators.totals import roll_up, sales_totals
@@ -28,14 +28,15 @@ def figure_tables(sales: DataFrame, stores: DataFrame, oil: DataFrame) -> dict[s
     The history is reduced once by store and day and once by family and day. All tables but the
     row-level median are derived from those two.
     """
-    store_days, family_days = map_concurrently(
+    store_days, family_days, kpis = concurrently(
         sales.sparkSession,
-        lambda key: materialize(sales_totals(sales, key, "date")),
-        ["store_nbr", "family"],
+        lambda: materialize(sales_totals(sales, "store_nbr", "date")),
+        lambda: materialize(sales_totals(sales, "family", "date")),
+        lambda: segment_reports.sales_kpis(sales),
     )
     days, store_totals = roll_up(family_days, "date"), roll_up(store_days, "store_nbr")
     return {
-        "sales_kpis": segment_reports.sales_kpis(sales),
+        "sales_kpis": kpis,
         "top_stores_timeline": segment_reports.top_stores_timeline(store_days),
         "top_families_timeline": segment_reports.top_families_timeline(family_days),
         "month_of_year_box": calendar_reports.month_of_year_box(days),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import concurrently
 from shelfcast.functions import calendar
 from shelfcast.operators import encoding, enrichment
 from shelfcast.operators.cleaning import distinct_postings
@@ -10,7 +11,7 @@ from shelfcast.operators.encoding import NUMERIC_FEATURES, FeatureEncoder
 from shelfcast.operators.enrichment import Dimensions
 from shelfcast.sources.csv_files import write_csv
 from shelfcast.sources.scratch import materialize, scratch_folder
-from shelfcast.sources.store import TableStore
+from shelfcast.sources.store import Commit, TableStore
 from shelfcast.sources.tables import SourceTables
 
 
@@ -25,20 +26,12 @@ def run_preprocessing(spark: SparkSession, input_dir: str, output_dir: str) -> D
     dimensions = Dimensions.of(tables)
     requests = enrichment.cleaned_rows(tables["forecast_requests"], dimensions)
     cleaned = materialize(enrichment.cleaned_rows(tables["sales_history"], dimensions))
-    encoder = FeatureEncoder.fit(cleaned)
-
-    train, encoded_requests = encoder.encode(cleaned), materialize(encoder.encode(requests))
-    is_encodable = F.col("family_code").isNotNull()
-    test = encoded_requests.where(is_encodable)
-    matrix = ["date", "id", *NUMERIC_FEATURES, *encoder.indicator_columns()]
     with TableStore(spark, output_dir).commit() as commit:
-        write_csv(cleaned, commit.location("train_cleaned"))
-        write_csv(train.select(*matrix, "sales"), commit.location("train_encoded"))
-        write_csv(test.select(*matrix), commit.location("test_encoded"))
-        encoder.save(commit.location("encoder"))
-        rejected = encoded_requests.where(~is_encodable).select("id", "date", "store_nbr", "family")
-        commit.replace("rejected_requests", rejected.withColumn("reason", F.lit("unseen_family")))
-
+        (train, test), _ = concurrently(
+            spark,
+            lambda: _publish_matrices(commit, cleaned, requests),
+            lambda: write_csv(cleaned, commit.location("train_cleaned")),
+        )
     both = train.withColumn("dataset", F.lit("train")).unionByName(
         test.withColumn("dataset", F.lit("test")), allowMissingColumns=True
     )
@@ -83,6 +76,27 @@ def fit_standard_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.scaled_ranges(train, test)
 
 
+def _publish_matrices(
+    commit: Commit, cleaned: DataFrame, requests: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    encoder = FeatureEncoder.fit(cleaned)
+    encoded_requests, indicators, _ = concurrently(
+        cleaned.sparkSession,
+        lambda: materialize(encoder.encode(requests)),
+        encoder.indicator_columns,
+        lambda: encoder.save(commit.location("encoder")),
+    )
+    is_encodable = F.col("family_code").isNotNull()
+    rejected = encoded_requests.where(~is_encodable).select("id", "date", "store_nbr", "family")
+    commit.replace("rejected_requests", rejected.withColumn("reason", F.lit("unseen_family")))
+
+    train, test = encoder.encode(cleaned), encoded_requests.where(is_encodable)
+    matrix = ["date", "id", *NUMERIC_FEATURES, *indicators]
+    write_csv(train.select(*matrix, "sales"), commit.location("train_encoded"))
+    write_csv(test.select(*matrix), commit.location("test_encoded"))
+    return train, test
+
+
 def _train_and_test(tables: SourceTables, *columns: str) -> tuple[DataFrame, DataFrame]:
     return (
         distinct_postings(tables["sales_history"], *columns),

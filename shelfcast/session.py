@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     # One store can hold a third of all rows, which is worth an extra shuffle to split.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same steps; with the default of 100 classes they would be compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every Column dominates the time it takes to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

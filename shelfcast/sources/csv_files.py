@@ -21,6 +21,9 @@ _MAX_RECORDS_PER_FILE = 2_000_000
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new CSV folder with a header. Null and empty text both become an empty field."""
     writer = df.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_MAX_RECORDS_PER_FILE)
+    if len({name.lower() for name in df.columns}) == len(df.columns):
+        writer.csv(path)
+        return
     # Indicator columns are named after data values, and two of those may differ only in case.
     with session_settings(df.sparkSession, {"spark.sql.caseSensitive": "true"}):
         writer.csv(path)

@@ -20,7 +20,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, location = locate(spark, folder)
     if not fs.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(location))
+    # Joined on the Java side: a stream's folders have an entry per batch, too many to fetch singly.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -6,7 +6,7 @@ table survives the loss of an executor, and it gives the planner a true size for
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +35,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once, cutting its lineage."""
-    return _write_and_read(df.sparkSession, df, scratch_folder(df.sparkSession))
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a frame once, cutting its lineage. Filters on `partition_by` skip whole files."""
+    return _write_and_read(df.sparkSession, df, scratch_folder(df.sparkSession), partition_by)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -61,6 +61,8 @@ def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
         fs.cancelDeleteOnExit(folder)
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(f"{folder}/rows")
+def _write_and_read(
+    spark: SparkSession, df: DataFrame, folder: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    df.write.parquet(f"{folder}/rows", partitionBy=list(partition_by))
     return spark.read.schema(df.schema).parquet(f"{folder}/rows")

@@ -13,12 +13,13 @@ lets a job read the table it is replacing. A folder has one writer at a time.
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.concurrency import map_concurrently
+from shelfcast.concurrency import concurrently
 from shelfcast.sources import filesystem
 
 _COMMITS = "_commits"
@@ -140,10 +141,8 @@ class Commit:
             self.replace(table, rows.unionByName(untouched))
 
     def _write_all(self, tables: Mapping[str, DataFrame], kind: str) -> dict[str, DataFrame]:
-        written = map_concurrently(
-            self._store.spark, lambda table: self._write(table, tables[table], kind), list(tables)
-        )
-        return dict(zip(tables, written))
+        writes = [partial(self._write, table, rows, kind) for table, rows in tables.items()]
+        return dict(zip(tables, concurrently(self._store.spark, *writes)))
 
     def _write(self, table: str, rows: DataFrame, kind: str) -> DataFrame:
         folder = self._folder(table, kind)

@@ -1,8 +1,9 @@
 """What all streaming jobs share: the file source, deduplication and exactly-once publishing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from shelfcast.sources.tables import SourceTables
 EVENT_TIME = "event_time"
 
 _SECONDS_PER_DAY = 86_400
+_BYTES_PER_CORE = 128 * 2**20
 # State grows with the number of distinct rows, so it lives in RocksDB rather than on the heap.
 # These apply only where the session hasn't chosen otherwise.
 _STATE_SETTINGS = {
@@ -30,13 +32,13 @@ class StreamOptions:
     """How a job follows its input.
 
     Without `trigger_interval`, it stops once it has caught up. A batch holds at most
-    `max_bytes_per_batch` of input, or `max_files_per_batch` files if that is given. Without
+    `max_files_per_batch` files or else `max_bytes_per_batch`, by default 128 MB per core. Without
     `lateness`, rows count however late they are; with it (say '30 days'), rows that far behind the
     newest day are dropped, and their state is released.
     """
 
     trigger_interval: str | None = None
-    max_bytes_per_batch: int = 2**30
+    max_bytes_per_batch: int | None = None
     max_files_per_batch: int | None = None
     lateness: str | None = None
 
@@ -45,7 +47,8 @@ def follow(tables: SourceTables, name: str, options: StreamOptions) -> DataFrame
     """An input table as a stream of bounded batches."""
     if options.max_files_per_batch:
         return tables.stream(name, maxFilesPerTrigger=options.max_files_per_batch)
-    return tables.stream(name, maxBytesPerTrigger=options.max_bytes_per_batch)
+    one_wave = _BYTES_PER_CORE * tables.spark.sparkContext.defaultParallelism
+    return tables.stream(name, maxBytesPerTrigger=options.max_bytes_per_batch or one_wave)
 
 
 def first_arrivals(
@@ -53,7 +56,7 @@ def first_arrivals(
 ) -> DataFrame:
     """Drop the repeats of each key, and add `EVENT_TIME`: the row's day as a UTC instant."""
     seconds = F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY
-    timed = stream.withColumn(EVENT_TIME, F.timestamp_seconds(seconds))
+    timed = _drop_nearby_repeats(stream, key).withColumn(EVENT_TIME, F.timestamp_seconds(seconds))
     if options.lateness is None:
         return timed.dropDuplicates(list(key))
     return timed.withWatermark(EVENT_TIME, options.lateness).dropDuplicates([*key, EVENT_TIME])
@@ -102,3 +105,18 @@ def publish_batches(
     if not store.has_commit(f"{name}-0"):
         # No file has arrived yet. An empty batch gives readers the tables all the same.
         handle(spark.createDataFrame([], stream.schema), -1)
+
+
+def _drop_nearby_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop repeats within each chunk of a task's input.
+
+    A stream's `dropDuplicates` has no map-side step, so a flood of copies of one row would all be
+    shuffled to a single task.
+    """
+
+    def thin(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            is_repeat = chunk.select(list(key)).to_pandas(date_as_object=False).duplicated()
+            yield chunk.filter(pa.array(~is_repeat))
+
+    return stream.mapInArrow(thin, stream.schema)
