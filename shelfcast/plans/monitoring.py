@@ -91,6 +91,11 @@ def retrain_drifted_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_retraining(spark, data_dir, scratch_folder(spark))
 
 
+def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved training MAE and RMSE of every run, whether or not it is live yet."""
+    return save_baselines(SourceTables(spark, data_dir), TableStore(spark, scratch_folder(spark)))
+
+
 def error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live predictions that miss their actual by more than 25%."""
     return monitoring.error_alerts(_points(SourceTables(spark, data_dir)))

@@ -26,6 +26,10 @@ FROM {POINTS} WHERE run_id IS NOT NULL GROUP BY run_id
 
 MONITOR_MODEL_DRIFT = f"SELECT * FROM {with_drift(_LIVE_ERRORS)}"
 
+BASELINE_METRICS = f"""
+SELECT run_id, mae AS baseline_mae, rmse AS baseline_rmse FROM {errors_on("train")}
+"""
+
 ERROR_ALERTS = f"""
 SELECT point_id, ts::DATE AS day, run_id, store_nbr, family, y, yhat, abs(y - yhat) AS abs_error,
        {PCT_ERROR} AS error_pct

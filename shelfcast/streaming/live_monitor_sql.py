@@ -1,4 +1,4 @@
-"""DuckDB statement of the status table that the live monitor ends up with."""
+"""DuckDB statements of the tables that the live monitor ends up with."""
 
 from shelfcast.plans.common_sql import MAE, PCT_ERROR, RMSE
 from shelfcast.plans.monitoring_sql import HALT_AT_FIRST_BREACH
@@ -9,3 +9,8 @@ SELECT store_nbr, family, bool_or(is_breach) AS halted,
        {MAE} AS mae, {RMSE} AS rmse, avg({PCT_ERROR}) AS mape
 FROM ({HALT_AT_FIRST_BREACH}) GROUP BY store_nbr, family
 """
+
+STREAM_HALT = f"""
+SELECT point_id, store_nbr, family, y, yhat, {PCT_ERROR} AS error_pct, is_breach
+FROM ({HALT_AT_FIRST_BREACH})
+"""

@@ -85,8 +85,9 @@ def test_a_late_breach_moves_the_halt_earlier(spark, inputs, output):
         ("A", 6, 2, 30.0),
         ("B", None, 2, 2.0),
     ]
-    alerts = TableStore(spark, output).read(live_monitor.HALT_ALERTS)
-    assert rows_of(alerts, "point_id") == [(3,), (6,)]
+    store = TableStore(spark, output)
+    assert rows_of(store.read(live_monitor.HALT_ALERTS), "point_id") == [(3,), (6,)]
+    assert rows_of(live_monitor.processed_points(store), "point_id") == [(1,), (5,), (6,), (7,)]
 
 
 def test_an_older_delivery_that_arrives_later_overwrites_nothing(spark, inputs, output):
