@@ -1,10 +1,13 @@
-"""The command line: run a job, or run a query and show or publish its rows."""
+"""Run a job or a query, or look at the tables that a job has published."""
 
 import argparse
 import inspect
+import logging
 import sys
-from collections.abc import Sequence
-from dataclasses import fields
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import catalog
 from shelfcast.session import build_session
@@ -21,7 +24,7 @@ _JOB_FLAGS = {
     "tolerance": {"type": float, "help": "share of the actual that a prediction may miss by"},
     "code_version": {"help": "recorded with every released model, such as a commit hash"},
     "zip_files": {"action": "store_true", "help": "read ZIP files instead of source_archives"},
-    "publish_inputs": {"action": "store_true", "help": "make the output usable as other jobs' input"},
+    "publish_inputs": {"action": "store_true", "help": "make the output an input for other jobs"},
 }
 _STREAM_FLAGS = {
     "trigger_interval": {"help": "keep running and poll this often, such as '1 minute'"},
@@ -33,52 +36,82 @@ _STREAM_FLAGS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(_parser().parse_args(argv))
-    command, n_shown = arguments.pop("command"), arguments.pop("show")
-    spark = build_session()
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shelfcast").setLevel(logging.INFO)
+    action = arguments.pop("action")
     try:
-        if command == "query":
-            result = catalog.queries()[arguments["name"]](spark, arguments["input_dir"])
-            if arguments["output_dir"]:
-                with TableStore(spark, arguments["output_dir"]).commit() as commit:
-                    result = commit.replace(arguments["name"], result)
-        else:
-            given = [field.name for field in fields(StreamOptions) if field.name in arguments]
-            if given:
-                arguments["options"] = StreamOptions(**{name: arguments.pop(name) for name in given})
-            result = catalog.jobs()[command](spark, **arguments)
-    except InputError as error:
+        action(build_session(), **arguments)
+    except (InputError, FileNotFoundError) as error:
         print(f"shelfcast: {error}", file=sys.stderr)
         return 1
-    if n_shown:
-        result.show(n_shown, truncate=40)
     return 0
 
 
+def _run_job(job: Callable[..., DataFrame], spark: SparkSession, **arguments: object) -> None:
+    stream_settings = {name: arguments.pop(name) for name in _STREAM_FLAGS if name in arguments}
+    if stream_settings:
+        arguments["options"] = StreamOptions(**stream_settings)
+    job(spark, **arguments)
+    _list_tables(spark, arguments["output_dir"], superseded=False)
+
+
+def _run_query(
+    spark: SparkSession, name: str, input_dir: str, output_dir: str | None, rows: int
+) -> None:
+    result = catalog.queries()[name](spark, input_dir)
+    if output_dir:
+        with TableStore(spark, output_dir).commit() as commit:
+            result = commit.replace(name, result)
+    result.show(rows, truncate=40)
+
+
+def _list_tables(spark: SparkSession, folder: str, superseded: bool) -> None:
+    store = TableStore(spark, folder)
+    for table in store.tables():
+        for path in store.superseded(table) if superseded else store.folders(table):
+            print(f"{table}\t{path}")
+
+
+def _show_table(spark: SparkSession, folder: str, table: str, rows: int) -> None:
+    TableStore(spark, folder).read(table).show(rows, truncate=40)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
-    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
-    query = commands.add_parser("query", help="Run one of the named queries.")
+    def add_command(name: str, action: Callable[..., None], text: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command.set_defaults(action=action)
+        return command
+
+    query = add_command("query", _run_query, "Run a named query, and print or publish its rows.")
     query.add_argument("name", choices=catalog.queries(), metavar="NAME", help="%(choices)s")
-    _add_common_flags(query, output_required=False, n_shown=20)
+    query.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    _add_locations(query, output_required=False)
+
+    tables = add_command("tables", _list_tables, "List the folders of a job's published tables.")
+    tables.add_argument("folder")
+    tables.add_argument("--superseded", action="store_true", help="list those no longer in use")
+
+    show = add_command("show", _show_table, "Print rows of a published Parquet table.")
+    show.add_argument("folder")
+    show.add_argument("table")
+    show.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
     for name, job in catalog.jobs().items():
-        description = inspect.getdoc(job)
-        summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        _add_common_flags(command, output_required=True, n_shown=0)
+        command = add_command(name, partial(_run_job, job), inspect.getdoc(job))
+        _add_locations(command, output_required=True)
         parameters = inspect.signature(job).parameters
         flags = {flag: details for flag, details in _JOB_FLAGS.items() if flag in parameters}
-        if "options" in parameters:
-            flags |= _STREAM_FLAGS
-        for flag, details in flags.items():
-            command.add_argument(f"--{flag.replace('_', '-')}", default=argparse.SUPPRESS, **details)
+        for flag, details in (flags | (_STREAM_FLAGS if "options" in parameters else {})).items():
+            option = "--" + flag.replace("_", "-")
+            command.add_argument(option, default=argparse.SUPPRESS, **details)
     return parser
 
 
-def _add_common_flags(command: argparse.ArgumentParser, output_required: bool, n_shown: int) -> None:
+def _add_locations(command: argparse.ArgumentParser, output_required: bool) -> None:
     command.add_argument("--input", dest="input_dir", required=True, help="folder of input tables")
     command.add_argument(
         "--output", dest="output_dir", required=output_required, help="folder to publish to"
     )
-    command.add_argument("--show", type=int, default=n_shown, metavar="N", help="print N rows")

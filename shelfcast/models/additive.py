@@ -99,13 +99,11 @@ def holiday_effects(
         F.col("date").alias("ds"), map_value(F.col("type"), codes).alias("event")
     )
     days = F.sort_array(F.collect_list(F.struct("ds", "y", "event")))
+    n_days = F.array(*[F.count_if(F.col("event") == code) for code in codes.values()])
     marked = (
         join_calendar(series_days(series).where(F.col("split") == "train"), calendar, "ds")
         .groupBy(*keys, "first_ds", "n_train")
-        .agg(
-            days.alias("days"),
-            F.array(*[F.count_if(F.col("event") == code) for code in codes.values()]).alias("n_days"),
-        )
+        .agg(days.alias("days"), n_days.alias("n_days"))
         .withColumns({"values": F.col("days.y"), "event_codes": F.col("days.event")})
     )
     models = _fit(marked, [*keys, "n_days"], [Priors()], min_days=2, n_event_types=len(codes))
@@ -164,7 +162,8 @@ def score_requests(requests: DataFrame, saved_models: DataFrame, keys: Sequence[
     """Add the `run_id` and `yhat` of the series' newest usable model; null if it has none."""
     newest = first_per_group(saved_models.where(scoring.is_usable()), keys, [F.desc("run_id")])
     paired = lookup(requests, newest.select(*keys, "run_id", *scoring.MODEL_COLUMNS), keys)
-    return paired.select(*requests.columns, "run_id", scoring.prediction(F.col("date")).alias("yhat"))
+    yhat = scoring.prediction(F.col("date")).alias("yhat")
+    return paired.select(*requests.columns, "run_id", yhat)
 
 
 def _scored_range(include_history: bool) -> tuple[Column, Column]:
@@ -175,8 +174,8 @@ def _scored_range(include_history: bool) -> tuple[Column, Column]:
 def _prepare(models: DataFrame, first: Column, last: Column) -> DataFrame:
     """Do once per model what all of its days from `first` through `last` have in common."""
     times = {"_from": scoring.model_time(first), "_to": scoring.model_time(last)}
-    trend = scoring.trend_between(*map(F.col, times))
-    return models.withColumns(times).withColumns({**trend, "_volatility": scoring.trend_volatility()})
+    timed = models.withColumns({**times, "_volatility": scoring.trend_volatility()})
+    return timed.withColumns(scoring.trend_between(*map(F.col, times)))
 
 
 def _score_days(days: DataFrame, keep: Sequence[str]) -> DataFrame:

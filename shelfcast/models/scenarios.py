@@ -51,7 +51,7 @@ def compare_scenarios(
             "dcoilwtico": F.col("dcoilwtico") * F.col("oil_factor"),
         }
     )
-    # Decimal sums don't depend on the order of addition, so an unchanged group differs by exactly 0.
+    # Decimal sums don't depend on the order of addition, so no change in input gives exactly 0.
     totals = (
         model.predict(add_model_columns(varied))
         .where(F.col("yhat").isNotNull())

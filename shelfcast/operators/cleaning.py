@@ -35,7 +35,7 @@ def drop_transferred(holidays: DataFrame) -> DataFrame:
 
 
 def resolve_holidays(holidays: DataFrame, order: Sequence[str] = ("src_pos",)) -> DataFrame:
-    """One entry per date: the highest priority, unknown types last, the first in `order` on ties."""
+    """One entry per date: the highest priority, unknown types last, then the first in `order`."""
     ranked = drop_transferred(holidays).withColumn(
         "priority", map_value(F.col("type"), HOLIDAY_PRIORITY)
     )

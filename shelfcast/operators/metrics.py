@@ -69,9 +69,10 @@ def split_errors(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts, scores = [], []
     for split in ("train", "test"):
         in_split = F.col("split") == split
+        miss = F.when(in_split, errors.abs_error())
         counts.append(F.count_if(in_split).alias(f"n_{split}"))
-        scores.append(F.avg(F.when(in_split, errors.abs_error())).alias(f"{split}_mae"))
-        scores.append(F.sqrt(F.avg(F.when(in_split, errors.squared_error()))).alias(f"{split}_rmse"))
+        scores.append(F.avg(miss).alias(f"{split}_mae"))
+        scores.append(F.sqrt(F.avg(miss * miss)).alias(f"{split}_rmse"))
     return pairs.groupBy(*keys).agg(*counts, *scores)
 
 

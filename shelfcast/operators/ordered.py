@@ -79,7 +79,7 @@ def forward_fill(
 
 
 def _cut_into_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # Range boundaries come from a sample, so the slices are written down before they are read twice.
+    # Range boundaries come from a sample, so slices are written down before they are read twice.
     ranged = df.repartitionByRange(*keys, *order)
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id())).select("*", _piece(keys))
 

@@ -18,8 +18,8 @@ def describe(
     """Per group: `n`, `total`, `mean`, sample `std`, `min`, `max` and the named exact quantiles.
 
     Nulls are skipped, and groups without values are left out. A quantile p is interpolated at
-    0-based position p*(n-1). Equal values collapse into counts before the first shuffle, and running
-    counts over the distinct values then tell which of them covers a position.
+    0-based position p*(n-1). Equal values collapse into counts before the first shuffle, and
+    running counts over the distinct values then tell which of them covers a position.
     """
     value, count = F.col("_value"), F.col("_count")
     counts = (

@@ -72,7 +72,7 @@ def production_versions(versions: DataFrame) -> DataFrame:
 
 
 def staging_moves(versions: DataFrame, winners: DataFrame) -> DataFrame:
-    """Stage each winner's highest version unless it is live, and register winners that have none."""
+    """Stage each winner's highest version unless it is live, and register those without one."""
     registered = _winning_versions(versions, winners)
     waiting = registered.where(~F.col("stage").isin(STAGING, PRODUCTION))
     unregistered = winners.join(registered, list(SERIES_KEYS), "left_anti")

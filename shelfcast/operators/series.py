@@ -42,7 +42,7 @@ class HistorySpan:
 
 
 def daily_sales(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`y`, the sales of distinct postings, per series and observed day `ds`; null without values."""
+    """Per series and observed day `ds`: `y`, the sales of distinct postings; null if unknown."""
     postings = distinct_postings(sales, *keys, "date", "sales")
     return postings.groupBy(*keys, F.col("date").alias("ds")).agg(F.sum("sales").alias("y"))
 

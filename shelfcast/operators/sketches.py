@@ -72,7 +72,8 @@ def approx_median_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:
             F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
         )
     )
-    own = per_store.withColumns({"level": F.lit("store"), "name": F.col("store_nbr").cast("string")})
+    store_name = F.col("store_nbr").cast("string")
+    own = per_store.withColumns({"level": F.lit("store"), "name": store_name})
     median = F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("median_sales")
     return merged.unionByName(own.drop("store_nbr")).select("level", "name", *figures, median)
 
@@ -98,6 +99,12 @@ def approx_distinct_profile(sales: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+            *[_distinct_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
         )
     )
+
+
+def _distinct_estimate(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from the order in which values came. After a union it
+    # uses its registers alone, so row order, repeats and partitioning make no difference.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

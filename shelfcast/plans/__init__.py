@@ -1,6 +1,6 @@
 """Batch jobs and named queries, composed from operators and models.
 
-A `run_*` function is a job: it takes input and output locations and publishes tables. The other
-public functions are queries: they take a session and an input folder and return a DataFrame. Each
-`*_sql` module states the results of the module beside it in DuckDB SQL, for the tests.
+A job takes `(spark, input_dir, output_dir)` and publishes tables. A query takes `(spark, data_dir)`
+and returns a DataFrame; where it wraps a job, that job publishes to a scratch folder. Each `*_sql`
+module states the results of the module beside it in DuckDB SQL, for the tests.
 """

@@ -46,14 +46,14 @@ boxes AS (
     SELECT month, len(peers)::INT AS n_years, {_box_quantile(0.25)} AS q1,
            {_box_quantile(0.5)} AS median, {_box_quantile(0.75)} AS q3
     FROM (SELECT month, list(sales ORDER BY sales) AS peers FROM months GROUP BY month)),
-judged AS (
+fenced AS (
     SELECT *, sales < q1 - 1.5 * (q3 - q1) OR sales > q3 + 1.5 * (q3 - q1) AS is_outlier
     FROM months JOIN boxes USING (month))
 SELECT * EXCLUDE (is_outlier),
        least(q1, min(sales) FILTER (NOT is_outlier) OVER (PARTITION BY month)) AS whisker_low,
        greatest(q3, max(sales) FILTER (NOT is_outlier) OVER (PARTITION BY month)) AS whisker_high,
        is_outlier
-FROM judged
+FROM fenced
 """
 
 WEEKDAY_AVG_SALES = f"""

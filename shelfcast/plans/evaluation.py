@@ -9,14 +9,15 @@ from shelfcast.sources.tables import SourceTables
 
 
 def tracked_runs(tables: SourceTables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The predictions, the runs that made them, and the sales to judge them by."""
+    """The predictions, the runs that made them, and the sales to score them against."""
     return tables["run_predictions"], tables["model_runs"], tables["sales_history"]
 
 
 def pair_predictions_with_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tracked prediction beside its actual, with its errors."""
     pairs = metrics.pair_with_actuals(*tracked_runs(SourceTables(spark, data_dir)))
-    return metrics.with_error_terms(pairs.select("run_id", "ds", "split", *SERIES_KEYS, "y", "yhat"))
+    columns = ["run_id", "ds", "split", *SERIES_KEYS, "y", "yhat"]
+    return metrics.with_error_terms(pairs.select(*columns))
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

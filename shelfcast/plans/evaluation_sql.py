@@ -43,7 +43,8 @@ SELECT store_nbr, family, model, run_id, rmse AS test_rmse, mae AS test_mae,
            AS is_winner
 FROM model_runs JOIN {errors_on("test")} USING (run_id)
 WHERE status = 'FINISHED'
-QUALIFY row_number() OVER (PARTITION BY store_nbr, family, model ORDER BY round(rmse, 6), run_id) = 1
+QUALIFY row_number() OVER (PARTITION BY store_nbr, family, model
+                           ORDER BY round(rmse, 6), run_id) = 1
 """
 
 PARAMETER_LEADERBOARD = f"""

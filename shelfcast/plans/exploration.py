@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import (
@@ -75,9 +75,8 @@ def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and share of missing values in each column of the reporting table."""
     tables = SourceTables(spark, data_dir)
-    counts = profiling.missing_counts(
-        _totals(tables, "date"), _totals(tables, "store_nbr"), tables["stores"], tables["oil_prices"]
-    )
+    days, store_totals = _totals(tables, "date"), _totals(tables, "store_nbr")
+    counts = profiling.missing_counts(days, store_totals, tables["stores"], tables["oil_prices"])
     return profiling.missing_profile(counts)
 
 
@@ -145,5 +144,5 @@ def _totals(tables: SourceTables, *keys: str) -> DataFrame:
     return sales_totals(tables["sales_history"], *keys)
 
 
-def _renamed(**sources: str) -> list:
+def _renamed(**sources: str) -> list[Column]:
     return [F.col(source).alias(name) for name, source in sources.items()]

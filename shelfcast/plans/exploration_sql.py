@@ -88,7 +88,7 @@ def _section(name: str, source: str, label: str, **metrics: str) -> str:
 
 EXPLORATORY_REPORT = " UNION ALL ".join(
     [
-        _section("shape", "SELECT count(*) AS n FROM sales_history", "'all'", rows="n", columns="15"),
+        _section("shape", "FROM sales_history", "'all'", rows="count(*)", columns="15"),
         _section(
             "missing",
             MISSING_VALUE_PROFILE,

@@ -47,7 +47,8 @@ LEFT JOIN (SELECT * FROM {USABLE_MODELS}
 )"""
 
 SCORE_FORECAST_REQUESTS = f"""
-SELECT id, date, store_nbr, family, run_id, yhat FROM {with_prediction(_REQUESTS_WITH_MODELS, "date")}
+SELECT id, date, store_nbr, family, run_id, yhat
+FROM {with_prediction(_REQUESTS_WITH_MODELS, "date")}
 """
 
 FORECAST_COMPONENTS = f"""

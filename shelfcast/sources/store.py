@@ -10,6 +10,7 @@ in force. Nothing is renamed, overwritten or deleted, which keeps this safe on o
 lets a job read the table it is replacing. A folder has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from shelfcast.concurrency import concurrently
 from shelfcast.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 _COMMITS = "_commits"
 _FULL = "full"
 _APPEND = "append"
@@ -44,16 +47,21 @@ class TableStore:
         name = f"{len(self._commits()) + 1:08d}_{uuid.uuid4().hex[:8]}_{label}"
         yield Commit(self, name)
         filesystem.touch(self.spark, f"{self.root}/{_COMMITS}/{name}")
+        logger.info("Published %s under %s", name, self.root)
 
     def has_commit(self, label: str) -> bool:
         """Whether a step with this label finished, so that a resumed job can skip it."""
         return any(name.split("_", 2)[2] == label for name in self._commits())
 
+    def tables(self) -> list[str]:
+        names = filesystem.list_names(self.spark, self.root)
+        return [name for name in names if not name.startswith("_") and self.has_table(name)]
+
     def has_table(self, table: str) -> bool:
         return bool(self.folders(table))
 
     def folders(self, table: str) -> list[str]:
-        """The folders that make up a table now, oldest first. Any others can be expired."""
+        """The folders that make up a table now, oldest first."""
         committed = set(self._commits())
         current: list[str] = []
         for name in filesystem.list_names(self.spark, f"{self.root}/{table}"):
@@ -64,6 +72,13 @@ class TableStore:
                 current.append(f"{self.root}/{table}/{name}")
         return current
 
+    def superseded(self, table: str) -> list[str]:
+        """A table's folders from before its last replacement, for a retention policy to expire."""
+        oldest_current = self._required_folders(table)[0]
+        names = filesystem.list_names(self.spark, f"{self.root}/{table}")
+        paths = [f"{self.root}/{table}/{name}" for name in names]
+        return [path for path in paths if path < oldest_current]
+
     def location(self, table: str) -> str:
         """The folder of a table that is always replaced whole, such as a CSV export."""
         return self._required_folders(table)[-1]
@@ -116,6 +131,10 @@ class Commit:
         """Where to write a replacement that isn't Parquet, such as CSV or a tree model."""
         return self._folder(table, _FULL)
 
+    def added_location(self, table: str) -> str:
+        """Like `location`, for something that is kept beside the table's earlier folders."""
+        return self._folder(table, _APPEND)
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table. Returns the written rows, for later steps to build on."""
         return self._write(table, rows, _FULL)

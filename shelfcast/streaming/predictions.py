@@ -99,8 +99,8 @@ def run_weekly_drift(
     )
 
     def publish(changed: DataFrame, commit: Commit) -> None:
-        judged = monitoring.detect_drift(changed, baselines, threshold)
-        commit.upsert("weekly_drift", judged.select(*key, "n_points", "mae", "rmse", "status"), key)
+        drift = monitoring.detect_drift(changed, baselines, threshold)
+        commit.upsert("weekly_drift", drift.select(*key, "n_points", "mae", "rmse", "status"), key)
 
     runner.publish_batches(weeks, store, "weekly-drift", publish, options)
     return store.read("weekly_drift")

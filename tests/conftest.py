@@ -16,7 +16,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # The tables are tiny, so compiling quickly matters more than compiling well.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -33,7 +35,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    """A copy with enough stores to judge forecast accuracy."""
+    """A copy with enough stores to measure forecast accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

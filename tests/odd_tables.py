@@ -9,7 +9,7 @@ FIRST_DAY = "2022-11-20"
 N_DAYS = 430
 LARGE_ID = 2**62
 
-FAMILIES = ["BREAD", "bread", "BREAD ", "", 'POTS, 12" "wide"', "TWO\r\nLINES", "ÉCLAIR", "\U0001f95b"]
+FAMILIES = ["BREAD", "bread", "BREAD ", "", 'POTS, 12"', "TWO\r\nLINES", "ÉCLAIR", "\U0001f95b"]
 STORES = [
     (-3, "Alder", "North", "A", 1),
     (1, "ALDER", "North", "B", None),
@@ -101,7 +101,8 @@ def _transactions(rng: random.Random, stores: list[int]) -> list[tuple]:
 
 def _source_archives() -> list[tuple]:
     header = "id,date,store_nbr,family,sales,onpromotion\n"
-    restated = zipped({"train.csv": f"{header}-2,2022-11-22,1,BREAD,3,\n7,2023-05-05,2,bread,x,1\n"})
+    records = "-2,2022-11-22,1,BREAD,3,\n7,2023-05-05,2,bread,x,1\n"
+    restated = zipped({"train.csv": header + records})
     added = zipped({"train.csv": f"{header}7,2023-05-05,2,bread,NaN,1\n", "oil.csv": "date\n"})
     contents = [restated, added, None, added[:40]]
     return [(n, "delivery.zip", moment("2024-02-01 06:00"), z) for n, z in enumerate(contents)]

@@ -56,8 +56,9 @@ def exact_additive_fit(
         for k in range(1, order + 1):
             angle = 2 * np.pi * k * epoch_days / period
             others += [(np.sin(angle), seasonality), (np.cos(angle), seasonality)]
+    last_year = days[n_train - 1].year
     for number in (25, 26):
-        flags = [(d.month, d.day) == (12, number) and d.year <= days[n_train - 1].year for d in days]
+        flags = [(d.month, d.day) == (12, number) and d.year <= last_year for d in days]
         others.append((np.array(flags, float), holidays))
     others += [(event, holidays) for event in events]
 

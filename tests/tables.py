@@ -35,11 +35,11 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
-def series_rows(start: str, values_by_series: dict[tuple[int, str], Sequence[float]]) -> list[tuple]:
+def series_rows(start: str, series: dict[tuple[int, str], Sequence[float]]) -> list[tuple]:
     """`sales_history` rows: one posting a day from `start` for each (store, family)."""
     days = [
         (day(start, offset), store, family, float(value), 0)
-        for (store, family), values in values_by_series.items()
+        for (store, family), values in series.items()
         for offset, value in enumerate(values)
     ]
     return [(number, *row) for number, row in enumerate(days)]

@@ -49,7 +49,8 @@ def test_tuning_keeps_the_candidate_with_the_lowest_holdout_error(spark, inputs,
     forecast = forecasting.run_total_forecast(spark, folder, output, tune=True)
 
     store = TableStore(spark, output)
-    candidates = rows_of(store.read("candidates"), "candidate_id", *additive.PRIOR_COLUMNS, "test_rmse")
+    columns = ("candidate_id", *additive.PRIOR_COLUMNS, "test_rmse")
+    candidates = rows_of(store.read("candidates"), *columns)
     assert [row[:4] for row in candidates[:2]] == [(1, 0.001, 0.1, 0.1), (2, 0.001, 0.1, 1.0)]
     assert len(candidates) == 36
     for _, *scales, score in candidates[::7]:

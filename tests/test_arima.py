@@ -38,7 +38,8 @@ def test_residuals_and_forecasts_match_the_plain_recursion(p, d, q):
 
 def test_forecasts_follow_from_the_returned_coefficients(spark, inputs, output):
     y = ARMA.cumsum()
-    series = {(1, "planted"): y, (1, "short"): y[:29], (1, "ramp"): range(60), (1, "flat"): [2] * 60}
+    named = {"planted": y, "short": y[:29], "ramp": range(60), "flat": [2] * 60}
+    series = {(1, name): values for name, values in named.items()}
     folder = write_tables(inputs, sales_history=series_rows(planted.START, series))
     rows = arima_forecasting.run_arima_forecast(spark, folder, output).orderBy("ds").collect()
 

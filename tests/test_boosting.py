@@ -63,8 +63,9 @@ def test_scenarios_move_the_forecast_only_where_they_change_an_input(spark, inpu
     rows = {row[:2]: row for row in report.collect()}
 
     assert {family for family, _ in rows} == {"BREAD", "MILK"} and len(rows) == 8
-    base, fewer, more = (rows["BREAD", name] for name in ("base", "no_promotions", "double_promotions"))
-    assert [(row.n_requests, row.promotions) for row in (base, fewer, more)] == [(2, 2), (2, 0), (2, 4)]
+    bread = [rows["BREAD", name] for name in ("base", "no_promotions", "double_promotions")]
+    assert [(row.n_requests, row.promotions) for row in bread] == [(2, 2), (2, 0), (2, 4)]
+    base, fewer, more = bread
     assert (fewer.change, more.change) == pytest.approx((-40, 40), abs=8)
     assert fewer.change_pct == pytest.approx(100 * fewer.change / base.forecast_sales)
     assert {row.change for row in rows.values() if row not in (fewer, more)} == {0}

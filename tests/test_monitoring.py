@@ -81,10 +81,9 @@ def test_the_scatter_sample_is_uniform_and_ignores_order_and_repeats(spark, tmp_
         (n, NOON + datetime.timedelta(minutes=n), 1, 1, "A" if n >= 30 else "B", float(n), 1.0)
         for n in range(3_030)
     ]
-    samples = [
-        rows_of(monitoring.accuracy_scatter_sample(spark, write_tables(path, prediction_log=rows)))
-        for path, rows in [(tmp_path / "plain", log), (tmp_path / "mixed", log[::-1] + log[:500] * 9)]
-    ]
+    plain = write_tables(tmp_path / "plain", prediction_log=log)
+    mixed = write_tables(tmp_path / "mixed", prediction_log=log[::-1] + log[:500] * 9)
+    samples = [rows_of(monitoring.accuracy_scatter_sample(spark, path)) for path in (plain, mixed)]
 
     assert samples[0] == samples[1]
     assert [row[:3] for row in samples[0]] == [

@@ -2,16 +2,19 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfcast import catalog
-from tests.sql_check import assert_matches_sql
+from tests.sql_check import assert_same_rows, run_sql
+
+QUERIES = catalog.queries()
 
 
 def _statements() -> dict[str, str]:
     found = {}
-    for name, query in catalog.queries().items():
+    for name, query in QUERIES.items():
         module_name = f"{query.__module__}_sql"
         if importlib.util.find_spec(module_name):
             statement = getattr(importlib.import_module(module_name), name.upper(), None)
@@ -23,8 +26,25 @@ def _statements() -> dict[str, str]:
 STATEMENTS = _statements()
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+@pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder, request):
+    """The selected queries, started side by side because most of their time is planning."""
+
+    def compute(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in own_tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compute, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(catalog.queries()[name](spark, folder), folder, STATEMENTS[name])
+def test_query_matches_its_statement(results, folder, name):
+    assert_same_rows(results[name].result(), run_sql(folder, STATEMENTS[name]))

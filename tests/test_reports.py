@@ -106,3 +106,12 @@ def test_approximate_distinct_counts(spark, located_sales):
         assert row.n_rows == len(part)
         assert list(row[2:]) == pytest.approx(exact, rel=0.05, abs=2)
     assert not rows
+
+
+def test_distinct_estimates_ignore_order_repeats_and_file_layout(spark, tmp_path):
+    rows = [(n, day("2024-01-01"), n // 2, f"F{n % 50}", 1.0, 0) for n in range(20_000)]
+    plain = write_tables(tmp_path / "plain", sales_history=rows)
+    for part in (rows[::-1], rows[:5_000]):
+        mixed = write_tables(tmp_path / "mixed", sales_history=part)
+    first, second = (exploration.approx_distinct_profile(spark, path) for path in (plain, mixed))
+    assert rows_of(first.drop("n_rows")) == rows_of(second.drop("n_rows"))

@@ -42,7 +42,7 @@ def test_a_lacking_column_is_named(spark, inputs):
 
 def test_csv_export_keeps_every_character_and_digit(spark, inputs, output):
     # Deliberately awkward text, made up for the test.
-    pieces = ["a", " ", ",", '"', "\n", "\r", "\\", "#", "\t", "é", "\0", "﻿"]
+    pieces = ["a", " ", ",", '"', "\n", "\r", "\\", "#", "\t", "é", "\0", "\ufeff"]
     texts = ["".join(text) for n in (1, 2, 3) for text in itertools.product(pieces, repeat=n)]
     amounts = itertools.cycle([0.1 + 0.2, 5e-324, -1.7976931348623157e308, 1e21, float("inf")])
     dates = itertools.cycle([day("2024-02-29"), day("0001-01-01"), day("9999-12-31")])
@@ -51,8 +51,9 @@ def test_csv_export_keeps_every_character_and_digit(spark, inputs, output):
         for number, text in enumerate([*texts, "null", "NaN", "\\N"])
     ]
     stores = [(row[2], row[3], None, None, None) for row in history]
+    folder = write_tables(inputs, sales_history=history, stores=stores)
 
-    read_back = run_csv_export(spark, write_tables(inputs, sales_history=history, stores=stores), output)
+    read_back = run_csv_export(spark, folder, output)
 
     columns = ("id", "date", "store_nbr", "family", "sales", "onpromotion", "city")
     assert rows_of(read_back, *columns) == sorted((*row, row[3]) for row in history)

@@ -28,7 +28,11 @@ JOBS = {
         "forecast_requests",
         predictions_sql.STREAM_SCORE_REQUESTS,
     ),
-    "alerts": (predictions.run_error_alerts, "run_predictions", predictions_sql.STREAM_ERROR_ALERTS),
+    "alerts": (
+        predictions.run_error_alerts,
+        "run_predictions",
+        predictions_sql.STREAM_ERROR_ALERTS,
+    ),
     "drift": (predictions.run_weekly_drift, "prediction_log", predictions_sql.STREAM_WEEKLY_DRIFT),
     "monitor": (
         live_monitor.run_live_monitor,
@@ -40,13 +44,16 @@ JOBS = {
 
 @pytest.fixture(scope="module", autouse=True)
 def distant_time_zone(spark):
-    settings = {"spark.sql.session.timeZone": "Pacific/Honolulu", "spark.sql.shuffle.partitions": "2"}
+    settings = {
+        "spark.sql.session.timeZone": "Pacific/Honolulu",
+        "spark.sql.shuffle.partitions": "2",
+    }
     with session_settings(spark, settings):
         yield
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_stream_survives_stops_on_either_side_of_a_commit(spark, inputs, output, monkeypatch, name):
+def test_a_stream_survives_stops_around_a_commit(spark, inputs, output, monkeypatch, name):
     job, streamed, statement = JOBS[name]
     tables = odd_tables.build()
     rows = tables.pop(streamed)
@@ -76,7 +83,8 @@ def test_a_late_breach_moves_the_halt_earlier(spark, inputs, output):
         return point_id, moment(f"2024-06-03 {hour:02d}:00"), None, 1, family, 100.0, yhat
 
     def status_after(*points):
-        status = live_monitor.run_live_monitor(spark, write_tables(inputs, prediction_log=points), output)
+        folder = write_tables(inputs, prediction_log=points)
+        status = live_monitor.run_live_monitor(spark, folder, output)
         return rows_of(status, "family", "halt_point_id", "n_processed", "mae")
 
     first = [point(1, 8, 125.0), point(2, 10, 105.0), point(3, 12, 160.0), point(4, 13, 100.0)]
@@ -123,4 +131,5 @@ def test_a_stream_may_start_before_its_first_file(spark, inputs, output):
     (inputs / "sales_history.parquet").mkdir()
     assert sales.run_daily_totals(spark, str(inputs), output).isEmpty()
     folder = write_tables(inputs, sales_history=[(1, day("2024-03-01"), 1, "A", 2.0, 0)])
-    assert rows_of(sales.run_daily_totals(spark, folder, output)) == [(1, day("2024-03-01"), 1, 2.0)]
+    totals = sales.run_daily_totals(spark, folder, output)
+    assert rows_of(totals) == [(1, day("2024-03-01"), 1, 2.0)]
