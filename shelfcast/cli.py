@@ -18,6 +18,7 @@ from shelfcast.streaming.runner import StreamOptions
 # A job gets the flag for each of these parameters that it has.
 _JOB_FLAGS = {
     "tune": {"action": "store_true", "help": "search the prior grid and keep the winner"},
+    "all_holidays": {"action": "store_true", "help": "model all special days, not only Christmas"},
     "keys": {"nargs": "*", "metavar": "COLUMN", "help": "the columns that identify a series"},
     "horizon": {"type": int, "help": "days to forecast"},
     "threshold": {"type": float, "help": "share above the baseline that counts as drift"},

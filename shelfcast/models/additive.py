@@ -57,7 +57,8 @@ _FIT_SCHEMA = f"""
     candidate_id int, {", ".join(f"{name} double" for name in PRIOR_COLUMNS)}, status string,
     y_scale double, intercept double, slope double, sigma double,
     changepoints array<struct<t: double, delta: double>>, yearly array<double>,
-    weekly array<double>, christmas array<double>, events array<double>, {ERROR_SCHEMA}
+    weekly array<double>, christmas array<double>,
+    day_effects array<double>, day_counts array<bigint>, {ERROR_SCHEMA}
 """
 
 
@@ -66,14 +67,45 @@ def fit(
     keys: Sequence[str],
     candidates: Sequence[Priors] = (Priors(),),
     min_days: int = 2,
+    holidays: DataFrame | None = None,
 ) -> DataFrame:
     """Fit each split series on its training days: one model row per series and candidate.
 
     Null days are left out of the fit. `status` is 'ok'; 'constant', for a model that predicts that
     constant; or, with null coefficients, 'too_short' or 'not_finite'. Rows carry their training and
     held-out errors, and candidates are numbered from 1.
+
+    Christmas is always modelled. Given `holidays`, with one `type` per `date`, each of
+    `EFFECT_DAY_TYPES` also gets an entry in `day_effects`, and its training days in `day_counts`.
     """
-    return _fit(series, keys, candidates, min_days, n_event_types=0).drop("events")
+
+    def solve(first_day, values, n_train, day_codes=None) -> Iterator[dict]:
+        (observed,) = np.nonzero(~np.isnan(values))
+        marks = np.zeros((len(observed), 0), dtype=bool)
+        if day_codes is not None:
+            marks = day_codes[observed, None] == np.arange(len(EFFECT_DAY_TYPES))
+        n_fitted = int(np.count_nonzero(observed < n_train))
+        if n_fitted < min_days:
+            models = itertools.repeat({"status": "too_short"})
+        elif np.isinf(values[:n_train]).any():
+            models = itertools.repeat({"status": "not_finite"})
+        else:
+            models = _fit_days(first_day + observed, values[observed], marks, n_fitted, candidates)
+        for number, (priors, model) in enumerate(zip(candidates, models), start=1):
+            yield {"candidate_id": number, **asdict(priors), **model}
+
+    n_train = F.col("n_train")
+    carry = [
+        *keys,
+        n_train.cast("bigint").alias("n_train"),
+        F.col("first_ds").alias("train_start"),
+        F.date_add("first_ds", n_train - 1).alias("train_end"),
+        (F.size("values") - n_train).cast("bigint").alias("horizon_days"),
+    ]
+    inputs = {"first_day": F.unix_date("first_ds"), "values": F.col("values"), "n_train": n_train}
+    if holidays is not None:
+        series, inputs["day_codes"] = _with_day_codes(series, keys, holidays), F.col("day_codes")
+    return map_series(series, carry, inputs, solve, _FIT_SCHEMA)
 
 
 def tune(
@@ -84,35 +116,14 @@ def tune(
     return mark_best(fit(series, keys, candidates), keys, order)
 
 
-def holiday_effects(
-    series: DataFrame,
-    keys: Sequence[str],
-    holidays: DataFrame,
-    day_types: Sequence[str] = EFFECT_DAY_TYPES,
-) -> DataFrame:
-    """Fit one more effect per day type, and report it in sales units with its training days.
-
-    `holidays` has one row per `date`, with its `type`.
-    """
-    codes = {name: code for code, name in enumerate(day_types)}
-    calendar = holidays.select(
-        F.col("date").alias("ds"), map_value(F.col("type"), codes).alias("event")
-    )
-    days = F.sort_array(F.collect_list(F.struct("ds", "y", "event")))
-    n_days = F.array(*[F.count_if(F.col("event") == code) for code in codes.values()])
-    marked = (
-        join_calendar(series_days(series).where(F.col("split") == "train"), calendar, "ds")
-        .groupBy(*keys, "first_ds", "n_train")
-        .agg(days.alias("days"), n_days.alias("n_days"))
-        .withColumns({"values": F.col("days.y"), "event_codes": F.col("days.event")})
-    )
-    models = _fit(marked, [*keys, "n_days"], [Priors()], min_days=2, n_event_types=len(codes))
-    typed = models.select("*", F.posexplode(F.lit(list(day_types))).alias("code", "day_type"))
-    return typed.select(
+def holiday_effects(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per day type of models fitted with `holidays`: training days and effect in sales units."""
+    day_types = F.posexplode(F.lit(list(EFFECT_DAY_TYPES))).alias("_code", "day_type")
+    return models.select("*", day_types).select(
         *keys,
         "day_type",
-        F.get("n_days", "code").alias("n_days"),
-        (F.get("events", "code") * F.col("y_scale")).alias("effect"),
+        F.get("day_counts", "_code").alias("n_days"),
+        (F.get("day_effects", "_code") * F.col("y_scale")).alias("effect"),
     )
 
 
@@ -122,27 +133,34 @@ def forecast_series(
     keys: Sequence[str],
     include_history: bool = False,
     keep: Sequence[str] = ("status",),
+    holidays: DataFrame | None = None,
 ) -> DataFrame:
     """Score the held-out days, or all days, of each split series with its model, beside `y`.
 
-    `keep` names model columns to repeat on every day.
+    `keep` names model columns to repeat on every day. Give `holidays` for models fitted with them.
     """
     # The first day is part of the join key, which keeps this an equi-join when there are no keys.
     paired = series.withColumn("train_start", F.col("first_ds")).join(
-        models.select(*keys, *keep, *scoring.MODEL_COLUMNS), [*keys, "train_start"]
+        models.select(*keys, *keep, *scoring.MODEL_COLUMNS, "day_effects"), [*keys, "train_start"]
     )
     paired = _prepare(paired, *_scored_range(include_history))
     if include_history:
         days = series_days(paired)
     else:
         days = holdout_days(paired).withColumn("split", F.lit("test"))
-    return _score_days(days, [*keys, "ds", "split", *keep, "y"])
+    return _score_days(days, [*keys, "ds", "split", *keep, "y"], holidays)
 
 
-def forecast(models: DataFrame, keep: Sequence[str], include_history: bool = False) -> DataFrame:
+def forecast(
+    models: DataFrame,
+    keep: Sequence[str],
+    include_history: bool = False,
+    holidays: DataFrame | None = None,
+) -> DataFrame:
     """Score every usable model on each day `ds` of its horizon, and optionally of its training.
 
-    Returns `keep`, `ds`, `yhat`, its interval and its components.
+    Returns `keep`, `ds`, `yhat`, its interval and its components. Give `holidays` for models fitted
+    with them.
     """
     first, last = _scored_range(include_history)
     # Each model expands into hundreds of rows, so its size on disk says little about the work.
@@ -155,7 +173,7 @@ def forecast(models: DataFrame, keep: Sequence[str], include_history: bool = Fal
     )
     span = F.col("_first"), F.col("_last")
     days = _prepare(blocks, *span).withColumn("ds", F.explode(days_between(*span)))
-    return _score_days(days, [*keep, "ds"])
+    return _score_days(days, [*keep, "ds"], holidays)
 
 
 def score_requests(requests: DataFrame, saved_models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -178,8 +196,12 @@ def _prepare(models: DataFrame, first: Column, last: Column) -> DataFrame:
     return timed.withColumns(scoring.trend_between(*map(F.col, times)))
 
 
-def _score_days(days: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _score_days(days: DataFrame, keep: Sequence[str], holidays: DataFrame | None) -> DataFrame:
     parts = scoring.components(F.col("ds"))
+    if holidays is not None:
+        days = _join_day_codes(days, holidays)
+        effect = F.coalesce(F.get("day_effects", "day_code"), F.lit(0.0))
+        parts["holidays"] += effect * F.col("y_scale")
     scored = days.select(
         *keep,
         *[part.alias(name) for name, part in parts.items()],
@@ -195,44 +217,21 @@ def _score_days(days: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def _fit(
-    series: DataFrame,
-    keys: Sequence[str],
-    candidates: Sequence[Priors],
-    min_days: int,
-    n_event_types: int,
-) -> DataFrame:
-    def solve(first_day, values, n_train, event_codes=None) -> Iterator[dict]:
-        (observed,) = np.nonzero(~np.isnan(values))
-        events = np.zeros((len(observed), 0))
-        if event_codes is not None:
-            events = event_codes[observed, None] == np.arange(n_event_types)
-        n_fitted = int(np.count_nonzero(observed < n_train))
-        if n_fitted < min_days:
-            models = itertools.repeat({"status": "too_short"})
-        elif np.isinf(values[:n_train]).any():
-            models = itertools.repeat({"status": "not_finite"})
-        else:
-            models = _fit_days(first_day + observed, values[observed], events, n_fitted, candidates)
-        for number, (priors, model) in enumerate(zip(candidates, models), start=1):
-            yield {"candidate_id": number, **asdict(priors), **model}
+def _join_day_codes(days: DataFrame, holidays: DataFrame) -> DataFrame:
+    code = map_value(F.col("type"), {name: code for code, name in enumerate(EFFECT_DAY_TYPES)})
+    calendar = holidays.select(F.col("date").alias("ds"), code.alias("day_code"))
+    return join_calendar(days, calendar, "ds")
 
-    n_train = F.col("n_train")
-    inputs = {"first_day": F.unix_date("first_ds"), "values": F.col("values"), "n_train": n_train}
-    if n_event_types:
-        inputs["event_codes"] = F.col("event_codes")
-    carry = [
-        *keys,
-        n_train.cast("bigint").alias("n_train"),
-        F.col("first_ds").alias("train_start"),
-        F.date_add("first_ds", n_train - 1).alias("train_end"),
-        (F.size("values") - n_train).cast("bigint").alias("horizon_days"),
-    ]
-    return map_series(series, carry, inputs, solve, _FIT_SCHEMA)
+
+def _with_day_codes(series: DataFrame, keys: Sequence[str], holidays: DataFrame) -> DataFrame:
+    days = _join_day_codes(series_days(series), holidays)
+    in_order = F.sort_array(F.collect_list(F.struct("ds", "y", "day_code"))).alias("days")
+    packed = days.groupBy(*keys, "first_ds", "n_train").agg(in_order)
+    return packed.withColumns({"values": F.col("days.y"), "day_codes": F.col("days.day_code")})
 
 
 def _fit_days(
-    days: np.ndarray, y: np.ndarray, events: np.ndarray, n: int, candidates: Sequence[Priors]
+    days: np.ndarray, y: np.ndarray, marks: np.ndarray, n: int, candidates: Sequence[Priors]
 ) -> Iterator[dict]:
     """Fit the first `n` of one series' days. All candidates share its design and Gram matrix."""
     t = (days - days[0]) / max(1, days[n - 1] - days[0])
@@ -244,7 +243,7 @@ def _fit_days(
         "deltas": np.maximum(t[:, None] - bends, 0.0),
         **{name: _waves(days, *shape) for name, shape in scoring.SEASONALITIES.items()},
         "christmas": _christmas_indicators(days, days[n - 1]),
-        "events": events,
+        "day_effects": marks,
     }
     block_of = np.repeat(list(blocks), [block.shape[1] for block in blocks.values()])
     is_in = {name: block_of == name for name in blocks}
@@ -260,7 +259,7 @@ def _fit_days(
             precision = (
                 is_in["line"] / _LINE_PRIOR_SCALE**2
                 + (is_in["yearly"] | is_in["weekly"]) / priors.seasonality_prior_scale**2
-                + (is_in["christmas"] | is_in["events"]) / priors.holidays_prior_scale**2
+                + (is_in["christmas"] | is_in["day_effects"]) / priors.holidays_prior_scale**2
             )
             rate = is_in["deltas"] / priors.changepoint_prior_scale
             weights, sigma = posterior_mode(design[:n], y[:n] / y_scale, gram, precision, rate)
@@ -275,6 +274,7 @@ def _fit_days(
             "sigma": sigma,
             "changepoints": list(zip(bends.tolist(), model.pop("deltas"))),
             **model,
+            "day_counts": marks[:n].sum(axis=0),
             **error_scores("train", errors[:n]),
             **error_scores("test", errors[n:]),
         }

@@ -1,11 +1,13 @@
 """Fitting and tuning ARIMA forecasts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models import arima
-from shelfcast.plans.time_series import STORE_KEYS, load_series
-from shelfcast.sources.schemas import SERIES_KEYS
+from shelfcast.plans.time_series import load_series
+from shelfcast.sources.schemas import SERIES_KEYS, STORE_KEYS
 from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.store import TableStore
 
@@ -17,7 +19,7 @@ def run_arima_forecast(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    keys: tuple[str, ...] = SERIES_KEYS,
+    keys: Sequence[str] = SERIES_KEYS,
     horizon: int = arima.HORIZON_DAYS,
 ) -> DataFrame:
     """Fit ARIMA(1,1,1) to whole series and forecast `horizon` days past their end.
@@ -45,7 +47,7 @@ def run_arima_forecast(
 
 
 def run_order_search(
-    spark: SparkSession, input_dir: str, output_dir: str, keys: tuple[str, ...] = STORE_KEYS
+    spark: SparkSession, input_dir: str, output_dir: str, keys: Sequence[str] = STORE_KEYS
 ) -> DataFrame:
     """Search ARIMA orders per series. Publishes the winners as `models`; returns `candidates`."""
     series = load_series(spark, input_dir, keys).where(F.col("n_train") >= MIN_DAYS)

@@ -1,5 +1,7 @@
 """Fitting, tuning and evaluating additive forecasts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from shelfcast.operators import cleaning
 from shelfcast.operators.experiments import latest_days
 from shelfcast.operators.metrics import forecast_metrics
 from shelfcast.operators.series import split_summary, trainable
-from shelfcast.plans.time_series import STORE_KEYS, load_series
-from shelfcast.sources.schemas import SERIES_KEYS
+from shelfcast.plans.time_series import load_series
+from shelfcast.sources.schemas import FAMILY_KEYS, SERIES_KEYS, STORE_KEYS
 from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import SourceTables
@@ -55,7 +57,7 @@ def run_total_forecast(
 
 
 def run_model_fit(
-    spark: SparkSession, input_dir: str, output_dir: str, keys: tuple[str, ...] = SERIES_KEYS
+    spark: SparkSession, input_dir: str, output_dir: str, keys: Sequence[str] = SERIES_KEYS
 ) -> DataFrame:
     """Fit the additive model to every series' training days; publishes and returns `models`."""
     series = load_series(spark, input_dir, keys)
@@ -64,13 +66,21 @@ def run_model_fit(
 
 
 def run_series_forecasts(
-    spark: SparkSession, input_dir: str, output_dir: str, keys: tuple[str, ...] = SERIES_KEYS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    keys: Sequence[str] = SERIES_KEYS,
+    all_holidays: bool = False,
 ) -> DataFrame:
-    """Forecast every series' holdout. Publishes `models`, `metrics` and the returned `forecast`."""
+    """Forecast every series' holdout, knowing only Christmas or, with `all_holidays`, the calendar.
+
+    Publishes `models`, held-out `metrics` and the returned `forecast`.
+    """
+    holidays = _holidays(spark, input_dir) if all_holidays else None
     series = materialize(load_series(spark, input_dir, keys))
     with TableStore(spark, output_dir).commit() as commit:
-        models = commit.replace("models", additive.fit(series, keys))
-        scored = additive.forecast_series(series, models, keys)
+        models = commit.replace("models", additive.fit(series, keys, holidays=holidays))
+        scored = additive.forecast_series(series, models, keys, holidays=holidays)
         forecast = commit.replace(
             "forecast", scored.select(*keys, "ds", "split", "status", "y", *_INTERVAL_COLUMNS)
         )
@@ -79,7 +89,7 @@ def run_series_forecasts(
 
 
 def run_grid_search(
-    spark: SparkSession, input_dir: str, output_dir: str, keys: tuple[str, ...] = STORE_KEYS
+    spark: SparkSession, input_dir: str, output_dir: str, keys: Sequence[str] = STORE_KEYS
 ) -> DataFrame:
     """Search the prior grid for every series that varies in training.
 
@@ -136,10 +146,20 @@ def tune_additive_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each type of special day adds to every family's daily sales."""
-    series = trainable(load_series(spark, data_dir, ("family",)), _MIN_DAYS_FOR_EFFECTS)
-    holidays = cleaning.resolve_holidays(SourceTables(spark, data_dir)["holiday_events"])
-    return additive.holiday_effects(series, ["family"], holidays)
+    series = trainable(load_series(spark, data_dir, FAMILY_KEYS), _MIN_DAYS_FOR_EFFECTS)
+    models = additive.fit(series, FAMILY_KEYS, holidays=_holidays(spark, data_dir))
+    return additive.holiday_effects(models, FAMILY_KEYS)
+
+
+def forecast_with_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out days of every family, forecast with an effect for each type of special day."""
+    output_dir = scratch_folder(spark)
+    return run_series_forecasts(spark, data_dir, output_dir, FAMILY_KEYS, all_holidays=True)
+
+
+def _holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.resolve_holidays(SourceTables(spark, data_dir)["holiday_events"])
 
 
-def _holdout_metrics(forecast: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def _holdout_metrics(forecast: DataFrame, keys: Sequence[str]) -> DataFrame:
     return forecast_metrics(forecast.where(F.col("split") == "test"), keys)

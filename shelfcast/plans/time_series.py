@@ -1,16 +1,16 @@
 """Daily series and their diagnostics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models import stationarity
 from shelfcast.operators import series
-from shelfcast.sources.schemas import SERIES_KEYS
+from shelfcast.sources.schemas import SERIES_KEYS, STORE_KEYS
 from shelfcast.sources.tables import SourceTables
 
-STORE_KEYS = ("store_nbr",)
-
 
-def load_series(spark: SparkSession, data_dir: str, keys: tuple[str, ...]) -> DataFrame:
+def load_series(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFrame:
     """The history as a series table by `keys`, split into training and holdout."""
     sales = SourceTables(spark, data_dir)["sales_history"]
     return series.chronological_split(series.daily_series(sales, keys))

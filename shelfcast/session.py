@@ -5,29 +5,39 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # One store can hold a third of all rows, which is worth an extra shuffle to split.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs repeat the same steps; with the default of 100 classes they would be compiled anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every Column dominates the time it takes to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One store can hold a third of all rows, which is worth an extra shuffle to split.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings; `settings` override them."""
+    """Return a tuned session. SQL settings given here or to `spark-submit` take precedence."""
     builder = SparkSession.builder.appName("shelfcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in unset_among(spark, _SQL_DEFAULTS).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """The defaults for which the session hasn't made its own choice."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-# A series is one product family in one store.
+# A series is one product family in one store, unless a job sums it to one of the coarser levels.
 SERIES_KEYS = ("store_nbr", "family")
+STORE_KEYS = ("store_nbr",)
+FAMILY_KEYS = ("family",)
 
 TABLE_SCHEMAS = {
     "sales_history": (

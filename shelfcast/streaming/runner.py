@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.session import session_settings
+from shelfcast.session import session_settings, unset_among
 from shelfcast.sources.scratch import staged
 from shelfcast.sources.store import Commit, TableStore
 from shelfcast.sources.tables import SourceTables
@@ -95,8 +95,7 @@ def publish_batches(
         writer = writer.trigger(processingTime=options.trigger_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    with session_settings(spark, unset):
+    with session_settings(spark, unset_among(spark, _STATE_SETTINGS)):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -129,13 +129,13 @@ def test_holiday_effects_match_the_exact_fit(spark, inputs):
     holiday, event = (offsets % 45 == 3).astype(float), (offsets % 45 == 20).astype(float)
     sales = SALES + 50 * holiday - 25 * event
     marked = [(int(i), "Holiday") for i in offsets[holiday + event > 0]]
-    marked += [(int(i), "Event") for i in offsets[event > 0]] + [(N_DAYS - 1, "Bridge")]
+    marked += [(int(i), "Event") for i in offsets[event > 0]] + [(N_DAYS - 2, "Bridge")]
     calendar = [(n, day(planted.START, i), name, None, False) for n, (i, name) in enumerate(marked)]
     folder = history(inputs, {(1, "A"): sales, (1, "young"): SALES[:400]}, holiday_events=calendar)
 
     effects = rows_of(forecasting.fit_holiday_effects(spark, folder))
 
-    _, exact = planted.exact_additive_fit(DAYS, sales, N_TRAIN, events=(holiday, event))
+    yhat, exact = planted.exact_additive_fit(DAYS, sales, N_TRAIN, events=(holiday, event))
     lift = (sales - sum(planted.additive_parts(N_DAYS).values()))[:N_TRAIN]
     realised = [np.average(lift, weights=flags[:N_TRAIN]) for flags in (holiday, event)]
     assert exact == pytest.approx(realised, abs=0.5)
@@ -146,6 +146,8 @@ def test_holiday_effects_match_the_exact_fit(spark, inputs):
         ("A", "Holiday", 26, pytest.approx(exact[0], abs=0.01)),
         ("A", "Transfer", 0, 0),
     ]
+    forecast = forecasting.forecast_with_holiday_calendar(spark, folder).where("family = 'A'")
+    np.testing.assert_allclose(forecast.orderBy("ds").toPandas().yhat, yhat[N_TRAIN:], atol=0.02)
 
 
 def test_sample_forecasts_beat_the_training_mean_with_honest_intervals(spark, larger_dir):
