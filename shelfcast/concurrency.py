@@ -19,13 +19,16 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
         return [future.result() for future in pending]
 
 
+def partition_count(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts out with, but at least one per core."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Repartition rows whose processing costs far more than their bytes suggest.
 
     Stating the partition count keeps adaptive execution from merging them into a few tasks.
     """
-    spark = df.sparkSession
-    configured = spark.conf.get(
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
-    ) or spark.conf.get("spark.sql.shuffle.partitions")
-    return df.repartition(max(int(configured), spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(partition_count(df.sparkSession), *keys)

@@ -34,8 +34,12 @@ class Dimensions:
 
 def join_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
     """Add city, state, store_type and cluster; all null for an unlisted store."""
-    described = stores.withColumnRenamed("type", "store_type").select("store_nbr", *STORE_COLUMNS)
-    return lookup(rows, described, ["store_nbr"])
+    return lookup(rows, _store_columns(stores), ["store_nbr"])
+
+
+def locate_totals(totals: DataFrame, stores: DataFrame) -> DataFrame:
+    """`join_stores` for rows already summed by store, or by store and date, where none is hot."""
+    return totals.join(_store_columns(stores), "store_nbr", "left")
 
 
 def join_oil(rows: DataFrame, oil_prices: DataFrame) -> DataFrame:
@@ -91,3 +95,7 @@ def add_model_columns(enriched: DataFrame) -> DataFrame:
 def cleaned_rows(postings: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The table that models learn from or score: distinct rows with context and features."""
     return add_model_columns(enrich(postings.distinct(), dimensions))
+
+
+def _store_columns(stores: DataFrame) -> DataFrame:
+    return stores.withColumnRenamed("type", "store_type").select("store_nbr", *STORE_COLUMNS)

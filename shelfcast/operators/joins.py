@@ -1,10 +1,19 @@
 """Joins that hold up when the looked-up table is large or one key is hot."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import partition_count
+
+# Other keys hold few rows, or under half a percent of them, and are left to adaptive execution.
+_MIN_HOT_ROWS = 1_000
+_MAX_HOT_KEYS = 200
+_SALTS_PER_PARTITION = 4
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -13,18 +22,27 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Append the columns of a table that has one row per non-null key and may grow with the data.
+    """Append the columns of a table that has one row per key and may grow with the data.
 
-    The table is broadcast only if it is small enough. Otherwise both sides are shuffled, and
-    adaptive execution splits a hot key's rows over many tasks.
+    `how` is 'left', 'inner' or 'left_semi'. The table is broadcast only if it is small enough.
+    Otherwise the most frequent keys are salted: their rows go to many tasks, and each of those gets
+    a copy of the table's row. Adaptive execution alone isn't enough, because it goes by compressed
+    bytes, and a flood of equal rows compresses to almost nothing.
     """
-    added = [name for name in table.columns if name not in keys and how in ("left", "inner")]
+    keys = list(keys)
+    added = [name for name in table.columns if name not in keys and how != "left_semi"]
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how).select(*rows.columns, *added)
-    # Spark declines to split a hot key when a step before or after the join shares the join's
-    # partitioning, as an aggregate on the same keys does. Joining on a struct rules that out.
-    key = F.struct(*keys).alias("_key")
-    return rows.select("*", key).join(table.select(key, *added), "_key", how).drop("_key")
+        return rows.join(F.broadcast(table), keys, how).select(*rows.columns, *added)
+    if how != "left":
+        # Stated up front, this filter is common to both passes, so they share upstream shuffles.
+        rows = rows.where(reduce(operator.and_, [F.col(key).isNotNull() for key in keys]))
+    hot = F.broadcast(_hot_keys(rows, keys))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % n_salts)
+    copies = table.join(hot, keys, "left").select(
+        *keys, *added, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
+    )
+    return salted.join(copies, [*keys, "_salt"], how).select(*rows.columns, *added)
 
 
 def join_calendar(
@@ -56,3 +74,12 @@ def complete_domain(
         for name, value in (fill or {}).items()
     }
     return joined.withColumns(filled).drop("_found")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The most frequent keys, which share the salts in proportion to their exact row counts."""
+    frequent = rows.groupBy(*keys).count().where(F.col("count") >= _MIN_HOT_ROWS)
+    top = frequent.orderBy(F.desc("count"), *keys).limit(_MAX_HOT_KEYS)
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    n_salts = F.ceil(share * _SALTS_PER_PARTITION * partition_count(rows.sparkSession))
+    return top.select(*keys, n_salts.cast("int").alias("_n_salts"))

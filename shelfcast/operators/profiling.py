@@ -33,7 +33,7 @@ def missing_counts(
         (rows - F.col("n_onpromotion")).alias("onpromotion"),
         rows_without("dcoilwtico"),
     )
-    by_store = enrichment.join_stores(store_totals, stores).select(
+    by_store = enrichment.locate_totals(store_totals, stores).select(
         *map(rows_without, enrichment.STORE_COLUMNS)
     )
     both = by_day.unionByName(by_store, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import calendar
 from shelfcast.functions.values import prefixed_label, sum_or_zero
-from shelfcast.operators.enrichment import join_stores
+from shelfcast.operators.enrichment import join_stores, locate_totals
 from shelfcast.operators.ordered import number_rows
 from shelfcast.operators.quantiles import MEDIAN, describe
 from shelfcast.operators.ranking import keep_top_members, top_groups
@@ -45,13 +45,13 @@ def top_families_timeline(sales: DataFrame, k: int = 12) -> DataFrame:
 
 def top_state_sales(store_totals: DataFrame, stores: DataFrame, k: int = 15) -> DataFrame:
     """The `k` states with the most sales."""
-    states = top_groups(join_stores(store_totals, stores), "state", "sales", k)
+    states = top_groups(locate_totals(store_totals, stores), "state", "sales", k)
     return states.select("state", "rank", "sales")
 
 
 def city_sales_rollup(store_totals: DataFrame, stores: DataFrame) -> DataFrame:
     """Cities ranked by sales under an 'All Cities' row of rank 0."""
-    located = join_stores(store_totals, stores).where(F.col("city").isNotNull())
+    located = locate_totals(store_totals, stores).where(F.col("city").isNotNull())
     cities = roll_up(located, "city").select("city", "sales", (-F.col("sales")).alias("_order"))
     ranked = number_rows(cities, [], ["_order", "city"], "rank")
     overall = cities.agg(
@@ -64,14 +64,14 @@ def city_sales_rollup(store_totals: DataFrame, stores: DataFrame) -> DataFrame:
 
 def store_type_daily_sales(store_days: DataFrame, stores: DataFrame) -> DataFrame:
     """Daily sales for each store type."""
-    typed = join_stores(store_days, stores).where(F.col("store_type").isNotNull())
+    typed = locate_totals(store_days, stores).where(F.col("store_type").isNotNull())
     label = prefixed_label("Store Type", F.col("store_type")).alias("label")
     return roll_up(typed, "date", "store_type").select("date", "store_type", label, "sales")
 
 
 def sales_by_state_and_type(store_totals: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales by state and store type, with both margins and the total."""
-    described = join_stores(store_totals, stores).dropna(subset=["state", "store_type"])
+    described = locate_totals(store_totals, stores).dropna(subset=["state", "store_type"])
     levels = F.lit(["cell", "state", "type", "total"])
     cube = described.cube("state", "store_type").agg(
         F.get(levels, F.grouping_id().cast("int")).alias("level"),
@@ -91,7 +91,7 @@ def city_monthly_kpis(
     keys = ["city", "month_start"]
     wanted = F.col("city").isNotNull() if cities is None else F.col("city").isin(list(cities))
     dated = sales.withColumn("month_start", calendar.month_start("date"))
-    store_months = join_stores(sales_totals(dated, "store_nbr", "month_start"), stores)
+    store_months = locate_totals(sales_totals(dated, "store_nbr", "month_start"), stores)
     sizes = (
         store_months.where(wanted)
         .groupBy(*keys)

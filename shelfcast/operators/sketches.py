@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import calendar
-from shelfcast.operators.enrichment import join_stores
+from shelfcast.operators.enrichment import locate_totals
 from shelfcast.operators.quantiles import QUARTILES
 
 # Quantile estimates are off by at most 1/accuracy of the rows.
@@ -60,7 +60,7 @@ def approx_median_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:
         )
     )
     figures = ["n", "total_sales", "max_sales"]
-    located = join_stores(per_store, stores).withColumn("chain", F.lit("ALL"))
+    located = locate_totals(per_store, stores).withColumn("chain", F.lit("ALL"))
     merged = (
         located.unpivot([*figures, "sketch"], ["chain", "state", "city"], "level", "name")
         .where(F.col("name").isNotNull())

@@ -14,6 +14,7 @@ from shelfcast.operators import (
     sketches,
 )
 from shelfcast.operators.enrichment import Dimensions
+from shelfcast.operators.regression import column_means
 from shelfcast.operators.totals import sales_totals
 from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.store import TableStore
@@ -118,9 +119,14 @@ def sales_by_state_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations among sales, promotions, oil price, cluster and calendar columns."""
     tables = SourceTables(spark, data_dir)
-    located = enrichment.join_stores(tables["sales_history"], tables["stores"])
-    rows = enrichment.add_report_columns(enrichment.join_oil(located, tables["oil_prices"]))
-    return regression.correlation_matrix(rows, CORRELATED_COLUMNS)
+    stores = tables["stores"]
+    priced = enrichment.join_oil(tables["sales_history"], tables["oil_prices"])
+    dated = enrichment.add_report_columns(priced)
+    # The centres are taken before the store join, which may need a shuffle.
+    own_columns = [name for name in CORRELATED_COLUMNS if name != "cluster"]
+    centres = column_means(dated, own_columns) | column_means(stores, ["cluster"])
+    located = enrichment.join_stores(dated, stores)
+    return regression.correlation_matrix(located, CORRELATED_COLUMNS, centres)
 
 
 def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models import additive
 from shelfcast.operators.cleaning import distinct_postings
-from shelfcast.operators.enrichment import join_stores
+from shelfcast.operators.enrichment import locate_totals
 from shelfcast.sources.schemas import SERIES_KEYS
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.store import TableStore
@@ -51,7 +51,7 @@ def city_forecast_view(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*[measure.alias(name) for name, measure in measures.items()])
     )
     return (
-        join_stores(store_days, tables["stores"])
+        locate_totals(store_days, tables["stores"])
         .where(F.col("city").isNotNull())
         .groupBy("city", "date")
         .agg(*[F.sum(name).alias(name) for name in measures])
