@@ -87,7 +87,10 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     query = add_command("query", _run_query, "Run a named query, and print or publish its rows.")
-    query.add_argument("name", choices=catalog.queries(), metavar="NAME", help="%(choices)s")
+    queries = catalog.queries()
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {inspect.getdoc(q)}" for name, q in queries.items())
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of those listed below")
     query.add_argument("--rows", type=int, default=20, help="how many rows to print")
     _add_locations(query, output_required=False)
 

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # The tables are tiny, so compiling quickly matters more than compiling well.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                "-XX:+UseParallelGC -XX:MetaspaceSize=1g"
             ),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
