@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,9 +14,12 @@ Result = TypeVar("Result")
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent actions from their own threads, under the caller's job group and pool."""
+    """Run independent actions from their own threads, in the caller's job group and context."""
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in pending]
 
 

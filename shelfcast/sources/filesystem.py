@@ -1,7 +1,9 @@
 """Access to any file system that the session can read: local, HDFS or an object store."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -30,3 +32,13 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     fs, location = locate(spark, path)
     fs.create(location, False).close()
+
+
+def write_whole(df: DataFrame, path: str) -> None:
+    """Write a Parquet table that appears under its new `path` only once it is complete."""
+    parent, _, name = path.rpartition("/")
+    unfinished = f"{parent}/_{name}.{uuid.uuid4().hex}"
+    df.write.parquet(unfinished)
+    fs, target = locate(df.sparkSession, path)
+    if fs.exists(target) or not fs.rename(locate(df.sparkSession, unfinished)[1], target):
+        raise FileExistsError(f"Cannot publish {unfinished} as {path}.")

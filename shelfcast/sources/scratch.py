@@ -6,13 +6,17 @@ table survives the loss of an executor, and it gives the planner a true size for
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import filesystem
 
+# The folders made so far in the innermost `scratch_scope`; None outside of any.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -20,24 +24,44 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
+    own = tempfile.mkdtemp(prefix="shelfcast-")
+    fs, location = filesystem.locate(spark, own)
+    fs.deleteOnExit(location)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that lasts until the application ends."""
-    path = f"{shared_folder(spark)}/shelfcast-{uuid.uuid4().hex}"
-    fs, folder = filesystem.locate(spark, path)
-    fs.mkdirs(folder)
-    fs.deleteOnExit(folder)
-    return path
+    """Make a new, empty folder that lasts until its `scratch_scope` or the application ends."""
+    return _new_folder(spark, _scope.get())
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders made inside a `with` block when it ends.
+
+    The block is given a function that materializes a result so that it outlives the block.
+    """
+    outer, made = _scope.get(), []
+    token = _scope.set(made)
+    try:
+        yield lambda df: _write_and_read(spark, df, _new_folder(spark, outer))
+    finally:
+        _scope.reset(token)
+        for path in made:
+            fs, folder = filesystem.locate(spark, path)
+            fs.delete(folder, True)
+            fs.cancelDeleteOnExit(folder)
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    df: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Compute a frame once, cutting its lineage. Filters on `partition_by` skip whole files."""
-    return _write_and_read(df.sparkSession, df, scratch_folder(df.sparkSession), partition_by)
+    spark = df.sparkSession
+    return _write_and_read(spark, df, scratch_folder(spark), partition_by, compression)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -51,18 +75,27 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but read back by `spark` and kept only for the `with` block."""
-    path = scratch_folder(spark)
-    try:
-        yield _write_and_read(spark, df, path)
-    finally:
-        fs, folder = filesystem.locate(spark, path)
-        fs.delete(folder, True)
-        fs.cancelDeleteOnExit(folder)
+    """A `scratch_scope` that starts by materializing a frame for `spark` to read."""
+    with scratch_scope(spark):
+        yield _write_and_read(spark, df, scratch_folder(spark))
+
+
+def _new_folder(spark: SparkSession, scope: list[str] | None) -> str:
+    path = f"{shared_folder(spark)}/shelfcast-{uuid.uuid4().hex}"
+    fs, folder = filesystem.locate(spark, path)
+    fs.mkdirs(folder)
+    fs.deleteOnExit(folder)
+    if scope is not None:
+        scope.append(path)
+    return path
 
 
 def _write_and_read(
-    spark: SparkSession, df: DataFrame, folder: str, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    df: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    compression: str | None = None,
 ) -> DataFrame:
-    df.write.parquet(f"{folder}/rows", partitionBy=list(partition_by))
+    df.write.parquet(f"{folder}/rows", partitionBy=list(partition_by), compression=compression)
     return spark.read.schema(df.schema).parquet(f"{folder}/rows")
