@@ -15,10 +15,15 @@ _MAX_HOT_KEYS = 200
 _SALTS_PER_PARTITION = 4
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's size estimate, which for a written table follows the size of its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,18 +32,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     `how` is 'left', 'inner' or 'left_semi'. The table is broadcast only if it is small enough.
     Otherwise the most frequent keys are salted: their rows go to many tasks, and each of those gets
     a copy of the table's row. Adaptive execution alone isn't enough, because it goes by compressed
-    bytes, and a flood of equal rows compresses to almost nothing.
+    bytes, and a flood of equal rows compresses to almost nothing. Rows with a null in their key
+    match nothing, so they are spread over all tasks without any copies.
     """
     keys = list(keys)
     added = [name for name in table.columns if name not in keys and how != "left_semi"]
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how).select(*rows.columns, *added)
+    has_key = reduce(operator.and_, [F.col(key).isNotNull() for key in keys])
     if how != "left":
         # Stated up front, this filter is common to both passes, so they share upstream shuffles.
-        rows = rows.where(reduce(operator.and_, [F.col(key).isNotNull() for key in keys]))
+        rows = rows.where(has_key)
     hot = F.broadcast(_hot_keys(rows, keys))
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % n_salts)
+    salt = F.when(has_key, F.spark_partition_id() % n_salts).otherwise(F.spark_partition_id())
+    salted = rows.join(hot, keys, "left").withColumn("_salt", salt)
     copies = table.join(hot, keys, "left").select(
         *keys, *added, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
     )
