@@ -3,25 +3,23 @@
 import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, filterfalse
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from shelfcast.llm.documents import utf8
+from shelfcast.llm.arrays import bounded_slices
+from shelfcast.llm.encoders import Encoder, make_encoder
 
 EncodedDocuments = Iterator[tuple[int | None, bytes]]
 
 _ROWS_PER_BATCH = 512
-_WORDS_PER_CALL = 256
-_CACHE_BYTES = 128 << 20
-_CACHE_BYTES_PER_ENTRY = 128
-_SPACING_PROBE = " The  cat's\tbowl,\r\nof the 12 34\n\nélan\x0b.\x0c. x "
+_TEXT_BYTES_PER_STEP = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -60,61 +58,28 @@ def map_token_ids(
         raise ValueError(f"The tokenizer's ids don't fit into {token_format.width} bytes.")
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer.to_str()})
+    shared = docs.sparkSession.sparkContext.broadcast({"json": tokenizer.to_str()})
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast value between tasks, and with it the words it has learned.
         state = shared.value
         if "encoder" not in state:
-            state["encoder"] = TextEncoder(Tokenizer.from_str(state["definition"]), token_format)
-        encoded = (
-            (doc_id.as_py(), state["encoder"].encode(text.as_py()))
-            for batch in batches
-            for doc_id, text in zip(*batch.columns)
-        )
+            state["encoder"] = make_encoder(Tokenizer.from_str(state["json"]), token_format.dtype)
+        encoded = _encode_documents(batches, state["encoder"], token_format)
         for rows in batched(make_rows(encoded), _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*rows)), schema=fields)
 
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    return texts.mapInArrow(encode_partition, schema)
+    text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+    return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(encode_partition, schema)
 
 
-class TextEncoder:
-    """Encodes UTF-8 texts exactly as the tokenizer does, but faster where it ignores white space.
-
-    Such a tokenizer gives a word the same ids wherever it stands, so each word is encoded once and
-    remembered, up to a fixed amount of memory.
-    """
-
-    def __init__(self, tokenizer: Tokenizer, token_format: TokenFormat):
-        self._tokenizer = tokenizer
-        self._format = token_format
-        self._end = token_format.end_id.to_bytes(token_format.width, "little")
-        one_by_one = b"".join(map(self._encode_whole, _SPACING_PROBE.split()))
-        self._ignores_spacing = one_by_one == self._encode_whole(_SPACING_PROBE)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, text: bytes) -> bytes:
-        if not self._ignores_spacing:
-            return self._encode_whole(text.decode(errors="replace")) + self._end
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = text.split()
-        for unknown in batched(set(filterfalse(self._known.__contains__, words)), _WORDS_PER_CALL):
-            self._learn(unknown)
-        return b"".join(map(self._known.__getitem__, words)) + self._end
-
-    def _encode_whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self._format.dtype).tobytes()
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self._format.dtype).tobytes()
-        firsts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        bounds = (firsts * self._format.width).tolist()
-        self._known.update(zip(words, map(ids.__getitem__, map(slice, bounds, bounds[1:]))))
-        self._known_bytes += len(ids) + sum(map(len, words)) + _CACHE_BYTES_PER_ENTRY * len(words)
+def _encode_documents(
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, token_format: TokenFormat
+) -> EncodedDocuments:
+    end = token_format.end_id.to_bytes(token_format.width, "little")
+    for batch in batches:
+        for part in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_PER_STEP):
+            doc_ids, texts = batch[part].columns
+            for doc_id, ids in zip(doc_ids.to_pylist(), encoder(texts)):
+                yield doc_id, ids.as_py() + end

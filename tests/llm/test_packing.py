@@ -2,35 +2,41 @@ import itertools
 import math
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfcast.llm import packing
-from shelfcast.llm.tokens import TextEncoder, TokenFormat, tokenizer_file
+from shelfcast.llm import encoders, packing
+from shelfcast.llm.tokens import TokenFormat, tokenizer_file
 from tests.llm import corpora
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, rows_of, table
 
 PIECES = "doc_id long, piece int, length long"
-TRICKY_PARTS = [*" \t\n\x0b\x1c\x85 ́ aZΣİ1.'", "'s", "<|endoftext|>", "😀", "word"]
+TRICKY_PARTS = [*" \t\n\x0b\x1c\x85 ́ aZÉßΣİ1.'", "'s", "<|endoftext|>", "😀", "word"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def tokenizer_and_encoder(request):
-    path = tokenizer_file(request.param)
-    tokenizer = Tokenizer.from_file(path)
-    return tokenizer, TextEncoder(tokenizer, TokenFormat(path, end_id=1))
+    tokenizer = Tokenizer.from_file(tokenizer_file(request.param))
+    encoder = encoders.make_encoder(tokenizer, "<u4")
+    assert isinstance(encoder, encoders.WordEncoder) == request.param.startswith("word")
+    return tokenizer, encoder
 
 
 @settings(deadline=None, max_examples=300)
-@given(text=st.text() | st.lists(st.sampled_from(TRICKY_PARTS)).map("".join))
-def test_remembering_words_changes_no_id(tokenizer_and_encoder, text):
+@given(texts=st.lists(st.text() | st.lists(st.sampled_from(TRICKY_PARTS)).map("".join), max_size=4))
+def test_encoding_word_by_word_changes_no_id(tokenizer_and_encoder, texts):
     tokenizer, encoder = tokenizer_and_encoder
-    ids = np.frombuffer(encoder.encode(text.encode()), "<u4").tolist()
-    assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    with mock.patch.object(encoders, "_CACHE_BYTES", 500):
+        encoded = encoder(pa.array(texts, pa.string())).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [
+        tokenizer.encode(text, add_special_tokens=False).ids for text in texts
+    ]
 
 
 def test_only_long_documents_are_cut(spark, token_format):
