@@ -15,10 +15,14 @@ _SERIES_DAY = (*SERIES_KEYS, "ds")
 
 def pair_with_actuals(predictions: DataFrame, runs: DataFrame, sales: DataFrame) -> DataFrame:
     """Distinct predictions with their run's series and `y`, where both `y` and `yhat` are known."""
+    return pair_with_daily_sales(predictions, runs, _actuals_on_predicted_days(predictions, sales))
+
+
+def pair_with_daily_sales(predictions: DataFrame, runs: DataFrame, actuals: DataFrame) -> DataFrame:
+    """`pair_with_actuals` for sales that `daily_sales` has already summed."""
     known = predictions.where(F.col("yhat").isNotNull()).distinct()
     located = known.join(runs.select("run_id", *SERIES_KEYS), "run_id")
-    actuals = _actuals_on_predicted_days(predictions, sales).where(F.col("y").isNotNull())
-    return lookup(located, actuals, _SERIES_DAY, "inner")
+    return lookup(located, actuals.where(F.col("y").isNotNull()), _SERIES_DAY, "inner")
 
 
 def pair_with_series(predictions: DataFrame, runs: DataFrame, sales: DataFrame) -> DataFrame:

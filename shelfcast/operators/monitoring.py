@@ -15,6 +15,7 @@ from shelfcast.operators.metrics import forecast_metrics, pair_with_actuals
 from shelfcast.operators.ordered import number_rows
 from shelfcast.operators.ranking import head_per_group
 from shelfcast.operators.sketches import approx_quantiles
+from shelfcast.sources.schemas import SERIES_KEYS
 
 # A series' points are processed in this order.
 POINT_ORDER = ("ts", "point_id")
@@ -30,6 +31,14 @@ def live_points(log: DataFrame) -> DataFrame:
     return complete_points(log).distinct()
 
 
+def after_cutoffs(points: DataFrame, cutoffs: DataFrame | None) -> DataFrame:
+    """Leave out the points up to their series' `cutoff`, which a replaced model predicted."""
+    if cutoffs is None:
+        return points
+    is_open = F.col("cutoff").isNull() | (F.col("ts") > F.col("cutoff"))
+    return lookup(points, cutoffs, SERIES_KEYS).where(is_open).drop("cutoff")
+
+
 def point_place() -> Column:
     """A value that sorts points in processing order."""
     return F.struct(*POINT_ORDER)
@@ -135,6 +144,12 @@ def training_baselines(predictions: DataFrame, runs: DataFrame, sales: DataFrame
     )
 
 
+def baselines_of(fits: DataFrame) -> DataFrame:
+    """The baselines of runs whose fit has already measured its `train_mae` and `train_rmse`."""
+    scores = [F.col(f"train_{name}").alias(f"baseline_{name}") for name in ("mae", "rmse")]
+    return fits.select("run_id", *scores)
+
+
 def live_errors(points: DataFrame, tolerance: float = ALERT_TOLERANCE) -> DataFrame:
     """Per run with points: `n_points`, `n_alerts`, `mae` and `rmse`."""
     return (

@@ -1,10 +1,19 @@
 """CSV folders that keep text exactly: spaces, commas, quotes and line breaks."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import csv
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import partial, reduce
+from typing import Literal
+from urllib.parse import unquote
 
-from shelfcast.session import session_settings
-from shelfcast.sources.schemas import nan_to_null
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from shelfcast.concurrency import concurrently
+from shelfcast.sources import filesystem
+from shelfcast.sources.schemas import InputError, nan_to_null
 
 _DIALECT = {
     "header": True,
@@ -16,20 +25,70 @@ _DIALECT = {
 }
 # A file that may hold quoted line breaks is read by one task, so files must stay moderate.
 _MAX_RECORDS_PER_FILE = 2_000_000
+# `monotonically_increasing_id` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new CSV folder with a header. Null and empty text both become an empty field."""
+def write_csv(df: DataFrame, path: str, mode: Literal["error", "append"] = "error") -> None:
+    """Write a CSV folder with a header. Null and empty text both become an empty field."""
     writer = df.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_MAX_RECORDS_PER_FILE)
-    if len({name.lower() for name in df.columns}) == len(df.columns):
-        writer.csv(path)
-        return
-    # Indicator columns are named after data values, and two of those may differ only in case.
-    with session_settings(df.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        writer.csv(path)
-
-
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a CSV file or folder whose header matches `schema`; malformed input fails the job."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return nan_to_null(reader.schema(schema).csv(path))
+    writer.csv(path, mode)
+
+
+def write_records(df: DataFrame, record: Column, header: Iterable[str], path: str) -> None:
+    """Write a new folder of CSV text files from ready-made records, with a header in every file.
+
+    This is for tables with too many fields to plan as a column each.
+    """
+    quoted = ",".join('"{}"'.format(name.replace('"', '""')) for name in header)
+    # The extra row makes the first file, so that even a table without rows has a header.
+    no_record = df.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string"))
+    records = no_record.union(df.select(record)).toDF("record")
+    opens_file = F.monotonically_increasing_id() % (1 << _ROW_BITS) == 0
+    lines = records.select(F.concat_ws("\n", F.when(opens_file, quoted), "record"))
+    lines.write.option("maxRecordsPerFile", 0).text(path)
+
+
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    line_breaks: bool = False,
+    header_column: str | None = None,
+) -> DataFrame:
+    """Read a CSV file, or all files under a folder, matching each file's columns by exact name.
+
+    Extra columns are ignored. A lacking column or a malformed value fails the job. Large files are
+    split over many tasks, unless `line_breaks` says that quoted fields may span lines.
+    `header_column` names an added column that holds the header of the row's file.
+    """
+    listed = spark.read.option("recursiveFileLookup", True).text(path).inputFiles()
+    files = sorted(map(unquote, listed))
+    headers = concurrently(spark, *[partial(_read_header, spark, file) for file in files])
+    layouts = defaultdict(list)
+    for file, header in zip(files, headers):
+        if lacking := [name for name in schema.names if header and name not in header]:
+            raise InputError(f"Cannot load {file}: it has no column {', '.join(lacking)}")
+        layouts[header or tuple(schema.names)].append(filesystem.escape_glob(file))
+
+    def scan(header: tuple[str, ...], own_files: list[str]) -> DataFrame:
+        reader = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST")
+        rows = reader.schema(_in_file_order(schema, header)).csv(own_files).select(*schema.names)
+        return rows.withColumn(header_column, F.lit(",".join(header))) if header_column else rows
+
+    scans = [scan(*layout) for layout in layouts.items()] or [scan(tuple(schema.names), [])]
+    return nan_to_null(reduce(DataFrame.union, scans))
+
+
+def _read_header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """A file's column names; none if it is empty."""
+    with filesystem.open_lines(spark, file) as lines:
+        records = csv.reader(line.removeprefix("\N{BYTE ORDER MARK}") for line in lines)
+        return tuple(next(filter(None, records), ()))
+
+
+def _in_file_order(schema: StructType, header: tuple[str, ...]) -> StructType:
+    fields = [StructField(f"_unused_{place}", StringType()) for place in range(len(header))]
+    for field in schema:
+        fields[header.index(field.name)] = field
+    return StructType(fields)

@@ -1,6 +1,9 @@
 """Access to any file system that the session can read: local, HDFS or an object store."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,22 +26,56 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(location):
         return []
     # Joined on the Java side: a stream's folders have an entry per batch, too many to fetch singly.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(location))
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(fs.listStatus(location))
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path, for Spark's readers."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+@contextmanager
+def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
+    """The lines of a UTF-8 file, which may be compressed. They are read only as they are taken."""
     fs, location = locate(spark, path)
-    fs.create(location, False).close()
+    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(fs.getConf()).getCodec(location)
+    stream = codec.createInputStream(fs.open(location)) if codec else fs.open(location)
+    text = _java_class(spark, "java.io.InputStreamReader")(stream, "UTF-8")
+    with closing(_java_class(spark, "java.io.BufferedReader")(text)) as reader:
+        yield (f"{line}\n" for line in iter(reader.readLine, None))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    with open_lines(spark, path) as lines:
+        return "".join(lines)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a file that appears under its new `path` only once it is complete."""
+    with _published_as(spark, path) as unfinished:
+        fs, location = locate(spark, unfinished)
+        with closing(fs.create(location, False)) as stream:
+            stream.write(text.encode())
 
 
 def write_whole(df: DataFrame, path: str) -> None:
     """Write a Parquet table that appears under its new `path` only once it is complete."""
+    with _published_as(df.sparkSession, path) as unfinished:
+        df.write.parquet(unfinished)
+
+
+@contextmanager
+def _published_as(spark: SparkSession, path: str) -> Iterator[str]:
     parent, _, name = path.rpartition("/")
     unfinished = f"{parent}/_{name}.{uuid.uuid4().hex}"
-    df.write.parquet(unfinished)
-    fs, target = locate(df.sparkSession, path)
-    if fs.exists(target) or not fs.rename(locate(df.sparkSession, unfinished)[1], target):
+    yield unfinished
+    fs, target = locate(spark, path)
+    if fs.exists(target) or not fs.rename(locate(spark, unfinished)[1], target):
         raise FileExistsError(f"Cannot publish {unfinished} as {path}.")
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaObject:
+    return getattr(spark._jvm, name)

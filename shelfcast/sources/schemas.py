@@ -9,6 +9,7 @@ SERIES_KEYS = ("store_nbr", "family")
 STORE_KEYS = ("store_nbr",)
 FAMILY_KEYS = ("family",)
 
+_ARCHIVES = "archive_id bigint, file_name string, received_at timestamp_ntz, content binary"
 TABLE_SCHEMAS = {
     "sales_history": (
         "id bigint, date date, store_nbr bigint, family string, sales double, onpromotion bigint"
@@ -22,9 +23,8 @@ TABLE_SCHEMAS = {
     ),
     "oil_prices": "date date, dcoilwtico double",
     "store_transactions": "date date, store_nbr bigint, transactions bigint",
-    "source_archives": (
-        "archive_id bigint, file_name string, received_at timestamp_ntz, content binary"
-    ),
+    "source_archives": _ARCHIVES,
+    "calendar_archives": _ARCHIVES,
     "model_runs": (
         "run_id bigint, model string, store_nbr bigint, family string, started_at timestamp_ntz, "
         "status string, params string, code_version string, data_version string, notes string"
@@ -44,9 +44,16 @@ TABLE_SCHEMAS = {
         "point_id bigint, ts timestamp_ntz, run_id bigint, store_nbr bigint, family string, "
         "y double, yhat double"
     ),
+    "holiday_windows": "holiday string, ds date, lower_window int, upper_window int",
+    "baselines": "run_id bigint, baseline_mae double, baseline_rmse double",
+    "monitoring_cutoffs": "store_nbr bigint, family string, cutoff timestamp_ntz",
 }
 
 
+class InputError(Exception):
+    """An input table is absent, unreadable or lacks a column."""
+
+
 def table_schema(name: str) -> StructType:
     return StructType.fromDDL(TABLE_SCHEMAS[name])
 

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +57,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             fs.cancelDeleteOnExit(folder)
 
 
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a `scratch_scope`. Its result may read only inputs and what it has published."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments: object, **settings: object) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **settings)
+
+    return scoped
+
+
 def materialize(
     df: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
 ) -> DataFrame:

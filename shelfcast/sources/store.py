@@ -1,15 +1,15 @@
 """The output folder of a job: named tables that change together or not at all.
 
-    <root>/<table>/<commit>.full           the whole table
-    <root>/<table>/<commit>.append         rows added since
-    <root>/<table>/<commit>.upsert-<key>   rows that replace earlier ones with the same key
-    <root>/_commits/<commit>               an empty marker, created last
-
-Readers see only folders whose marker exists, so a job that stops halfway leaves the earlier tables
-in force. Nothing is renamed, overwritten or deleted, which keeps this safe on object stores and
-lets a job read the table it is replacing. A folder has one writer at a time.
+    <root>/<table>/<folder>     rows that one commit wrote or merged
+    <root>/_commits/<number>    which folders make up each table; created last
+
+Readers go by the newest commit alone, so a job that stops halfway leaves the earlier tables in
+force, and opening a table costs the same after a million commits. No data is renamed, overwritten or
+deleted, which keeps this safe on object stores and lets a job read the table it is replacing. A
+folder has one writer at a time.
 """
 
+import json
 import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -25,12 +25,9 @@ from shelfcast.sources import filesystem
 
 logger = logging.getLogger(__name__)
 
-_COMMITS = "_commits"
-_FULL = "full"
-_APPEND = "append"
-_UPSERT = "upsert"
-# An upserted table is rewritten once it consists of this many folders, to keep reads cheap.
-MAX_UPSERT_FOLDERS = 32
+# This many folders of one level are merged into one of the next. So a table that grows batch by
+# batch has few folders, and its old rows are rewritten ever more rarely.
+FOLDERS_PER_MERGE = 8
 
 
 class TableStore:
@@ -40,134 +37,172 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.known_schemas: dict[str, StructType] = {}
+        self._number = 0
+        self._state = {"tables": {}, "progress": {}}
 
     @contextmanager
-    def commit(self, label: str = "run") -> Iterator["Commit"]:
-        """Publish whatever the `with` block writes, provided that it ends without an error."""
-        name = f"{len(self._commits()) + 1:08d}_{uuid.uuid4().hex[:8]}_{label}"
-        yield Commit(self, name)
-        filesystem.touch(self.spark, f"{self.root}/{_COMMITS}/{name}")
-        logger.info("Published %s under %s", name, self.root)
-
-    def has_commit(self, label: str) -> bool:
-        """Whether a step with this label finished, so that a resumed job can skip it."""
-        return any(name.split("_", 2)[2] == label for name in self._commits())
+    def commit(self, label: str = "run", progress: object = None) -> Iterator["Commit"]:
+        """Publish whatever the `with` block writes, provided that it ends without an error.
+
+        `progress` is any JSON value by which the job named `label` can tell where to resume.
+        """
+        state = self._newest()
+        number = self._number + 1
+        commit = Commit(self, f"{number:08d}_{uuid.uuid4().hex[:8]}_{label}", dict(state["tables"]))
+        yield commit
+        after = {"tables": commit.tables, "progress": state["progress"] | {label: progress}}
+        filesystem.write_text(self.spark, self._marker(number), json.dumps(after))
+        logger.info("Published %s as commit %d under %s", label, number, self.root)
+
+    def progress(self, label: str) -> object:
+        """What the last commit with this label recorded; None if there was none."""
+        return self._newest()["progress"].get(label)
 
     def tables(self) -> list[str]:
-        names = filesystem.list_names(self.spark, self.root)
-        return [name for name in names if not name.startswith("_") and self.has_table(name)]
+        return sorted(self._newest()["tables"])
 
     def has_table(self, table: str) -> bool:
-        return bool(self.folders(table))
+        return table in self._newest()["tables"]
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up a table now, oldest first."""
-        committed = set(self._commits())
-        current: list[str] = []
-        for name in filesystem.list_names(self.spark, f"{self.root}/{table}"):
-            commit, _, kind = name.rpartition(".")
-            if commit in committed:
-                if kind == _FULL:
-                    current.clear()
-                current.append(f"{self.root}/{table}/{name}")
-        return current
+        return [self.path(table, part["folder"]) for part in self._parts(table)]
 
     def superseded(self, table: str) -> list[str]:
-        """A table's folders from before its last replacement, for a retention policy to expire."""
-        oldest_current = self._required_folders(table)[0]
+        """A table's folders that were replaced or merged, for a retention policy to expire."""
+        current = self.folders(table)
         names = filesystem.list_names(self.spark, f"{self.root}/{table}")
-        paths = [f"{self.root}/{table}/{name}" for name in names]
-        return [path for path in paths if path < oldest_current]
+        paths = [self.path(table, name) for name in names]
+        return [path for path in paths if path < current[-1] and path not in current]
 
     def location(self, table: str) -> str:
         """The folder of a table that is always replaced whole, such as a CSV export."""
-        return self._required_folders(table)[-1]
+        return self.folders(table)[-1]
 
     def read(self, table: str) -> DataFrame:
         """A Parquet table's current rows."""
-        folders = self._required_folders(table)
-        base, *deltas = folders
-        kind, *key = folders[-1].rpartition(".")[2].split("-")
-        if kind != _UPSERT or not deltas:
-            return self.scan(table, *folders)
-        # Commit names sort by age, so the greatest file path holds a key's newest row.
+        return self.scan(table, self._parts(table))
+
+    def scan(self, table: str, parts: Sequence[dict]) -> DataFrame:
+        """The rows of consecutive parts of a table; of upserted ones, each key's newest."""
+        base, *deltas = (self.path(table, part["folder"]) for part in parts)
+        key = parts[-1]["key"]
+        if not key or not deltas:
+            return self._parquet(table, base, *deltas)
+        # Folder names sort by age, so the greatest file path holds a key's newest row.
         newest_first = Window.partitionBy(*key).orderBy(F.desc("_file"))
         changes = (
-            self.scan(table, *deltas)
+            self._parquet(table, *deltas)
             .withColumn("_file", F.col("_metadata.file_path"))
             .withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") == 1)
             .drop("_file", "_age")
         )
-        changed_keys = self.scan(table, *deltas).select(*key)
-        untouched = self.scan(table, base).join(changed_keys, key, "left_anti")
-        return changes.unionByName(untouched)
+        changed_keys = self._parquet(table, *deltas).select(*key)
+        return changes.unionByName(self._parquet(table, base).join(changed_keys, key, "left_anti"))
 
-    def scan(self, table: str, *folders: str) -> DataFrame:
-        """The rows in some of a table's folders."""
+    def path(self, table: str, folder: str) -> str:
+        return f"{self.root}/{table}/{folder}"
+
+    def _parquet(self, table: str, *folders: str) -> DataFrame:
         reader = self.spark.read
         if table in self.known_schemas:
             reader = reader.schema(self.known_schemas[table])
         return reader.parquet(*folders)
 
-    def _commits(self) -> list[str]:
-        return filesystem.list_names(self.spark, f"{self.root}/{_COMMITS}")
-
-    def _required_folders(self, table: str) -> list[str]:
-        folders = self.folders(table)
-        if not folders:
+    def _parts(self, table: str) -> list[dict]:
+        if not self.has_table(table):
             raise FileNotFoundError(f"No table '{table}' has been published under {self.root}")
-        return folders
+        return self._state["tables"][table]
+
+    def _newest(self) -> dict:
+        """Commits are numbered without gaps, so the newest is found by probing, not by listing."""
+        number, step = self._number, 1
+        while step:
+            if filesystem.exists(self.spark, self._marker(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number > self._number:
+            self._state = json.loads(filesystem.read_text(self.spark, self._marker(number)))
+            self._number = number
+        return self._state
+
+    def _marker(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:08d}"
 
 
 class Commit:
     """A set of writes that becomes visible at once."""
 
-    def __init__(self, store: TableStore, name: str):
+    def __init__(self, store: TableStore, name: str, tables: dict[str, list[dict]]):
+        self.tables = tables
         self._store = store
         self._name = name
 
     def location(self, table: str) -> str:
         """Where to write a replacement that isn't Parquet, such as CSV or a tree model."""
-        return self._folder(table, _FULL)
+        return self._add_part(table, [])
 
     def added_location(self, table: str) -> str:
         """Like `location`, for something that is kept beside the table's earlier folders."""
-        return self._folder(table, _APPEND)
+        return self._add_part(table, self.tables.get(table, []))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table. Returns the written rows, for later steps to build on."""
-        return self._write(table, rows, _FULL)
+        return self._write(table, rows, [])
+
+    def append(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table. Returns the written rows, for later steps to build on.
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table. Returns the written rows, for later steps to build on."""
-        return self._write(table, rows, _APPEND)
+        Files are kept in ranges of the columns in `order`, so that filters on those skip the rest.
+        """
+        return self._grow(table, rows, order, key=())
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert or replace rows by a non-null key that is unique within `rows`.
+
+        Files are kept in ranges of the key.
+        """
+        self._grow(table, rows, key, key)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
-        return self._write_all(tables, _FULL)
+        writes = [partial(self.replace, *entry) for entry in tables.items()]
+        return dict(zip(tables, concurrently(self._store.spark, *writes)))
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Add rows to several independent tables side by side."""
-        return self._write_all(tables, _APPEND)
-
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by a non-null key that is unique within `rows`."""
-        if len(self._store.folders(table)) < MAX_UPSERT_FOLDERS:
-            self._write(table, rows, "-".join([_UPSERT, *key]))
-        else:
-            untouched = self._store.read(table).join(rows, list(key), "left_anti")
-            self.replace(table, rows.unionByName(untouched))
-
-    def _write_all(self, tables: Mapping[str, DataFrame], kind: str) -> dict[str, DataFrame]:
-        writes = [partial(self._write, table, rows, kind) for table, rows in tables.items()]
+        writes = [partial(self.append, *entry) for entry in tables.items()]
         return dict(zip(tables, concurrently(self._store.spark, *writes)))
 
-    def _write(self, table: str, rows: DataFrame, kind: str) -> DataFrame:
-        folder = self._folder(table, kind)
-        rows.write.parquet(folder)
+    def _grow(
+        self, table: str, rows: DataFrame, order: Sequence[str], key: Sequence[str]
+    ) -> DataFrame:
+        in_order = rows.sortWithinPartitions(*order) if order else rows
+        written = self._write(table, in_order, self.tables.get(table, []), key)
+        level = 0
+        while len(due := self._newest_parts(table, level)) >= FOLDERS_PER_MERGE:
+            merged = self._store.scan(table, due)
+            level += 1
+            arranged = merged.orderBy(*order) if order else merged.hint("rebalance")
+            self._write(table, arranged, self.tables[table][: -len(due)], key, level)
+        return written
+
+    def _newest_parts(self, table: str, level: int) -> list[dict]:
+        """Levels only fall along a table. Its first part may be a full load, and is left alone."""
+        return [part for part in self.tables[table][1:] if part["level"] == level]
+
+    def _write(
+        self, table: str, rows: DataFrame, kept: list[dict], key: Sequence[str] = (), level: int = 0
+    ) -> DataFrame:
+        rows.write.parquet(self._add_part(table, kept, key, level))
         self._store.known_schemas[table] = rows.schema
-        return self._store.scan(table, folder)
-
-    def _folder(self, table: str, kind: str) -> str:
-        return f"{self._store.root}/{table}/{self._name}.{kind}"
+        return self._store.scan(table, self.tables[table][-1:])
+
+    def _add_part(
+        self, table: str, kept: list[dict], key: Sequence[str] = (), level: int = 0
+    ) -> str:
+        part = {"folder": f"{self._name}.{level}", "key": list(key), "level": level}
+        self.tables[table] = [*kept, part]
+        return self._store.path(table, part["folder"])

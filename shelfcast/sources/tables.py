@@ -1,6 +1,6 @@
-"""The input tables of a job, read from one folder."""
+"""The input tables of a job, read from one folder or from several."""
 
-import re
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,62 +9,85 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources import filesystem
 from shelfcast.sources.csv_files import scan_csv
-from shelfcast.sources.schemas import nan_to_null, table_schema
+from shelfcast.sources.schemas import InputError, nan_to_null, table_schema
 from shelfcast.sources.store import TableStore
 
 
-class InputError(Exception):
-    """An input table is absent, unreadable or lacks a column."""
-
-
 class SourceTables:
     """Looks tables up by name: `tables["stores"]`.
 
     A table is `<name>.parquet` or `<name>.csv` (a file or a folder), or a table that another job
-    published in the folder. It comes back with its declared columns and with NaN turned into null.
-    Its files are listed once, so that all steps of a job describe the same input.
+    published in the folder. Of several folders, the first that has the table counts, which lays one
+    job's output over the inputs it started from. A table comes back with its declared columns and
+    with NaN turned into null. Its files are listed once, so that all steps of a job describe the
+    same input.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folders: str | Sequence[str]):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        given = [folders] if isinstance(folders, str) else folders
+        self.folders = [folder.rstrip("/") for folder in given]
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._conform(name, self._open(name))
+            self._opened[name] = conform(self._open(name), name)
         return self._opened[name]
 
     def __contains__(self, name: str) -> bool:
-        files = (f"{self.folder}/{name}.{suffix}" for suffix in ("parquet", "csv"))
-        published = TableStore(self.spark, self.folder).has_table(name)
-        return published or any(filesystem.exists(self.spark, path) for path in files)
+        return self._holder(name) is not None
+
+    def get(self, name: str) -> DataFrame | None:
+        return self[name] if name in self else None
+
+    def under(self, folder: str) -> "SourceTables":
+        """These tables as they are now, with those of another folder laid over them."""
+        return SourceTables(self.spark, [folder, *self.folders])
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
-        """Follow `<name>.parquet` as a file stream with the table's declared schema."""
-        if not filesystem.exists(self.spark, f"{self.folder}/{name}.parquet"):
-            raise InputError(f"Cannot follow '{name}': {self.folder} has no {name}.parquet")
-        # As a pattern, the path may name a single file as well as a folder.
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
+        """Follow `<name>.parquet` as a file stream, or replay a table that was published whole."""
         reader = self.spark.readStream.schema(table_schema(name)).options(**options)
-        return nan_to_null(reader.parquet(f"{folder}/{{{name}.parquet}}"))
+        for folder in self.folders:
+            if filesystem.exists(self.spark, f"{folder}/{name}.parquet"):
+                # As a pattern, the path may name a single file as well as a folder.
+                pattern = f"{filesystem.escape_glob(folder)}/{{{name}.parquet}}"
+                return nan_to_null(reader.parquet(pattern))
+            store = TableStore(self.spark, folder)
+            if store.has_table(name) and len(store.folders(name)) == 1:
+                return nan_to_null(reader.parquet(filesystem.escape_glob(store.location(name))))
+        raise InputError(f"Cannot follow '{name}': {self._places} has no {name}.parquet")
+
+    @property
+    def _places(self) -> str:
+        return " or ".join(self.folders)
+
+    def _holder(self, name: str) -> str | None:
+        for folder in self.folders:
+            files = (f"{folder}/{name}.{suffix}" for suffix in ("parquet", "csv"))
+            is_file = any(filesystem.exists(self.spark, path) for path in files)
+            if is_file or TableStore(self.spark, folder).has_table(name):
+                return folder
+        return None
 
     def _open(self, name: str) -> DataFrame:
-        stem = f"{self.folder}/{name}"
+        folder = self._holder(name)
+        if folder is None:
+            raise InputError(f"Cannot load '{name}': it is not in {self._places}")
+        stem = f"{folder}/{name}"
         try:
             if filesystem.exists(self.spark, f"{stem}.parquet"):
                 return self.spark.read.parquet(f"{stem}.parquet")
             if filesystem.exists(self.spark, f"{stem}.csv"):
                 return scan_csv(self.spark, f"{stem}.csv", table_schema(name))
-            return TableStore(self.spark, self.folder).read(name)
-        except FileNotFoundError:
-            raise InputError(f"Cannot load '{name}': it is not in {self.folder}") from None
+            return TableStore(self.spark, folder).read(name)
         except (PySparkException, Py4JJavaError) as error:
             raise InputError(f"Cannot load '{name}': its files are unreadable") from error
 
-    def _conform(self, name: str, df: DataFrame) -> DataFrame:
-        schema = table_schema(name)
-        lacking = [column for column in schema.names if column not in df.columns]
-        if lacking:
-            raise InputError(f"Cannot load '{name}': it has no column {', '.join(lacking)}")
-        return nan_to_null(df.select(*[F.col(field.name).cast(field.dataType) for field in schema]))
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """The rows in the declared layout of the table `name`."""
+    schema = table_schema(name)
+    lacking = [column for column in schema.names if column not in df.columns]
+    if lacking:
+        raise InputError(f"Cannot load '{name}': it has no column {', '.join(lacking)}")
+    return nan_to_null(df.select(*[F.col(field.name).cast(field.dataType) for field in schema]))

@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions import additive, errors
+from shelfcast.functions import additive, calendar, errors
 from shelfcast.functions.errors import ALERT_TOLERANCE, DRIFT_THRESHOLD
 from shelfcast.operators import monitoring
 from shelfcast.operators.joins import lookup
-from shelfcast.operators.metrics import pair_with_actuals
+from shelfcast.operators.metrics import pair_with_daily_sales
 from shelfcast.operators.registry import production_versions
+from shelfcast.operators.series import daily_sales
 from shelfcast.plans.monitoring import save_baselines
 from shelfcast.sources.schemas import SERIES_KEYS
-from shelfcast.sources.scratch import materialize, scratch_folder
+from shelfcast.sources.scratch import materialize, releases_scratch, scratch_folder
 from shelfcast.sources.store import Commit, TableStore
 from shelfcast.sources.tables import SourceTables
 from shelfcast.streaming import runner
 from shelfcast.streaming.runner import EVENT_TIME, StreamOptions
 
 
+@releases_scratch
 def run_request_answers(
     spark: SparkSession, input_dir: str, output_dir: str, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
@@ -53,6 +55,7 @@ def run_request_answers(
     return store.read("predictions")
 
 
+@releases_scratch
 def run_error_alerts(
     spark: SparkSession,
     input_dir: str,
@@ -60,12 +63,20 @@ def run_error_alerts(
     tolerance: float = ALERT_TOLERANCE,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Append to `prediction_alerts` each logged prediction that misses the stored actual sales."""
+    """Append to `prediction_alerts` each logged prediction that misses the stored actual sales.
+
+    The history is summed by day once, when the job starts, and a batch reads only its own dates.
+    """
     tables, store = SourceTables(spark, input_dir), TableStore(spark, output_dir)
-    runs, sales = tables["model_runs"], tables["sales_history"]
+    runs, days = tables["model_runs"], daily_sales(tables["sales_history"], SERIES_KEYS)
+    by_month = days.withColumn("month", calendar.month_start("ds")).hint("rebalance", "month")
+    actuals = materialize(by_month.sortWithinPartitions("month", "ds"), partition_by=["month"])
 
     def publish(predictions: DataFrame, commit: Commit) -> None:
-        missed = pair_with_actuals(predictions, runs, sales).where(errors.is_breach(tolerance))
+        dates = [ds for (ds,) in predictions.select("ds").distinct().collect()]
+        months = {ds.replace(day=1) for ds in dates}
+        own = actuals.where(F.col("month").isin(months) & F.col("ds").isin(dates)).drop("month")
+        missed = pair_with_daily_sales(predictions, runs, own).where(errors.is_breach(tolerance))
         error_pct = errors.pct_error().alias("error_pct")
         alerts = missed.select("run_id", "ds", "split", *SERIES_KEYS, "y", "yhat", error_pct)
         commit.append("prediction_alerts", alerts)

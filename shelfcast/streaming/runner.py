@@ -73,10 +73,12 @@ def publish_batches(
     name: str,
     publish: Callable[[DataFrame, Commit], object],
     options: StreamOptions,
+    prepare: Callable[[], object] = lambda: None,
 ) -> None:
     """Run a stream, handing each batch's new and changed rows to `publish` with an open commit.
 
     The commit carries the batch number, so a batch that is replayed after a stop is published once.
+    `prepare` is called ahead of each commit.
     """
     spark = store.spark
 
@@ -84,9 +86,9 @@ def publish_batches(
         # Writing the batch down evaluates its stateful steps exactly once. Read back outside the
         # stream, it is joined with adaptive execution, which can split a hot key.
         with staged(spark, batch) as rows:
-            label = f"{name}-{batch_id}"
-            if not store.has_commit(label):
-                with store.commit(label) as commit:
+            if store.progress(name) != batch_id:
+                prepare()
+                with store.commit(name, progress=batch_id) as commit:
                     publish(rows, commit)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
@@ -101,7 +103,7 @@ def publish_batches(
         query.awaitTermination()
     finally:
         query.stop()
-    if not store.has_commit(f"{name}-0"):
+    if store.progress(name) is None:
         # No file has arrived yet. An empty batch gives readers the tables all the same.
         handle(spark.createDataFrame([], stream.schema), -1)
 

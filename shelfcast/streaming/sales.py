@@ -7,7 +7,7 @@ from shelfcast.functions.values import log_promotions, sum_or_zero
 from shelfcast.operators import deliveries
 from shelfcast.operators.enrichment import Dimensions, enrich
 from shelfcast.sources import archives
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.store import Commit, TableStore
 from shelfcast.sources.tables import SourceTables
 from shelfcast.streaming import runner
@@ -56,14 +56,18 @@ def run_archive_ingest(
 ) -> DataFrame:
     """Keep the newest delivered record of every id in `delivered_sales`.
 
-    Bad records and unusable archives go to `quarantine` and never stop the stream.
+    Bad records and unusable archives go to `quarantine` and never stop the stream. The table is
+    kept in ranges of ids, and a batch reads only the range that it restates.
     """
     store, table = TableStore(spark, output_dir), "delivered_sales"
     arriving = runner.follow(SourceTables(spark, input_dir), "source_archives", options)
 
     def publish(unpacked: DataFrame, commit: Commit) -> None:
-        records = archives.good_records(unpacked, archives.TRAIN)
-        earlier = store.read(table) if store.has_table(table) else None
+        records, earlier = archives.good_records(unpacked, archives.TRAIN), None
+        if store.has_table(table):
+            records = materialize(records)
+            id_range = records.agg(F.min("id"), F.max("id")).first()
+            earlier = store.read(table).where(F.col("id").between(*id_range))
         commit.upsert(table, deliveries.tally_deliveries(records, earlier), ["id"])
         commit.append("quarantine", archives.rejects(unpacked, [archives.TRAIN]))
 

@@ -8,17 +8,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfcast.sources.schemas import TABLE_SCHEMAS
-
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for every input table in the folder."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

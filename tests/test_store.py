@@ -1,9 +1,11 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from shelfcast.sources import scratch
+from shelfcast.concurrency import concurrently
+from shelfcast.sources import filesystem, scratch
 from shelfcast.sources import store as store_module
 from shelfcast.sources.store import TableStore
 from tests.tables import rows_of
@@ -15,7 +17,7 @@ def store(spark, output):
 
 
 def frame(store, *rows):
-    return store.spark.createDataFrame(list(rows), "key int, value string").coalesce(1)
+    return store.spark.createDataFrame(pa.table(list(zip(*rows)), ["key", "value"])).coalesce(1)
 
 
 def test_replacing_hides_the_earlier_rows_and_appending_keeps_them(store):
@@ -26,26 +28,32 @@ def test_replacing_hides_the_earlier_rows_and_appending_keeps_them(store):
 
 
 def test_a_failed_commit_changes_no_table(store):
-    with store.commit("first") as commit:
+    with store.commit("job", progress=1) as commit:
         commit.replace("left", frame(store, (1, "old")))
-    with pytest.raises(RuntimeError), store.commit("second") as commit:
+    with pytest.raises(RuntimeError), store.commit("job", progress=2) as commit:
         commit.replace_all({"left": frame(store, (1, "new")), "right": frame(store, (1, "new"))})
         raise RuntimeError("stopped")
     assert rows_of(store.read("left")) == [(1, "old")]
     assert not store.has_table("right")
-    assert store.has_commit("first") and not store.has_commit("second")
+    assert store.progress("job") == 1 and store.progress("other job") is None
 
 
-def test_upserts_keep_the_newest_row_per_key_through_compaction(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 3)
+def test_growing_tables_keep_their_rows_in_few_folders_without_any_listing(store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
     expected = {}
-    for number in range(6):
-        changes = {number: f"new {number}", number // 2: f"changed {number}"}
-        with store.commit() as commit:
-            commit.upsert("things", frame(store, *changes.items()), ["key"])
-        expected |= changes
-        assert len(store.folders("things")) <= 3
-    assert dict(rows_of(store.read("things"))) == expected
+    with monkeypatch.context() as patch:
+        patch.delattr(filesystem, "list_names")
+        for number in range(11):
+            changes = {number: f"new {number}", number // 2: f"changed {number}"}
+            with store.commit() as commit:
+                commit.upsert("things", frame(store, *changes.items()), ["key"])
+                commit.append("log", frame(store, (number, "logged")))
+            expected |= changes
+            assert len(store.folders("things")) == len(store.folders("log")) <= 5
+        reopened = TableStore(store.spark, store.root)
+        assert dict(rows_of(reopened.read("things"))) == expected
+        assert rows_of(reopened.read("log"), "key") == [(number,) for number in range(11)]
+    assert (len(store.folders("log")), len(store.superseded("log"))) == (3, 12)
 
 
 def test_reading_an_unpublished_table_names_it(store):
@@ -63,6 +71,22 @@ def test_intermediate_tables_go_to_the_shared_folder_and_staged_ones_are_removed
     assert kept.count() == 3
 
 
+def test_a_job_releases_its_scratch_tables_from_all_threads(spark):
+    def files():
+        return set(Path(scratch.shared_folder(spark).removeprefix("file:")).glob("shelfcast-*"))
+
+    @scratch.releases_scratch
+    def job(session):
+        concurrently(session, lambda: scratch.materialize(session.range(3)))
+        with scratch.scratch_scope(session) as keep:
+            kept = keep(scratch.materialize(session.range(3)))
+        assert kept.count() == 3 and len(files() - before) == 2
+
+    before = files()
+    job(spark)
+    assert files() == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(folder):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

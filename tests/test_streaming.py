@@ -1,10 +1,13 @@
 """Streams end up with the batch result, whatever the batches, arrival order and stops."""
 
+import json
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.session import session_settings
 from shelfcast.sources import filesystem
+from shelfcast.sources import store as store_module
 from shelfcast.sources.store import TableStore
 from shelfcast.streaming import (
     live_monitor,
@@ -61,17 +64,18 @@ def test_a_stream_survives_stops_around_a_commit(spark, inputs, output, monkeypa
     for part in range(3):
         write_tables(inputs, **{streamed: rows[part::3]})
 
-    create_marker = filesystem.touch
-    stops = {"-1": "before", "-2": "after"}
+    create_marker = filesystem.write_text
+    stops = {1: "before", 2: "after"}
 
-    def unreliable_marker(session, path):
-        stop = stops.pop(path[-2:], None)
+    def unreliable_marker(session, path, text):
+        batch = max(filter(None, json.loads(text)["progress"].values()), default=0)
+        stop = stops.pop(batch, None)
         if stop != "before":
-            create_marker(session, path)
+            create_marker(session, path, text)
         if stop:
             raise RuntimeError("stopped")
 
-    monkeypatch.setattr(filesystem, "touch", unreliable_marker)
+    monkeypatch.setattr(filesystem, "write_text", unreliable_marker)
     for _ in range(len(stops)):
         with pytest.raises(StreamingQueryException, match="stopped"):
             job(spark, folder, output, options=FILE_BY_FILE)
@@ -98,6 +102,48 @@ def test_a_late_breach_moves_the_halt_earlier(spark, inputs, output):
     assert rows_of(live_monitor.processed_points(store), "point_id") == [(1,), (5,), (6,), (7,)]
 
 
+def test_a_cutoff_clears_a_halt_and_keeps_the_points_after_it(spark, inputs, output):
+    def point(point_id, hour, yhat, family):
+        return point_id, moment(f"2024-06-03 {hour:02d}:00"), None, 1, family, 100.0, yhat
+
+    def status_after(**tables):
+        status = live_monitor.run_live_monitor(spark, write_tables(inputs, **tables), output)
+        return rows_of(status, "family", "halted", "n_processed", "mae")
+
+    log = [point(1, 8, 150.0, "A"), point(2, 8, 110.0, "B"), point(3, 12, 104.0, "B")]
+    assert status_after(prediction_log=log) == [("A", True, 1, 50.0), ("B", False, 2, 7.0)]
+    cutoffs = [(1, family, moment("2024-06-03 10:00")) for family in "AB"]
+    assert status_after(monitoring_cutoffs=cutoffs) == [("A", False, 0, None), ("B", False, 1, 4.0)]
+    later = [point(4, 9, 190.0, "A"), point(5, 11, 102.0, "A"), point(6, 11, 130.0, "B")]
+    assert status_after(prediction_log=later) == [("A", False, 1, 2.0), ("B", True, 1, 30.0)]
+    points = live_monitor.processed_points(TableStore(spark, output))
+    assert rows_of(points, "point_id") == [(5,), (6,)]
+
+
+def test_many_batches_share_one_scan_of_the_history_and_few_folders(
+    spark, inputs, output, monkeypatch
+):
+    dates = [day("2024-01-15", 31 * month) for month in range(7)]
+    run = (1, "additive", 1, "A", moment("2024-01-01 08:00"), "FINISHED", *[None] * 4)
+    history = [(n, date, 1, "A", 10.0, 0) for n, date in enumerate(dates)]
+    folder = write_tables(inputs, sales_history=history, model_runs=[run])
+    for date in dates:
+        write_tables(inputs, run_predictions=[(1, date, "test", 20.0)])
+    pair, seen = predictions.pair_with_daily_sales, []
+
+    def watched(batch, runs, actuals):
+        assert not any("sales_history" in file for file in actuals.inputFiles())
+        seen.append(rows_of(actuals, "ds"))
+        return pair(batch, runs, actuals)
+
+    monkeypatch.setattr(predictions, "pair_with_daily_sales", watched)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
+    alerts = predictions.run_error_alerts(spark, folder, output, options=FILE_BY_FILE)
+
+    assert sorted(seen) == [[(date,)] for date in dates] and alerts.count() == 7
+    assert len(TableStore(spark, output).folders("prediction_alerts")) == 3
+
+
 def test_an_older_delivery_that_arrives_later_overwrites_nothing(spark, inputs, output):
     def delivery(archive_id, hour, records):
         content = zipped({"train.csv": f"id,date,store_nbr,family,sales,onpromotion\n{records}"})
