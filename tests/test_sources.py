@@ -1,12 +1,16 @@
+import gzip
 import itertools
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.plans.exploration import run_exploratory_report
-from shelfcast.plans.ingestion import run_csv_export
+from shelfcast.plans.ingestion import run_csv_export, run_csv_import
+from shelfcast.session import session_settings
+from shelfcast.sources.schemas import InputError
 from shelfcast.sources.store import TableStore
-from shelfcast.sources.tables import InputError, SourceTables
+from shelfcast.sources.tables import SourceTables
 from tests.tables import NAN, day, rows_of, write_tables
 
 
@@ -22,6 +26,42 @@ def test_a_table_may_be_a_csv_file(spark, inputs):
     assert "oil_prices" in tables and "stores" not in tables
 
 
+def test_csv_columns_are_matched_by_each_files_own_header(spark, inputs, output):
+    (inputs / "a [1].csv").write_text("\ufeffdcoilwtico,date\n5.5,2024-01-01\n")
+    (inputs / "b.csv.gz").write_bytes(gzip.compress(b'Date,date,"x,y",dcoilwtico\n1,2024-01-02,,NaN'))
+    (inputs / "empty.csv").touch()
+
+    imported = run_csv_import(spark, str(inputs), output, "oil_prices")
+
+    assert rows_of(imported) == [
+        (day("2024-01-01"), 5.5, "dcoilwtico,date"),
+        (day("2024-01-02"), None, "Date,date,x,y,dcoilwtico"),
+    ]
+    (inputs / "c.csv").write_text("date,price\n")
+    with pytest.raises(InputError, match="c.csv: it has no column dcoilwtico"):
+        run_csv_import(spark, str(inputs), output, "oil_prices")
+
+
+def test_a_folder_without_csv_files_is_an_empty_table(spark, inputs, output):
+    assert run_csv_import(spark, str(inputs), output).isEmpty()
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, inputs):
+    (inputs / "oil_prices.csv").write_text("dcoilwtico,date\n" + "1.5,2024-01-01\n" * 20_000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        prices = SourceTables(spark, str(inputs))["oil_prices"]
+        totals = rows_of(prices.groupBy(F.spark_partition_id()).sum("dcoilwtico"))
+    assert len(totals) == 5 and sum(total for _, total in totals) == 30_000
+
+
+def test_the_first_input_folder_that_has_a_table_counts(spark, tmp_path):
+    upper = write_tables(tmp_path / "upper", oil_prices=[(day("2024-01-01"), 1.0)])
+    lower = write_tables(tmp_path / "lower", oil_prices=[(day("2024-01-01"), 2.0)], stores=[])
+    tables = SourceTables(spark, [upper, lower])
+    assert rows_of(tables["oil_prices"], "dcoilwtico") == [(1.0,)]
+    assert "stores" in tables and tables.get("model_runs") is None
+
+
 def test_an_input_that_cannot_be_loaded_stops_the_report_before_it_writes(spark, inputs, output):
     folder = write_tables(inputs, sales_history=[], oil_prices=[], holiday_events=[])
     with pytest.raises(InputError, match="'stores': it is not in"):
