@@ -1,6 +1,6 @@
 """Building the feature matrices, and inspecting the fitted encoders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import concurrently
@@ -9,7 +9,7 @@ from shelfcast.operators import encoding, enrichment
 from shelfcast.operators.cleaning import distinct_postings
 from shelfcast.operators.encoding import NUMERIC_FEATURES, FeatureEncoder
 from shelfcast.operators.enrichment import Dimensions
-from shelfcast.sources.csv_files import write_csv
+from shelfcast.sources.csv_files import write_csv, write_records
 from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.store import Commit, TableStore
 from shelfcast.sources.tables import SourceTables
@@ -83,7 +83,7 @@ def _publish_matrices(
     encoded_requests, indicators, _ = concurrently(
         cleaned.sparkSession,
         lambda: materialize(encoder.encode(requests)),
-        encoder.indicator_columns,
+        encoder.indicator_header,
         lambda: encoder.save(commit.location("encoder")),
     )
     is_encodable = F.col("family_code").isNotNull()
@@ -91,12 +91,18 @@ def _publish_matrices(
     commit.replace("rejected_requests", rejected.withColumn("reason", F.lit("unseen_family")))
 
     train, test = encoder.encode(cleaned), encoded_requests.where(is_encodable)
-    matrix = ["date", "id", *NUMERIC_FEATURES, *indicators]
-    write_csv(train.select(*matrix, "sales"), commit.location("train_encoded"))
-    write_csv(test.select(*matrix), commit.location("test_encoded"))
+    leading = ["date", "id", *NUMERIC_FEATURES]
+    for table, rows, target in (("train_encoded", train, ["sales"]), ("test_encoded", test, [])):
+        fields = [*map(_field, leading), *encoder.indicator_fields(), *map(_field, target)]
+        header = [*leading, *indicators, *target]
+        write_records(rows, F.concat_ws(",", *fields), header, commit.location(table))
     return train, test
 
 
+def _field(number: str) -> Column:
+    return F.coalesce(F.col(number).cast("string"), F.lit(""))
+
+
 def _train_and_test(tables: SourceTables, *columns: str) -> tuple[DataFrame, DataFrame]:
     return (
         distinct_postings(tables["sales_history"], *columns),

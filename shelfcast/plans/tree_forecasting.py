@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import concurrently
 from shelfcast.models import boosting
 from shelfcast.models.boosting import TreeSettings
 from shelfcast.models.per_series import ERROR_COLUMNS
@@ -14,8 +15,8 @@ from shelfcast.operators.encoding import FeatureEncoder
 from shelfcast.operators.enrichment import Dimensions
 from shelfcast.operators.metrics import split_errors
 from shelfcast.operators.ranking import mark_best
-from shelfcast.operators.series import HistorySpan
-from shelfcast.sources.scratch import materialize, scratch_folder
+from shelfcast.operators.series import TRAIN_RATIO, HistorySpan
+from shelfcast.sources.scratch import materialize, releases_scratch, scratch_folder
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import SourceTables
 
@@ -29,8 +30,13 @@ def load_cleaned_history(tables: SourceTables) -> DataFrame:
     return materialize(enrichment.cleaned_rows(tables["sales_history"], Dimensions.of(tables)))
 
 
+@releases_scratch
 def run_tree_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str, settings: TreeSettings = TreeSettings()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: TreeSettings = TreeSettings(),
+    train_share: float = TRAIN_RATIO,
 ) -> DataFrame:
     """Train on the history's training days, then predict its later rows and the requests.
 
@@ -40,7 +46,7 @@ def run_tree_forecast(
     tables = SourceTables(spark, input_dir)
     requests = enrichment.cleaned_rows(tables["forecast_requests"], Dimensions.of(tables))
     history = load_cleaned_history(tables)
-    span = HistorySpan.of(history)
+    span = HistorySpan.of(history, train_share)
     training = history.where(span.is_training())
     model = boosting.fit(training, FeatureEncoder.fit(history), [settings])[settings]
 
@@ -48,18 +54,26 @@ def run_tree_forecast(
     wanted = holdout.unionByName(
         requests.withColumn("dataset", F.lit("request")), allowMissingColumns=True
     )
-    columns = ["dataset", "id", "date", "store_nbr", "family", "sales", "yhat"]
-    outputs = {
-        "predictions": model.predict(wanted).select(*columns),
-        "metrics": split_errors(model.predict(_labelled(history, span)), []),
-    }
+    columns = ["id", "date", "store_nbr", "family", "sales", "yhat"]
     with TableStore(spark, output_dir).commit() as commit:
-        model.save(commit.location("model"))
-        return commit.replace_all(outputs)["predictions"]
+        predictions, _ = concurrently(
+            spark,
+            lambda: commit.replace("predictions", model.predict(wanted).select("dataset", *columns)),
+            lambda: model.save(commit.location("model")),
+        )
+        held_out = predictions.where(F.col("dataset") == "holdout").select(*columns)
+        scored = model.predict(training).select(*columns).union(held_out)
+        commit.replace("metrics", split_errors(_labelled(scored, span), []))
+    return predictions
 
 
+@releases_scratch
 def run_tree_search(
-    spark: SparkSession, input_dir: str, output_dir: str, grid: Sequence[TreeSettings] = TREE_GRID
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    grid: Sequence[TreeSettings] = TREE_GRID,
+    train_share: float = TRAIN_RATIO,
 ) -> DataFrame:
     """Compare tree settings on the history's later days, against predicting the training mean.
 
@@ -67,7 +81,7 @@ def run_tree_search(
     training or the later days have no sales.
     """
     history = load_cleaned_history(SourceTables(spark, input_dir))
-    span = HistorySpan.of(history)
+    span = HistorySpan.of(history, train_share)
     models = boosting.fit(history.where(span.is_training()), FeatureEncoder.fit(history), grid)
     labelled = _labelled(history, span)
     scores = (
@@ -86,6 +100,7 @@ def run_tree_search(
     return candidates
 
 
+@releases_scratch
 def run_scenarios(
     spark: SparkSession, input_dir: str, output_dir: str, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 import numpy as np
 import pytest
 
+from shelfcast.models import boosting
 from shelfcast.models.boosting import BoostedModel, TreeSettings
+from shelfcast.operators.encoding import FeatureEncoder
 from shelfcast.plans import tree_forecasting
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import SourceTables
 from tests import planted
-from tests.tables import day, rows_of, write_tables
+from tests.tables import day, rows_of, series_rows, write_tables
 
 CHAIN = planted.promoted_chain()
 CUTOFF = day(planted.START, 80)
@@ -53,6 +55,30 @@ def test_the_search_saves_the_setting_with_the_lowest_test_error(spark, inputs,
     assert deeper.baseline_rmse**2 == pytest.approx(((held_out.sales - train_mean) ** 2).mean())
 
 
+@pytest.mark.parametrize("varying", ["family", "city"])
+@pytest.mark.parametrize("n_values", [256, 257])
+def test_sales_set_by_one_category_are_learned_at_any_size(spark, inputs, varying, n_values):
+    levels = np.random.default_rng(1).choice([0.0, 100.0], n_values)
+    keys = [(1, f"F{n}") if varying == "family" else (n, "F") for n in range(n_values)]
+    history = series_rows(planted.START, {key: [level] * 2 for key, level in zip(keys, levels)})
+    stores = [(n, f"City {n}", "North", "A", 1) for n in range(n_values)]
+    folder = write_tables(inputs, **{**CHAIN, "sales_history": history, "stores": stores})
+    cleaned = tree_forecasting.load_cleaned_history(SourceTables(spark, folder))
+
+    stump = TreeSettings(max_depth=1, n_trees=1)
+    model = boosting.fit(cleaned, FeatureEncoder.fit(cleaned), [stump])[stump]
+
+    assert model.predict(cleaned).where("abs(sales - yhat) > 1e-6").isEmpty()
+
+
+def test_the_default_grid_tries_two_rates_by_two_depths(spark, inputs):
+    candidates = tree_forecasting.tune_boosted_trees(spark, write_tables(inputs, **CHAIN))
+    settings = rows_of(candidates, "learning_rate", "max_depth", "n_trees")
+    assert settings == [(0.1, 3, 10), (0.1, 6, 10), (0.3, 3, 10), (0.3, 6, 10)]
+    (winner,) = candidates.where("is_best").collect()
+    assert winner.test_rmse < 0.1 * winner.baseline_rmse
+
+
 def test_the_search_is_empty_without_training_days(spark, inputs, output):
     folder = write_tables(inputs, **planted.promoted_chain(n_days=1))
     assert tree_forecasting.run_tree_search(spark, folder, output).isEmpty()
