@@ -9,21 +9,28 @@ from shelfcast.functions.values import sum_or_zero
 from shelfcast.operators.cleaning import HOLIDAY_PRIORITY, drop_transferred
 from shelfcast.operators.enrichment import Dimensions
 from shelfcast.operators.joins import join_calendar
+from shelfcast.sources.scratch import materialize
 
 
 def validate_sources(sales: DataFrame, requests: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per check: `check_name`, `n_found`, and `passed` when nothing was found."""
+    series_days = materialize(_series_days(sales))
     findings = [
-        _posting_faults(sales),
-        _day_faults(sales, dimensions.oil_prices),
         _findings(
-            _rows_without_match(sales, dimensions.stores, "store_nbr"),
-            unlisted_store_rows=sum_or_zero("count"),
+            series_days,
+            repeated_history_rows=sum_or_zero(F.col("n_rows") - F.col("n_ids")),
+            split_days=F.count_if(F.col("n_ids") > 1),
+            **{name: sum_or_zero(name) for name in _row_faults()},
+        ),
+        _day_faults(series_days, dimensions.oil_prices),
+        _findings(
+            _rows_without_match(series_days, dimensions.stores, "store_nbr"),
+            unlisted_store_rows=sum_or_zero("n_rows"),
         ),
         _findings(requests, repeated_request_rows=F.count("*") - F.count_distinct("id")),
         _findings(
-            _rows_without_match(requests, sales, "family"),
-            unseen_family_requests=sum_or_zero("count"),
+            _rows_without_match(requests.withColumn("n_rows", F.lit(1)), series_days, "family"),
+            unseen_family_requests=sum_or_zero("n_rows"),
         ),
         _holiday_faults(dimensions.holiday_events),
     ]
@@ -36,35 +43,35 @@ def _findings(df: DataFrame, **checks: Column) -> DataFrame:
 
 
 def _rows_without_match(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).count().join(known.select(key).distinct(), key, "left_anti")
-
-
-def _posting_faults(sales: DataFrame) -> DataFrame:
-    series_day = ["date", "store_nbr", "family"]
-    postings = sales.groupBy("id", *series_day).count()
-    series_days = postings.groupBy(*series_day).agg(
-        F.count("*").alias("n_ids"), F.sum("count").alias("n_rows")
-    )
-    return _findings(
-        series_days,
-        repeated_history_rows=sum_or_zero(F.col("n_rows") - F.col("n_ids")),
-        split_days=F.count_if(F.col("n_ids") > 1),
-    )
+    counts = rows.groupBy(key).agg(F.sum("n_rows").alias("n_rows"))
+    return counts.join(known.select(key).distinct(), key, "left_anti")
 
 
-def _day_faults(sales: DataFrame, oil_prices: DataFrame) -> DataFrame:
-    row_faults = {
+def _row_faults() -> dict[str, Column]:
+    return {
         "missing_sales": F.col("sales").isNull(),
         "negative_sales": F.col("sales") < 0,
         "negative_promotions": F.col("onpromotion") < 0,
     }
-    days = sales.groupBy("date").agg(
-        *[F.count_if(fault).alias(name) for name, fault in row_faults.items()]
+
+
+def _series_days(sales: DataFrame) -> DataFrame:
+    """All that the checks need of the history: its rows, ids and faults per series and date."""
+    series_day = ["date", "store_nbr", "family"]
+    counts = {"n_rows": F.lit(True), **_row_faults()}
+    postings = sales.groupBy("id", *series_day).agg(
+        *[F.count_if(counted).alias(name) for name, counted in counts.items()]
     )
+    return postings.groupBy(*series_day).agg(
+        F.count("*").alias("n_ids"), *[F.sum(name).alias(name) for name in counts]
+    )
+
+
+def _day_faults(series_days: DataFrame, oil_prices: DataFrame) -> DataFrame:
+    days = series_days.select("date").distinct()
     span = F.coalesce(F.date_diff(F.max("date"), F.min("date")) + 1, F.lit(0))
     return _findings(
         join_calendar(days, oil_prices.select("date", F.lit(True).alias("has_oil_row"))),
-        **{name: sum_or_zero(name) for name in row_faults},
         absent_days=span - F.count("*"),
         days_without_oil_row=F.count_if(F.col("has_oil_row").isNull()),
     )

@@ -9,7 +9,7 @@ from shelfcast.concurrency import concurrently
 from shelfcast.functions.values import sum_or_zero
 from shelfcast.operators import calendar_reports, segment_reports
 from shelfcast.operators.totals import roll_up, sales_totals
-from shelfcast.sources.scratch import materialize, scratch_folder
+from shelfcast.sources.scratch import materialize, releases_scratch, scratch_folder
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import SourceTables
 
@@ -50,6 +50,7 @@ def figure_tables(sales: DataFrame, stores: DataFrame, oil: DataFrame) -> dict[s
     }
 
 
+@releases_scratch
 def run_dashboard_refresh(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Replace all dashboard tables at once. Returns each one's row count and control total."""
     tables = SourceTables(spark, input_dir)
@@ -79,12 +80,14 @@ def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_stores_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales of the chain and of its five best-selling stores."""
-    return segment_reports.top_stores_timeline(SourceTables(spark, data_dir)["sales_history"])
+    store_days = _totals(SourceTables(spark, data_dir), "store_nbr", "date")
+    return segment_reports.top_stores_timeline(_written_sales(store_days, "store_nbr"))
 
 
 def top_families_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales of the twelve best-selling families."""
-    return segment_reports.top_families_timeline(SourceTables(spark, data_dir)["sales_history"])
+    family_days = _totals(SourceTables(spark, data_dir), "family", "date")
+    return segment_reports.top_families_timeline(_written_sales(family_days, "family"))
 
 
 def month_of_year_box(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +144,8 @@ def city_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _totals(tables: SourceTables, *keys: str) -> DataFrame:
     return sales_totals(tables["sales_history"], *keys)
+
+
+def _written_sales(day_totals: DataFrame, key: str) -> DataFrame:
+    """A timeline reads its totals several times, so they are written to scan the history once."""
+    return materialize(day_totals.select(key, "date", "sales"))

@@ -7,7 +7,7 @@ from shelfcast.operators.enrichment import Dimensions
 from shelfcast.operators.ordered import forward_fill
 from shelfcast.sources.csv_files import write_csv
 from shelfcast.sources.schemas import SERIES_KEYS
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import SourceTables
 
@@ -15,7 +15,7 @@ from shelfcast.sources.tables import SourceTables
 def run_cleaning(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish the cleaned training table as the CSV folder `train_cleaned`, and return its rows."""
     tables = SourceTables(spark, input_dir)
-    cleaned = enrichment.cleaned_rows(tables["sales_history"], Dimensions.of(tables))
+    cleaned = materialize(enrichment.cleaned_rows(tables["sales_history"], Dimensions.of(tables)))
     with TableStore(spark, output_dir).commit() as commit:
         write_csv(cleaned, commit.location("train_cleaned"))
     return cleaned
