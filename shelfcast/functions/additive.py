@@ -17,6 +17,8 @@ SEASONALITIES = {"yearly": (365.25, 10), "weekly": (7.0, 3)}
 # Christmas has one effect for each of these days of December.
 CHRISTMAS_DAYS = (25, 26)
 INTERVAL_WIDTH = 0.8
+# Seasonality modes: waves and effects are either added to the trend or are fractions of it.
+ADDITIVE, MULTIPLICATIVE = "additive", "multiplicative"
 
 _SCALARS = ("y_scale", "intercept", "slope", "sigma")
 _WEIGHT_COUNTS = {

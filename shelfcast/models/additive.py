@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import spread
 from shelfcast.functions import additive as scoring
+from shelfcast.functions.additive import ADDITIVE, MULTIPLICATIVE
 from shelfcast.functions.calendar import days_between
-from shelfcast.functions.values import map_value
 from shelfcast.models.per_series import ERROR_SCHEMA, error_scores, map_series
-from shelfcast.models.posterior import posterior_mode
+from shelfcast.models.posterior import Mode, posterior_mode, product_mode, product_values
 from shelfcast.operators.joins import join_calendar, lookup
-from shelfcast.operators.ranking import first_per_group, mark_best
+from shelfcast.operators.ranking import first_per_group
 from shelfcast.operators.series import holdout_days, series_days
 
 
@@ -42,8 +42,6 @@ def parameter_grid(
 
 
 PRIOR_COLUMNS = tuple(field.name for field in fields(Priors))
-# The day types that get an effect of their own when the full holiday calendar is modelled.
-EFFECT_DAY_TYPES = ("Holiday", "Event", "Bridge", "Transfer", "Additional")
 
 # The trend may bend at this many evenly spaced days within the first 80% of training.
 _MAX_CHANGEPOINTS = 25
@@ -54,11 +52,12 @@ _LINE_PRIOR_SCALE = 5.0
 _DAYS_PER_BLOCK = 64
 
 _FIT_SCHEMA = f"""
-    candidate_id int, {", ".join(f"{name} double" for name in PRIOR_COLUMNS)}, status string,
+    candidate_id int, {", ".join(f"{name} double" for name in PRIOR_COLUMNS)},
+    seasonality_mode string, status string, converged boolean,
     y_scale double, intercept double, slope double, sigma double,
     changepoints array<struct<t: double, delta: double>>, yearly array<double>,
     weekly array<double>, christmas array<double>,
-    day_effects array<double>, day_counts array<bigint>, {ERROR_SCHEMA}
+    day_effects array<double>, day_counts array<bigint>, {ERROR_SCHEMA}, is_best boolean
 """
 
 
@@ -66,33 +65,51 @@ def fit(
     series: DataFrame,
     keys: Sequence[str],
     candidates: Sequence[Priors] = (Priors(),),
+    **options: object,
+) -> DataFrame:
+    """Like `tune`, with its options, for the default priors and without flagging a winner."""
+    return tune(series, keys, candidates, **options).drop("is_best")
+
+
+def tune(
+    series: DataFrame,
+    keys: Sequence[str],
+    candidates: Sequence[Priors] = parameter_grid(),
+    modes: Sequence[str] = (ADDITIVE,),
     min_days: int = 2,
     holidays: DataFrame | None = None,
+    christmas: bool = True,
 ) -> DataFrame:
-    """Fit each split series on its training days: one model row per series and candidate.
+    """Fit each split series on its training days: one model row per series, mode and candidate.
 
     Null days are left out of the fit. `status` is 'ok'; 'constant', for a model that predicts that
-    constant; or, with null coefficients, 'too_short' or 'not_finite'. Rows carry their training and
-    held-out errors, and candidates are numbered from 1.
+    constant; or, with null coefficients, 'too_short' or 'not_finite'. `converged` is false if the
+    solver ran out of steps. Rows are numbered from 1 and carry their training and held-out errors.
+    `is_best` flags each series' lowest held-out RMSE, the first on ties.
 
-    Christmas is always modelled. Given `holidays`, with one `type` per `date`, each of
-    `EFFECT_DAY_TYPES` also gets an entry in `day_effects`, and its training days in `day_counts`.
+    Given `holidays`, an effect calendar, `day_effects` holds the effect of each of its codes and
+    `day_counts` its training days. They come on top of the two `christmas` effects, if those are on.
     """
+    if unknown := set(modes) - {ADDITIVE, MULTIPLICATIVE}:
+        raise ValueError(f"There is no seasonality mode {', '.join(sorted(unknown))}.")
+    settings = list(itertools.product(modes, candidates))
 
-    def solve(first_day, values, n_train, day_codes=None) -> Iterator[dict]:
+    def solve(first_day, values, n_train, marked_days=(), marked_codes=()) -> Iterator[dict]:
         (observed,) = np.nonzero(~np.isnan(values))
-        marks = np.zeros((len(observed), 0), dtype=bool)
-        if day_codes is not None:
-            marks = day_codes[observed, None] == np.arange(len(EFFECT_DAY_TYPES))
-        n_fitted = int(np.count_nonzero(observed < n_train))
-        if n_fitted < min_days:
-            models = itertools.repeat({"status": "too_short"})
+        n = int(np.count_nonzero(observed < n_train))
+        if n < min_days:
+            models = [{"status": "too_short"}] * len(settings)
         elif np.isinf(values[:n_train]).any():
-            models = itertools.repeat({"status": "not_finite"})
+            models = [{"status": "not_finite"}] * len(settings)
         else:
-            models = _fit_days(first_day + observed, values[observed], marks, n_fitted, candidates)
-        for number, (priors, model) in enumerate(zip(candidates, models), start=1):
-            yield {"candidate_id": number, **asdict(priors), **model}
+            marks = np.zeros((len(values), max(marked_codes, default=-1) + 1), dtype=bool)
+            marks[marked_days, marked_codes] = True
+            days, y = first_day + observed, values[observed]
+            models = list(_fit_days(days, y, marks[observed], n, settings, christmas))
+        best = np.argmin([model.get("test_rmse", np.inf) for model in models])
+        for number, ((mode, priors), model) in enumerate(zip(settings, models)):
+            described = {"candidate_id": number + 1, "seasonality_mode": mode, **asdict(priors)}
+            yield {**described, **model, "is_best": number == best}
 
     n_train = F.col("n_train")
     carry = [
@@ -104,27 +121,15 @@ def fit(
     ]
     inputs = {"first_day": F.unix_date("first_ds"), "values": F.col("values"), "n_train": n_train}
     if holidays is not None:
-        series, inputs["day_codes"] = _with_day_codes(series, keys, holidays), F.col("day_codes")
+        series = _with_marks(series, keys, holidays)
+        inputs |= {"marked_days": F.col("marks.day"), "marked_codes": F.col("marks.code")}
     return map_series(series, carry, inputs, solve, _FIT_SCHEMA)
 
 
-def tune(
-    series: DataFrame, keys: Sequence[str], candidates: Sequence[Priors] = parameter_grid()
-) -> DataFrame:
-    """`fit` all candidates and flag the lowest held-out RMSE per series, the first on ties."""
-    order = [F.asc_nulls_last("test_rmse"), "candidate_id"]
-    return mark_best(fit(series, keys, candidates), keys, order)
-
-
-def holiday_effects(models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per day type of models fitted with `holidays`: training days and effect in sales units."""
-    day_types = F.posexplode(F.lit(list(EFFECT_DAY_TYPES))).alias("_code", "day_type")
-    return models.select("*", day_types).select(
-        *keys,
-        "day_type",
-        F.get("day_counts", "_code").alias("n_days"),
-        (F.get("day_effects", "_code") * F.col("y_scale")).alias("effect"),
-    )
+def holiday_effect(code: Column) -> list[Column]:
+    """For models fitted with `holidays`: one code's training days and its effect in sales units."""
+    effect = F.coalesce(F.get("day_effects", code), F.lit(0.0)) * F.col("y_scale")
+    return [F.coalesce(F.get("day_counts", code), F.lit(0)).alias("n_days"), effect.alias("effect")]
 
 
 def forecast_series(
@@ -140,8 +145,9 @@ def forecast_series(
     `keep` names model columns to repeat on every day. Give `holidays` for models fitted with them.
     """
     # The first day is part of the join key, which keeps this an equi-join when there are no keys.
+    needed = dict.fromkeys([*keys, *keep, *scoring.MODEL_COLUMNS, "seasonality_mode", "day_effects"])
     paired = series.withColumn("train_start", F.col("first_ds")).join(
-        models.select(*keys, *keep, *scoring.MODEL_COLUMNS, "day_effects"), [*keys, "train_start"]
+        models.select(*needed), [*keys, "train_start"]
     )
     paired = _prepare(paired, *_scored_range(include_history))
     if include_history:
@@ -200,13 +206,19 @@ def _score_days(days: DataFrame, keep: Sequence[str], holidays: DataFrame | None
     parts = scoring.components(F.col("ds"))
     if holidays is not None:
         days = _join_day_codes(days, holidays)
-        effect = F.coalesce(F.get("day_effects", "day_code"), F.lit(0.0))
-        parts["holidays"] += effect * F.col("y_scale")
-    scored = days.select(
+        effects = F.transform("day_codes", lambda code: F.get("day_effects", code))
+        total = F.aggregate(F.array_compact(effects), F.lit(0.0), lambda sum_, effect: sum_ + effect)
+        parts["holidays"] += total * F.col("y_scale")
+    # The `saved_models` layout has no mode, because it holds only additive models.
+    mode = F.col("seasonality_mode") if "seasonality_mode" in days.columns else F.lit(ADDITIVE)
+    in_model_units = days.select(
         *keep,
         *[part.alias(name) for name, part in parts.items()],
         scoring.interval_half_width(F.col("ds"), F.col("_volatility")).alias("_half_width"),
+        F.when(mode == MULTIPLICATIVE, F.col("y_scale")).alias("_full_level"),
     )
+    gain = F.coalesce(F.col("trend") / F.col("_full_level"), F.lit(1.0))
+    scored = in_model_units.withColumns({name: F.col(name) * gain for name in parts.keys() - {"trend"}})
     yhat = sum(map(F.col, parts))
     return scored.select(
         *keep,
@@ -218,22 +230,31 @@ def _score_days(days: DataFrame, keep: Sequence[str], holidays: DataFrame | None
 
 
 def _join_day_codes(days: DataFrame, holidays: DataFrame) -> DataFrame:
-    code = map_value(F.col("type"), {name: code for code, name in enumerate(EFFECT_DAY_TYPES)})
-    calendar = holidays.select(F.col("date").alias("ds"), code.alias("day_code"))
-    return join_calendar(days, calendar, "ds")
+    calendar = holidays.groupBy("ds").agg(F.sort_array(F.collect_set("code")).alias("day_codes"))
+    joined = join_calendar(days, calendar, "ds")
+    return joined.withColumn("day_codes", F.coalesce("day_codes", F.array()))
 
 
-def _with_day_codes(series: DataFrame, keys: Sequence[str], holidays: DataFrame) -> DataFrame:
+def _with_marks(series: DataFrame, keys: Sequence[str], holidays: DataFrame) -> DataFrame:
+    """Add `marks`: each `code` that holds on a `day` of the series, counted from its first."""
+    day = F.date_diff("ds", "first_ds").alias("day")
+    marks = F.transform("day_codes", lambda code: F.struct(day, code.alias("code"))).alias("marks")
+    in_order = F.sort_array(F.collect_list(F.struct("ds", "y", marks))).alias("days")
     days = _join_day_codes(series_days(series), holidays)
-    in_order = F.sort_array(F.collect_list(F.struct("ds", "y", "day_code"))).alias("days")
     packed = days.groupBy(*keys, "first_ds", "n_train").agg(in_order)
-    return packed.withColumns({"values": F.col("days.y"), "day_codes": F.col("days.day_code")})
+    return packed.withColumns({"values": F.col("days.y"), "marks": F.flatten("days.marks")})
 
 
 def _fit_days(
-    days: np.ndarray, y: np.ndarray, marks: np.ndarray, n: int, candidates: Sequence[Priors]
+    days: np.ndarray,
+    y: np.ndarray,
+    marks: np.ndarray,
+    n: int,
+    settings: Sequence[tuple[str, Priors]],
+    christmas: bool,
 ) -> Iterator[dict]:
-    """Fit the first `n` of one series' days. All candidates share its design and Gram matrix."""
+    """Fit the first `n` of one series' days. All settings share its design and Gram matrix."""
+    day_counts = marks[:n].sum(axis=0)
     t = (days - days[0]) / max(1, days[n - 1] - days[0])
     last_bend = max(0, int(_CHANGEPOINT_RANGE * n) - 1)
     bend_rows = np.linspace(0, last_bend, min(_MAX_CHANGEPOINTS, last_bend) + 1)[1:]
@@ -242,8 +263,8 @@ def _fit_days(
         "line": np.column_stack([np.ones(len(t)), t]),
         "deltas": np.maximum(t[:, None] - bends, 0.0),
         **{name: _waves(days, *shape) for name, shape in scoring.SEASONALITIES.items()},
-        "christmas": _christmas_indicators(days, days[n - 1]),
-        "day_effects": marks,
+        "christmas": _christmas_indicators(days, days[n - 1]) & christmas,
+        "day_effects": marks[:, day_counts > 0],
     }
     block_of = np.repeat(list(blocks), [block.shape[1] for block in blocks.values()])
     is_in = {name: block_of == name for name in blocks}
@@ -251,30 +272,39 @@ def _fit_days(
     gram = design[:n].T @ design[:n]
     y_scale = np.abs(y[:n]).max() or 1.0
     is_constant = np.ptp(y[:n]) == 0
-
-    for priors in candidates:
+    in_trend = is_in["line"] | is_in["deltas"]
+
+    for mode, priors in settings:
+        precision = (
+            is_in["line"] / _LINE_PRIOR_SCALE**2
+            + (is_in["yearly"] | is_in["weekly"]) / priors.seasonality_prior_scale**2
+            + (is_in["christmas"] | is_in["day_effects"]) / priors.holidays_prior_scale**2
+        )
+        rate = is_in["deltas"] / priors.changepoint_prior_scale
         if is_constant:
-            weights, sigma = np.eye(len(gram))[0] * y[0] / y_scale, 0.0
+            found = Mode(np.eye(len(gram))[0] * y[0] / y_scale, 0.0, True)
+        elif mode == ADDITIVE:
+            found = posterior_mode(design[:n], y[:n] / y_scale, gram, precision, rate)
         else:
-            precision = (
-                is_in["line"] / _LINE_PRIOR_SCALE**2
-                + (is_in["yearly"] | is_in["weekly"]) / priors.seasonality_prior_scale**2
-                + (is_in["christmas"] | is_in["day_effects"]) / priors.holidays_prior_scale**2
-            )
-            rate = is_in["deltas"] / priors.changepoint_prior_scale
-            weights, sigma = posterior_mode(design[:n], y[:n] / y_scale, gram, precision, rate)
-        errors = y - design @ weights * y_scale
+            found = product_mode(design[:n], y[:n] / y_scale, in_trend, precision, rate)
+        weights = found.coefficients
+        fitted = design @ weights if mode == ADDITIVE else product_values(design, in_trend, weights)
+        errors = y - fitted * y_scale
         model = {name: weights[is_in[name]].tolist() for name in blocks}
         intercept, slope = model.pop("line")
+        day_effects = np.zeros(len(day_counts))
+        day_effects[day_counts > 0] = model.pop("day_effects")
         yield {
             "status": "constant" if is_constant else "ok",
+            "converged": found.converged,
             "y_scale": y_scale,
             "intercept": intercept,
             "slope": slope,
-            "sigma": sigma,
+            "sigma": found.sigma,
             "changepoints": list(zip(bends.tolist(), model.pop("deltas"))),
             **model,
-            "day_counts": marks[:n].sum(axis=0),
+            "day_effects": day_effects,
+            "day_counts": day_counts,
             **error_scores("train", errors[:n]),
             **error_scores("test", errors[n:]),
         }

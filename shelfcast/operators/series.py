@@ -6,6 +6,7 @@ however many postings it has. With no keys, the table holds the chain's total.
 """
 
 import datetime
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -47,6 +48,21 @@ def daily_sales(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     return postings.groupBy(*keys, F.col("date").alias("ds")).agg(F.sum("sales").alias("y"))
 
 
+def daily_promotions() -> Column:
+    """A series-day's `onpromotion`. As a mean, it doesn't reveal how many rows the day has."""
+    return F.avg("onpromotion").alias("onpromotion")
+
+
+def daily_postings(postings: DataFrame, keys: Sequence[str], span: HistorySpan) -> DataFrame:
+    """Distinct postings summed to one per series and day of the span, with no sales on empty days."""
+    day = [*keys, "date"]
+    observed = postings.groupBy(*day).agg(F.sum("sales").alias("sales"), daily_promotions())
+    first = F.lit(span.first)
+    dates = F.explode(days_between(first, F.date_add(first, span.n_days - 1))).alias("date")
+    days = postings.select(*keys).distinct().select(*keys, dates).join(observed, day, "left")
+    return days.fillna({"sales": 0.0}).withColumn("id", F.xxhash64(*day))
+
+
 def pack_series(points: DataFrame, keys: Sequence[str], gap: float | None = 0.0) -> DataFrame:
     """Gather rows that are unique by (`keys`, `ds`) into a series table; absent days hold `gap`."""
     if keys:
@@ -88,6 +104,23 @@ def chronological_split(series: DataFrame, ratio: float = TRAIN_RATIO) -> DataFr
     return series.withColumn("n_train", F.floor(F.size("values") * ratio).cast("int"))
 
 
+def rolling_splits(series: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """Split each series at every `train_share`, holding out only the days up to the next split.
+
+    Splits with fewer than two training days, or without a day to hold out, are left out.
+    """
+    ends = sorted({*map(float, shares), 1.0})
+    if len(ends) < 2 or ends[0] <= 0 or ends[-1] > 1:
+        raise ValueError("Training shares must lie between 0 and 1.")
+    n_days = {share: F.floor(F.size("values") * share).cast("int") for share in ends}
+    splits = [
+        F.struct(F.lit(share), n_days[share], n_days[end]) for share, end in itertools.pairwise(ends)
+    ]
+    split = series.select("*", F.inline(F.array(*splits)).alias("train_share", "n_train", "_end"))
+    usable = split.where(F.col("n_train").between(2, F.col("_end") - 1))
+    return usable.withColumn("values", F.slice("values", 1, F.col("_end"))).drop("_end")
+
+
 def training_values() -> Column:
     return F.slice("values", 1, F.col("n_train"))
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models import arima
+from shelfcast.operators.series import TRAIN_RATIO
 from shelfcast.plans.time_series import load_series
 from shelfcast.sources.schemas import SERIES_KEYS, STORE_KEYS
-from shelfcast.sources.scratch import materialize, scratch_folder
+from shelfcast.sources.scratch import materialize, releases_scratch, scratch_folder
 from shelfcast.sources.store import TableStore
 
 # Fewer days than this say too little about the coefficients.
@@ -46,11 +47,16 @@ def run_arima_forecast(
         return commit.replace("forecast", forecast.select(*columns))
 
 
+@releases_scratch
 def run_order_search(
-    spark: SparkSession, input_dir: str, output_dir: str, keys: Sequence[str] = STORE_KEYS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    keys: Sequence[str] = STORE_KEYS,
+    train_share: float = TRAIN_RATIO,
 ) -> DataFrame:
     """Search ARIMA orders per series. Publishes the winners as `models`; returns `candidates`."""
-    series = load_series(spark, input_dir, keys).where(F.col("n_train") >= MIN_DAYS)
+    series = load_series(spark, input_dir, keys, train_share).where(F.col("n_train") >= MIN_DAYS)
     fitted = materialize(arima.tune(series, keys))
     scores = fitted.select(
         *keys,

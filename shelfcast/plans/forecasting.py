@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.additive import COEFFICIENT_COLUMNS
+from shelfcast.functions.additive import ADDITIVE, COEFFICIENT_COLUMNS, MULTIPLICATIVE
 from shelfcast.models import additive, stationarity
 from shelfcast.models.additive import PRIOR_COLUMNS
-from shelfcast.operators import cleaning
+from shelfcast.operators import holidays as calendars
 from shelfcast.operators.experiments import latest_days
+from shelfcast.operators.joins import lookup
 from shelfcast.operators.metrics import forecast_metrics
-from shelfcast.operators.series import split_summary, trainable
+from shelfcast.operators.series import TRAIN_RATIO, split_summary, trainable
 from shelfcast.plans.time_series import load_series
 from shelfcast.sources.schemas import FAMILY_KEYS, SERIES_KEYS, STORE_KEYS
-from shelfcast.sources.scratch import materialize, scratch_folder
+from shelfcast.sources.scratch import materialize, releases_scratch, scratch_folder
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import SourceTables
 
@@ -23,8 +24,13 @@ _INTERVAL_COLUMNS = ("yhat", "yhat_lower", "yhat_upper")
 _MIN_DAYS_FOR_EFFECTS = 365
 
 
+@releases_scratch
 def run_total_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str, tune: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    tune: bool = False,
+    train_share: float = TRAIN_RATIO,
 ) -> DataFrame:
     """Forecast the chain's daily total, and return the forecast over history and holdout.
 
@@ -32,7 +38,7 @@ def run_total_forecast(
     `last_days`. With `tune`, the default model's `default_metrics` come first, `candidates` lists
     the whole grid search, and the winner takes the default model's place.
     """
-    series = materialize(load_series(spark, input_dir, ()))
+    series = materialize(load_series(spark, input_dir, (), train_share))
     with TableStore(spark, output_dir).commit() as commit:
         first_step = {
             "stationarity": stationarity.adf_test(series, []),
@@ -57,27 +63,33 @@ def run_total_forecast(
 
 
 def run_model_fit(
-    spark: SparkSession, input_dir: str, output_dir: str, keys: Sequence[str] = SERIES_KEYS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    keys: Sequence[str] = SERIES_KEYS,
+    train_share: float = TRAIN_RATIO,
 ) -> DataFrame:
     """Fit the additive model to every series' training days; publishes and returns `models`."""
-    series = load_series(spark, input_dir, keys)
+    series = load_series(spark, input_dir, keys, train_share)
     with TableStore(spark, output_dir).commit() as commit:
         return commit.replace("models", additive.fit(series, keys))
 
 
+@releases_scratch
 def run_series_forecasts(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
     keys: Sequence[str] = SERIES_KEYS,
     all_holidays: bool = False,
+    train_share: float = TRAIN_RATIO,
 ) -> DataFrame:
     """Forecast every series' holdout, knowing only Christmas or, with `all_holidays`, the calendar.
 
     Publishes `models`, held-out `metrics` and the returned `forecast`.
     """
     holidays = _holidays(spark, input_dir) if all_holidays else None
-    series = materialize(load_series(spark, input_dir, keys))
+    series = materialize(load_series(spark, input_dir, keys, train_share))
     with TableStore(spark, output_dir).commit() as commit:
         models = commit.replace("models", additive.fit(series, keys, holidays=holidays))
         scored = additive.forecast_series(series, models, keys, holidays=holidays)
@@ -88,14 +100,20 @@ def run_series_forecasts(
     return forecast.drop("split")
 
 
+@releases_scratch
 def run_grid_search(
-    spark: SparkSession, input_dir: str, output_dir: str, keys: Sequence[str] = STORE_KEYS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    keys: Sequence[str] = STORE_KEYS,
+    train_share: float = TRAIN_RATIO,
 ) -> DataFrame:
     """Search the prior grid for every series that varies in training.
 
     Publishes the winners, fitted on training days only, as `models`, and returns `candidates`.
     """
-    fitted = materialize(additive.tune(trainable(load_series(spark, input_dir, keys), 2), keys))
+    series = trainable(load_series(spark, input_dir, keys, train_share), 2)
+    fitted = materialize(additive.tune(series, keys))
     scores = fitted.select(
         *keys,
         "candidate_id",
@@ -109,6 +127,63 @@ def run_grid_search(
         return commit.replace_all({"models": winners, "candidates": scores})["candidates"]
 
 
+@releases_scratch
+def run_holiday_windows(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    keys: Sequence[str] = FAMILY_KEYS,
+    lower_window: int = -1,
+    upper_window: int = 1,
+    train_share: float = TRAIN_RATIO,
+) -> DataFrame:
+    """Fit an effect for every named holiday and each day around it, in place of Christmas.
+
+    Holidays come from the table `holiday_windows`, where each has its own window, or else from the
+    descriptions in `holiday_events`. Publishes `models` and the `holidays` to score them with, and
+    returns `effects`: one row for each effect that covers a training day.
+    """
+    tables = SourceTables(spark, input_dir)
+    windows = tables.get("holiday_windows")
+    if windows is None:
+        windows = calendars.named_holidays(tables["holiday_events"], lower_window, upper_window)
+    series = trainable(load_series(spark, input_dir, keys, train_share), _MIN_DAYS_FOR_EFFECTS)
+    with TableStore(spark, output_dir).commit() as commit:
+        holidays = commit.replace("holidays", calendars.window_calendar(windows))
+        fitted = additive.fit(series, keys, holidays=holidays, christmas=False)
+        codes = F.posexplode("day_counts").alias("code", "_count")
+        coded = commit.replace("models", fitted).select("*", codes).where(F.col("_count") > 0)
+        effects = coded.select(*keys, "code", *additive.holiday_effect(F.col("code")))
+        named = lookup(effects, holidays.drop("ds").distinct(), ["code"])
+        return commit.replace("effects", named.select(*keys, *calendars.WINDOW_KEYS, "n_days", "effect"))
+
+
+@releases_scratch
+def run_seasonality_search(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    keys: Sequence[str] = STORE_KEYS,
+    train_share: float = TRAIN_RATIO,
+) -> DataFrame:
+    """Choose each series' seasonality mode by held-out RMSE, the additive one on ties.
+
+    Publishes the winners as `models`, and returns `forecast`, the held-out days in both modes.
+    `seasonal` is in sales units for the additive mode, and a fraction of the trend for the other.
+    """
+    series = materialize(trainable(load_series(spark, input_dir, keys, train_share), 2))
+    fitted = materialize(additive.tune(series, keys, [additive.Priors()], (ADDITIVE, MULTIPLICATIVE)))
+    scores = ["train_rmse", "test_rmse", "is_best"]
+    days = additive.forecast_series(series, fitted, keys, keep=["seasonality_mode", *scores])
+    unit = F.when(F.col("seasonality_mode") == MULTIPLICATIVE, F.col("trend")).otherwise(1.0)
+    swing = F.try_divide(F.col("yearly") + F.col("weekly") + F.col("holidays"), unit)
+    seasonal = F.coalesce(swing, F.lit(0.0)).alias("seasonal")
+    forecast = days.select(*keys, "seasonality_mode", "ds", "y", "trend", seasonal, "yhat", *scores)
+    with TableStore(spark, output_dir).commit() as commit:
+        winners = fitted.where("is_best").drop("is_best")
+        return commit.replace_all({"models": winners, "forecast": forecast})["forecast"]
+
+
 def forecast_total_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's daily total with its forecast, interval and components."""
     forecast = run_total_forecast(spark, data_dir, scratch_folder(spark))
@@ -148,7 +223,19 @@ def fit_holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each type of special day adds to every family's daily sales."""
     series = trainable(load_series(spark, data_dir, FAMILY_KEYS), _MIN_DAYS_FOR_EFFECTS)
     models = additive.fit(series, FAMILY_KEYS, holidays=_holidays(spark, data_dir))
-    return additive.holiday_effects(models, FAMILY_KEYS)
+    day_types = F.posexplode(F.lit(list(calendars.EFFECT_DAY_TYPES))).alias("code", "day_type")
+    effect = additive.holiday_effect(F.col("code"))
+    return models.select("*", day_types).select(*FAMILY_KEYS, "day_type", *effect)
+
+
+def fit_named_holiday_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each named holiday adds to every family's sales the day before, on the day and after."""
+    return run_holiday_windows(spark, data_dir, scratch_folder(spark))
+
+
+def compare_seasonality_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store's held-out forecast with additive and with multiplicative seasonality."""
+    return run_seasonality_search(spark, data_dir, scratch_folder(spark))
 
 
 def forecast_with_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +245,7 @@ def forecast_with_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _holidays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.resolve_holidays(SourceTables(spark, data_dir)["holiday_events"])
+    return calendars.day_type_calendar(SourceTables(spark, data_dir)["holiday_events"])
 
 
 def _holdout_metrics(forecast: DataFrame, keys: Sequence[str]) -> DataFrame:

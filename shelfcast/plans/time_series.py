@@ -10,10 +10,12 @@ from shelfcast.sources.schemas import SERIES_KEYS, STORE_KEYS
 from shelfcast.sources.tables import SourceTables
 
 
-def load_series(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFrame:
+def load_series(
+    spark: SparkSession, data_dir: str, keys: Sequence[str], train_share: float = series.TRAIN_RATIO
+) -> DataFrame:
     """The history as a series table by `keys`, split into training and holdout."""
     sales = SourceTables(spark, data_dir)["sales_history"]
-    return series.chronological_split(series.daily_series(sales, keys))
+    return series.chronological_split(series.daily_series(sales, keys), train_share)
 
 
 def resample_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from shelfcast.models import additive
+from shelfcast.models import additive, arma, posterior
 from shelfcast.plans import forecasting, time_series
 from shelfcast.sources.store import TableStore
 from tests import planted
@@ -150,6 +150,80 @@ def test_holiday_effects_match_the_exact_fit(spark, inputs):
     np.testing.assert_allclose(forecast.orderBy("ds").toPandas().yhat, yhat[N_TRAIN:], atol=0.02)
 
 
+def test_a_planted_three_day_holiday_is_recovered_and_reloads(spark, inputs, output):
+    offsets = np.arange(N_DAYS)
+    lifts = {-1: 30, 0: -80, 1: 15}
+    sales = SALES - planted.additive_parts(N_DAYS)["holidays"]
+    sales += sum(lift * ((offsets - k) % 50 == 49) for k, lift in lifts.items())
+    fairs = [("Fair", day(planted.START, n), -1, 1) for n in range(-1, N_DAYS, 50)]
+    others = [("Once", DAYS[7], None, 1), ("Held out", DAYS[-9], 0, 0), (None, DAYS[9], 0, 0)]
+    folder = history(inputs, {(1, "A"): sales}, holiday_windows=fairs + fairs + others)
+
+    effects = forecasting.run_holiday_windows(spark, folder, output)
+
+    assert rows_of(effects.drop("family")) == [
+        ("Fair", -1, 23, pytest.approx(30, abs=3)),
+        ("Fair", 0, 23, pytest.approx(-80, abs=3)),
+        ("Fair", 1, 24, pytest.approx(15, abs=3)),
+        ("Once", 0, 1, pytest.approx(0, abs=12)),
+        ("Once", 1, 1, pytest.approx(0, abs=12)),
+    ]
+    store = TableStore(spark, output)
+    model = store.read("models").first()
+    reloaded = additive.forecast(store.read("models"), [], holidays=store.read("holidays"))
+    errors = sales[N_TRAIN:] - reloaded.orderBy("ds").toPandas().yhat
+    assert rmse(errors) == pytest.approx(model.test_rmse) and model.test_rmse < 5
+    assert model.christmas == [0, 0]
+
+
+def test_swings_that_grow_with_the_trend_choose_the_multiplicative_mode(spark, inputs, output):
+    offsets = np.arange(N_DAYS)
+    trend, swing = 50 + 0.3 * offsets, 0.4 * np.sin(2 * np.pi * offsets / 7)
+    growing = trend * (1 + swing) + np.random.default_rng(1).normal(0, 2, N_DAYS)
+    folder = history(inputs, {(1, "A"): growing, (2, "A"): SALES + 0.5 * offsets})
+
+    forecast = forecasting.run_seasonality_search(spark, folder, output)
+
+    models = TableStore(spark, output).read("models")
+    assert rows_of(models, "store_nbr", "seasonality_mode", "converged") == [
+        (1, "multiplicative", True),
+        (2, "additive", True),
+    ]
+    won = forecast.where("is_best").orderBy("store_nbr", "ds").toPandas()
+    scaled, added = won[won.store_nbr == 1], won[won.store_nbr == 2]
+    np.testing.assert_allclose(scaled.trend, trend[N_TRAIN:], rtol=0.01)
+    np.testing.assert_allclose(scaled.seasonal, swing[N_TRAIN:], atol=0.01)
+    np.testing.assert_allclose(scaled.yhat, scaled.trend * (1 + scaled.seasonal))
+    np.testing.assert_allclose(added.yhat, added.trend + added.seasonal)
+    assert scaled.test_rmse.iloc[0] == pytest.approx(rmse(scaled.y - scaled.yhat))
+    reloaded = additive.forecast(models, ["store_nbr"]).orderBy("store_nbr", "ds").toPandas()
+    np.testing.assert_allclose(reloaded.yhat, won.yhat)
+
+
+def test_a_job_takes_its_training_share_and_the_tuned_query_shows_the_winner(spark, inputs, output):
+    folder = history(inputs, {(1, "A"): SALES[:100]})
+    assert forecasting.run_model_fit(spark, folder, output, train_share=0.55).first().n_train == 55
+
+    tuned = forecasting.forecast_total_sales_tuned(spark, folder).orderBy("ds").toPandas()
+    assert list(tuned.ds) == DAYS[80:100]
+    (scales,) = set(tuned[list(additive.PRIOR_COLUMNS)].itertuples(index=False))
+    assert additive.Priors(*scales) in additive.parameter_grid()
+    np.testing.assert_allclose(tuned.rmse, rmse(tuned.y - tuned.yhat))
+
+
+def test_solvers_say_when_they_run_out_of_steps(monkeypatch):
+    design, noise = np.vander(np.linspace(0, 1, 200), 3), planted.arma_series(200, 0.6, 0.4)
+
+    def converged():
+        mode = posterior.posterior_mode(design, noise, design.T @ design, np.ones(3), np.zeros(3))
+        return mode.converged, arma.estimate(noise, 1, 1)[-1]
+
+    assert converged() == (True, True)
+    monkeypatch.setattr(posterior, "_MAX_STEPS", 1)
+    monkeypatch.setattr(arma, "_MAX_STEPS", 1)
+    assert converged() == (False, False)
+
+
 def test_sample_forecasts_beat_the_training_mean_with_honest_intervals(spark, larger_dir):
     keys = ["store_nbr", "family"]
     splits = time_series.chronological_split_summary(spark, larger_dir)

@@ -17,7 +17,7 @@ def rms(values):
 
 @pytest.mark.parametrize("phi, theta", [(0.6, 0.3), (-0.5, -0.4), (0.2, -0.95), (0.95, -0.5)])
 def test_planted_coefficients_are_recovered(phi, theta):
-    ar, ma, _ = arma.estimate(planted.arma_series(3_000, phi, theta), 1, 1)
+    ar, ma, *_ = arma.estimate(planted.arma_series(3_000, phi, theta), 1, 1)
     assert (*ar, *ma) == pytest.approx((phi, theta), abs=0.05)
 
 
@@ -26,7 +26,7 @@ def test_residuals_and_forecasts_match_the_plain_recursion(p, d, q):
     y = planted.additive_series(400)
     mean = 0.0 if d else y.mean()
     w = np.diff(y, d) - mean
-    ar, ma, residuals = arma.estimate(w, p, q)
+    ar, ma, residuals, _ = arma.estimate(w, p, q)
 
     expected_residuals, future = planted.arma_recursion(w, list(ar), list(ma), horizon=90)
     for level in reversed(range(d)):
