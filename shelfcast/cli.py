@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import catalog
 from shelfcast.session import build_session
+from shelfcast.sources.schemas import TABLE_SCHEMAS, InputError
 from shelfcast.sources.store import TableStore
-from shelfcast.sources.tables import InputError
 from shelfcast.streaming.runner import StreamOptions
 
 # A job gets the flag for each of these parameters that it has.
@@ -20,6 +20,12 @@ _JOB_FLAGS = {
     "tune": {"action": "store_true", "help": "search the prior grid and keep the winner"},
     "all_holidays": {"action": "store_true", "help": "model all special days, not only Christmas"},
     "keys": {"nargs": "*", "metavar": "COLUMN", "help": "the columns that identify a series"},
+    "train_share": {"type": float, "help": "share of the days that train; the rest are held out"},
+    "train_shares": {"nargs": "+", "type": float, "help": "shares of the days to retrain at"},
+    "lower_window": {"type": int, "help": "first day of a holiday's window, such as -1"},
+    "upper_window": {"type": int, "help": "last day of a holiday's window, such as 1"},
+    "table": {"choices": TABLE_SCHEMAS, "metavar": "NAME", "help": "the table that the files hold"},
+    "line_breaks": {"action": "store_true", "help": "quoted fields may span lines"},
     "horizon": {"type": int, "help": "days to forecast"},
     "threshold": {"type": float, "help": "share above the baseline that counts as drift"},
     "tolerance": {"type": float, "help": "share of the actual that a prediction may miss by"},
@@ -115,7 +121,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_locations(command: argparse.ArgumentParser, output_required: bool) -> None:
-    command.add_argument("--input", dest="input_dir", required=True, help="folder of input tables")
+    command.add_argument(
+        "--input",
+        dest="input_dir",
+        nargs="+",
+        required=True,
+        metavar="FOLDER",
+        help="where the input tables are; the first folder that has a table counts",
+    )
     command.add_argument(
         "--output", dest="output_dir", required=output_required, help="folder to publish to"
     )

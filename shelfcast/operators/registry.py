@@ -12,7 +12,7 @@ from shelfcast.operators.experiments import FINISHED
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.ordered import number_rows
 from shelfcast.operators.ranking import first_per_group
-from shelfcast.sources.schemas import SERIES_KEYS
+from shelfcast.sources.schemas import SERIES_KEYS, table_schema
 from shelfcast.sources.store import TableStore
 
 UNSTAGED, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
@@ -28,10 +28,12 @@ class ModelRegistry:
     TABLE = "model_registry"
     TRANSITIONS = "stage_transitions"
 
-    def __init__(self, store: TableStore, initial: DataFrame):
-        """Open the registry in `store`, copying `initial` there on first use."""
+    def __init__(self, store: TableStore, initial: DataFrame | None):
+        """Open the registry in `store`. On first use it is a copy of `initial`, or else empty."""
         self._store = store
         if not store.has_table(self.TABLE):
+            if initial is None:
+                initial = store.spark.createDataFrame([], table_schema(self.TABLE))
             with store.commit("copy-registry") as commit:
                 commit.replace(self.TABLE, initial.withColumn("reason", F.lit("imported")))
 

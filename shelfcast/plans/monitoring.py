@@ -19,20 +19,19 @@ from shelfcast.sources.tables import SourceTables
 def drifting_runs(tables: SourceTables, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """The `run_id` of every run whose live errors call for retraining."""
     live = monitoring.live_errors(_points(tables))
-    baselines = monitoring.training_baselines(*tracked_runs(tables))
-    return monitoring.detect_drift(live, baselines, threshold).where("retrain").select("run_id")
+    drift = monitoring.detect_drift(live, _baselines(tables), threshold)
+    return drift.where("retrain").select("run_id")
 
 
 def save_baselines(tables: SourceTables, store: TableStore) -> DataFrame:
     """Add the runs that have none yet to `baselines`, and return the whole table.
 
-    A saved baseline is never recomputed, so restated sales cannot move the yardstick.
+    A baseline that was saved here, or that training left among the inputs, is never recomputed, so
+    restated sales cannot move the yardstick.
     """
-    predictions, runs, sales = tracked_runs(tables)
-    if store.has_table("baselines"):
-        predictions = predictions.join(store.read("baselines"), "run_id", "left_anti")
+    saved = store.read("baselines") if store.has_table("baselines") else None
     with store.commit("save-baselines") as commit:
-        commit.append("baselines", monitoring.training_baselines(predictions, runs, sales))
+        commit.append("baselines", _baselines(tables, skipped=saved))
     return store.read("baselines")
 
 
@@ -43,7 +42,7 @@ def run_drift_monitor(
 
     Publishes `baselines`, the points to notify about as `alerts`, and the returned `drift_report`.
     """
-    tables, store = SourceTables(spark, input_dir), TableStore(spark, output_dir)
+    tables, store = SourceTables(spark, input_dir).under(output_dir), TableStore(spark, output_dir)
     points = _points(tables)
     baselines = save_baselines(tables, store)
     report = monitoring.detect_drift(monitoring.live_errors(points), baselines, threshold)
@@ -133,4 +132,20 @@ def accuracy_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points(tables: SourceTables) -> DataFrame:
-    return monitoring.live_points(tables["prediction_log"])
+    """The logged points since each series' last release."""
+    points = monitoring.live_points(tables["prediction_log"])
+    return monitoring.after_cutoffs(points, tables.get("monitoring_cutoffs"))
+
+
+def _baselines(tables: SourceTables, skipped: DataFrame | None = None) -> DataFrame:
+    """The input's baselines, and for other runs those of their logged training predictions."""
+
+    def without(rows: DataFrame, runs: DataFrame | None) -> DataFrame:
+        return rows if runs is None else rows.join(runs, "run_id", "left_anti")
+
+    given = tables.get("baselines")
+    if given is not None and "run_predictions" not in tables:
+        return without(given, skipped)
+    predictions, runs, sales = tracked_runs(tables)
+    computed = monitoring.training_baselines(without(without(predictions, given), skipped), runs, sales)
+    return computed if given is None else computed.unionByName(without(given, skipped))

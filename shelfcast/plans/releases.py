@@ -7,19 +7,20 @@ from shelfcast.operators import experiments
 from shelfcast.operators.registry import ModelRegistry, lineage_audit
 from shelfcast.plans.evaluation import tracked_runs
 from shelfcast.plans.monitoring import drifting_runs
-from shelfcast.sources.scratch import materialize, scratch_folder
+from shelfcast.sources.scratch import materialize, releases_scratch, scratch_folder
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import SourceTables
 
 
+@releases_scratch
 def run_promotion(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Promote each series' best finished run in the registry stored under `output_dir`.
 
     Returns every version with what this run did to it.
     """
-    tables = SourceTables(spark, input_dir)
+    tables = SourceTables(spark, input_dir).under(output_dir)
     winners = experiments.winning_runs(experiments.competing_runs(*tracked_runs(tables)))
-    registry = ModelRegistry(TableStore(spark, output_dir), tables["model_registry"])
+    registry = ModelRegistry(TableStore(spark, output_dir), tables.get("model_registry"))
     return registry.promote(materialize(winners)).drop("version_id")
 
 
@@ -30,7 +31,7 @@ def run_rollback(
 
     Returns every version with what this run did to it.
     """
-    tables = SourceTables(spark, input_dir)
+    tables = SourceTables(spark, input_dir).under(output_dir)
     drifting = drifting_runs(tables, threshold)
     registry = ModelRegistry(TableStore(spark, output_dir), tables["model_registry"])
     return registry.roll_back(drifting)
