@@ -2,16 +2,15 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import xxhash
 
-# What the markup says about a block, from least to most likely to be the main text.
-FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+from shelfcast.llm import page_layout
+from shelfcast.llm.page_layout import Block, Element
 
 SCHEMA = (
-    "texts array<string>, standings array<tinyint>, story long, "
+    "texts array<string>, standings array<tinyint>, content long, "
     "subtrees array<struct<hash: long, first: int, last: int, in_story: boolean>>"
 )
 
@@ -36,41 +35,23 @@ _ENDED_BY = {
     "p": _BLOCKS,
 }
 
-# Elements, ARIA roles, and class or id names that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
-)
-_FURNITURE_NAME = re.compile(
-    r"(?<!\S)(?:(?:site|page|main|top|bottom|left|right|inline|user|reader|post|article)[-_]?)?"
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|masthead|menu"
-    r"|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|social"
-    r"|sponsor\w*|subscribe|widget)(?![a-z])"
-)
-
 
 def outline(html: str) -> dict:
     """A page's blocks, as their `texts` and `standings`, and its `subtrees`, as ranges of blocks.
 
-    The story is the part that looks most like the article on this page alone: what the markup names
-    so, or else the element whose paragraphs hold the most text. `story` is the hash of its text.
+    The story is the part that looks most like the article on this page alone. `content` is a
+    hash of the blocks with the best standing, and so is equal for copies of an article.
     """
     parser = _Outliner()
     parser.feed(html)
     parser.close()
-    texts, standings = parser.texts, parser.standings
-
-    best = max(standings, default=FURNITURE)
-    if best > UNMARKED:
-        in_story = [standing == best for standing in standings]
-    else:
-        in_story = [n in parser.densest and standings[n] == UNMARKED for n in range(len(texts))]
-    for n in parser.link_blocks:
-        standings[n] = standings[n] if in_story[n] else FURNITURE
+    texts = [block.text for block in parser.blocks]
+    standings, in_story = page_layout.rank_blocks(parser.blocks, parser.elements)
+    best = max(standings, default=None)
     return {
         "texts": texts,
         "standings": standings,
-        "story": _hash("\n".join(text for text, inside in zip(texts, in_story) if inside)),
+        "content": _hash("\n".join(text for text, own in zip(texts, standings) if own == best)),
         "subtrees": [
             (digest, first, last, any(in_story[first : last + 1]))
             for digest, first, last in parser.subtrees
@@ -78,55 +59,49 @@ def outline(html: str) -> dict:
     }
 
 
-@dataclass
-class _Element:
-    tag: str
-    region: int = UNMARKED
-    furniture: str | None = None
-    unread: bool = False
-    first_block: int = 0
-    paragraph_chars: int = 0
-    children: list[int] = field(default_factory=list)
-
-
 class _Outliner(HTMLParser):
     """Follows the open elements, ending those whose end tags may be left out as a browser does."""
 
     def __init__(self):
         super().__init__()
-        self.texts: list[str] = []
-        self.standings: list[int] = []
-        self.link_blocks: list[int] = []
+        self.blocks: list[Block] = []
+        self.elements: list[Element] = []
         self.subtrees: list[tuple[int, int, int]] = []
-        self.densest, self._densest_chars = range(0), 0
-        self._open = [_Element("html")]
+        self._open = [Element("html")]
         self._open_blocks = self._open[:]
+        self._child_hashes: list[list[int]] = [[]]
         self._n_open = Counter()
         self._pending: list[str] = []
-        self._only_links = True
+        self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if (tag in _BLOCKS or tag == "br") and not self._open[-1].unread:
             self._end_text()
         while tag in _ENDED_BY.get(self._open_blocks[-1].tag, ()) and not self._in_opaque_element():
             self.handle_endtag(self._open_blocks[-1].tag)
-        if tag not in _VOID:
-            element = _child_of(self._open[-1], tag, dict(attrs))
-            element.first_block = len(self.texts)
-            self._open.append(element)
-            self._n_open[tag] += 1
-            if tag in _BLOCKS:
-                self._open_blocks.append(element)
+        if tag in _VOID:
+            return
+        parent = self._open[-1]
+        element = parent.child(tag, dict(attrs), len(self.blocks))
+        is_inline_furniture = tag not in _BLOCKS and element.furniture != parent.furniture
+        element.unread |= tag in _UNREAD or is_inline_furniture
+        self._open.append(element)
+        self._n_open[tag] += 1
+        if tag in _BLOCKS:
+            self._open_blocks.append(element)
+            self._child_hashes.append([])
 
     def handle_endtag(self, tag: str) -> None:
         if self._n_open[tag]:
             while self._pop() != tag:
                 pass
+        elif tag in ("p", "br") and not self._open[-1].unread:
+            self._end_text()
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unread:
             self._pending.append(data)
-            self._only_links &= bool(self._n_open["a"]) or not any(map(str.isalnum, data))
+            self._link_chars += len(data.strip()) if self._n_open["a"] else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         # Browsers read `<![...>` as a comment, whereas the base class raises on unknown keywords.
@@ -145,16 +120,12 @@ class _Outliner(HTMLParser):
 
     def _end_text(self) -> None:
         if text := " ".join("".join(self._pending).split()):
-            element, n = self._open_blocks[-1], len(self.texts)
-            self.texts.append(text)
-            self.standings.append(FURNITURE if element.furniture else element.region)
-            element.children.append(_hash(f"{element.tag} {text}"))
-            self.subtrees.append((element.children[-1], n, n))
-            if self._only_links:
-                self.link_blocks.append(n)
-            elif not element.furniture:
-                self._open_blocks[-2 if element.tag == "p" else -1].paragraph_chars += len(text)
-        self._pending, self._only_links = [], True
+            element, n = self._open_blocks[-1], len(self.blocks)
+            container = self._open_blocks[-2] if element.tag == "p" else element
+            self.blocks.append(Block(text, element, container, 2 * self._link_chars > len(text)))
+            self._child_hashes[-1].append(_hash(f"{element.tag} {text}"))
+            self.subtrees.append((self._child_hashes[-1][-1], n, n))
+        self._pending, self._link_chars = [], 0
 
     def _pop(self) -> str:
         element = self._open.pop()
@@ -163,43 +134,19 @@ class _Outliner(HTMLParser):
             if not element.unread:
                 self._end_text()
             self._open_blocks.pop()
-            self._record_subtree(element)
+            self._record_subtree(element, self._child_hashes.pop())
         return element.tag
 
-    def _record_subtree(self, element: _Element) -> None:
+    def _record_subtree(self, element: Element, hashes: list[int]) -> None:
         """An element's hash covers its children's. One that only wraps a child shares its hash."""
-        blocks = range(element.first_block, len(self.texts))
-        if element.paragraph_chars > self._densest_chars:
-            self.densest, self._densest_chars = blocks, element.paragraph_chars
-        if len(element.children) > 1:
-            element.children = [_hash(f"{element.tag} {element.children}")]
-            self.subtrees.append((element.children[0], blocks[0], blocks[-1]))
-        if self._open_blocks:
-            self._open_blocks[-1].children += element.children
-
-
-def _child_of(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    element = _Element(tag, parent.region, parent.furniture, parent.unread or tag in _UNREAD)
-    role = attributes.get("role")
-    if tag == "article" or attributes.get("itemprop") == "articleBody":
-        element.region = ARTICLE
-    elif "main" in (tag, role):
-        element.region = max(parent.region, MAIN)
-    # Some sites wrap the whole page in a form, and an article's own header holds its title.
-    is_title = tag == "h1" and parent.furniture == "header" and parent.region == ARTICLE
-    if is_title or (element.region > parent.region and parent.furniture == "form"):
-        element.furniture = None
-
-    is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
-    if attributes and tag not in ("html", "body", "main", "h1"):
-        names = f"{attributes.get('class')} {attributes.get('id')}".lower()
-        is_furniture |= bool(_FURNITURE_NAME.search(names))
-        style = (attributes.get("style") or "").replace(" ", "")
-        element.unread |= "hidden" in attributes or "display:none" in style
-    if is_furniture:
-        element.furniture = tag if parent.furniture in (None, "form") else parent.furniture
-        element.unread |= tag not in _BLOCKS
-    return element
+        element.end = len(self.blocks)
+        if len(hashes) > 1:
+            hashes = [_hash(f"{element.tag} {hashes}")]
+            self.subtrees.append((hashes[0], element.start, element.end - 1))
+        if hashes:
+            self.elements.append(element)
+        if self._child_hashes:
+            self._child_hashes[-1] += hashes
 
 
 def _hash(text: str) -> int:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.llm import html_outline, urls
+from shelfcast.llm import html_outline, page_layout, urls
 from shelfcast.llm.arrays import bounded_slices
 from shelfcast.llm.documents import utf8
 from shelfcast.operators.joins import lookup
@@ -61,15 +61,14 @@ def extract_main_text(
         recurring = F.when(subtree["in_story"], F.col("within")).otherwise(F.col("around"))
         return F.array_contains(recurring, subtree["hash"])
 
+    def block(n: Column) -> Column:
+        return F.struct(F.get("standings", n).alias("standing"), F.get("texts", n).alias("text"))
+
     deleted = F.transform(
         F.filter("subtrees", is_template), lambda tree: F.sequence(tree["first"], tree["last"])
     )
     left = F.array_except(F.transform("texts", lambda _, n: n), F.flatten(deleted))
-    blocks = F.transform(
-        left,
-        lambda n: F.struct(F.get("standings", n).alias("standing"), F.get("texts", n).alias("text")),
-    )
-    stripped = lookup(outlines, templates, ["site"]).withColumn("blocks", blocks)
+    stripped = lookup(outlines, templates, ["site"]).withColumn("blocks", F.transform(left, block))
     kept = _best_standing(F.col("blocks")) if use_markup else F.col("blocks.text")
     return stripped.select(
         "page_id",
@@ -103,11 +102,11 @@ def _templates(outlines: DataFrame, around: Recurrence, within: Recurrence) -> D
     Since each must be on a fixed share of the pages, their number doesn't grow with the site.
     """
     sited = outlines.where(F.col("site").isNotNull())
-    sizes = materialize(sited.groupBy("site").agg(F.count_distinct("story").alias("n_pages")))
+    sizes = materialize(sited.groupBy("site").agg(F.count_distinct("content").alias("n_pages")))
     counts = (
-        sited.select("site", "story", F.explode("subtrees.hash").alias("hash"))
+        sited.select("site", "content", F.explode("subtrees.hash").alias("hash"))
         .groupBy("site", "hash")
-        .agg(F.count_distinct("story").alias("n_found"))
+        .agg(F.count_distinct("content").alias("n_found"))
         .where(F.col("n_found") >= min(around.pages, within.pages))
     )
     recurring = lookup(counts, sizes, ["site"], "inner").where(around.is_met() | within.is_met())
@@ -119,7 +118,7 @@ def _templates(outlines: DataFrame, around: Recurrence, within: Recurrence) -> D
 
 def _best_standing(blocks: Column) -> Column:
     """The texts of the blocks that the markup ranks highest, unless as furniture; else nulls."""
-    best = F.greatest(F.array_max(blocks["standing"]), F.lit(html_outline.UNMARKED))
+    best = F.greatest(F.array_max(blocks["standing"]), F.lit(page_layout.UNMARKED))
     return F.zip_with(
         blocks,
         F.array_repeat(best, F.size(blocks)),

@@ -8,7 +8,9 @@ from shelfcast.llm.html_outline import outline
 from shelfcast.llm.site_templates import extract_main_text
 from tests.llm.corpora import prose, rows_of, table, with_clashes
 
-FRAGMENTS = "<p> </p> <li> <td> <tr> </html> <html> <svg> <div <![x]> <!-- --> &#x; & < > a <br>".split()
+FRAGMENTS = (
+    "<p> </p> <li> <td> <tr> </html> <html> <svg> <h1> <article> <br> <div <![x]> <!-- --> &#x; < >"
+).split()
 
 
 def extract(spark, rows, **settings):
@@ -31,7 +33,10 @@ def unmarked_page(paragraphs, advert="Buy now"):
 def test_what_recurs_on_a_host_is_deleted_there_only(spark, use_markup, without_broadcasts):
     rng = random.Random(8)
     stories = [[prose(rng, 20), prose(rng, 30)] for _ in range(12)]
-    rows = [(f"http://Big.test/{n}", unmarked_page(s, f"Offer {n % 3}")) for n, s in enumerate(stories)]
+    rows = [
+        (f"http://Big.test/{n}", unmarked_page(story, f"Offer {n % 3}"))
+        for n, story in enumerate(stories)
+    ]
     rows += [(url, unmarked_page(stories[0])) for url in ("http://lone.test/", None)]
 
     *texts, lone, hostless = extract(spark, rows, use_markup=use_markup)
@@ -40,6 +45,13 @@ def test_what_recurs_on_a_host_is_deleted_there_only(spark, use_markup, without_
     assert lone == hostless and lone.startswith("Home\nNews\nBuy now\n")
 
 
+def test_a_template_that_outweighs_every_article_is_still_deleted(spark):
+    rng = random.Random(11)
+    legal, stories = prose(rng, 300), [prose(rng, 10) for _ in range(6)]
+    rows = [("http://site.test/", unmarked_page([story], advert=legal)) for story in stories]
+    assert extract(spark, rows) == stories
+
+
 def test_copies_revisions_and_quotations_are_not_template(spark):
     rng = random.Random(9)
     copied, revised, quote = (prose(rng, 30) for _ in range(3))
@@ -60,10 +72,15 @@ def test_markup_decides_where_nothing_recurs(spark):
         "<header>H</header><div>stray</div><article><header><h1>Title</h1><p>by N</p></header>"
         "<p>Body <span class='ad'>buy</span><a href=x>link</a></p><aside>A</aside>"
         "<div class='ad-slot'>B</div><form>F</form><p hidden>I<p>End</article>"
-        "<section id='comments'><article><p>First!</p></article></section>": "Title\nBody link\nEnd",
+        "<section id='comments'><article><p>First!</article></section>": "Title\nBody link\nEnd",
         "<form><div class='with-sidebar'><main><ul><li>a<li>b</ul></main></div></form>": "a\nb",
         "<div><a href=x>Home</a> | <a href=y>More</a></div><div><p>Story</p></div>": "Story",
-        "<table><tr><td>a<td>b<tr><td class=address>c</table><![odd]><p>d</p><a href='cut": "a\nb\nc\nd",
+        "<table><tr><td>a<td>b<tr><td class=address>c</table><![odd]><p>d<a b='cut": "a\nb\nc\nd",
+        "<div>Offer</div><div class=a><h1>T</h1><p>The story</div><div class=a><p>goes on</div>"
+        "<div class=b><p>Nice!</div>": "T\nThe story\ngoes on",
+        "<div><p>Story</p><div><h3>2 Comments</h3><p>A far longer opinion</p></div></div>": "Story",
+        "<article><p>A long teaser</article><article><h1>T</h1><p>Short</article>": "T\nShort",
+        "<main><h1>T</h1><div>stray</div><article><p><a>Linked</a></article></main>": "T\nLinked",
         "<div>" * 5000 + "deep": "deep",
         "".join(f"<p>{text}" for text in long): "\n".join(long),
     }
