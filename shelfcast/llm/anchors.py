@@ -42,7 +42,7 @@ class AnchorCode:
         self._first = offsets_of(self._n_within[:, -1])
 
     def within_reach(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """One entry per fingerprint and anchor: fingerprint's position, anchor, and if it is home."""
+        """Per fingerprint and anchor: the fingerprint's position, the anchor, and if it is home."""
         owner = np.arange(len(fingerprints))
         anchor = np.zeros_like(owner)
         allowance = np.full_like(owner, self._threshold)

@@ -11,7 +11,7 @@ WINDOW_WORDS = 10
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Every run of `window_words` words of each item. A shorter item is one window, if not empty."""
+    """Every run of `window_words` words of each item. A shorter, non-empty item is one window."""
     items = benchmark.select("item_id", phrase_index.words(F.col("text")).alias("words"))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     windows = items.where(F.size("words") > 0).withColumn("first", F.explode(firsts))
@@ -24,9 +24,9 @@ def contamination_report(
     """Say for each row how much of it quotes the benchmark (`item_id`, `text`).
 
     The columns are `doc_id`, `n_words`, `n_hit` (words inside any occurrence of a window),
-    `item_ids` (sorted and distinct) and `passages` (each a `start` and `end` in words). With `slop`,
-    a window also occurs where up to that many words were put into it. Benchmark rows that share an
-    id are one item; a row without an id causes hits but is not listed. Null texts have no words.
+    `item_ids` (sorted and distinct) and `passages` (each a `start` and `end` in words). With
+    `slop`, a window also occurs where up to that many words were put into it. Benchmark rows that
+    share an id are one item; one without an id causes hits but is not listed. Null has no words.
     """
     with scratch_scope(docs.sparkSession) as keep:
         index = materialize(phrase_index.build_index(docs))

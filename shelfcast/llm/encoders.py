@@ -69,7 +69,8 @@ class WordEncoder:
         place[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid()).to_numpy()
         new = stems.filter(place < 0)
         place[place < 0] = len(self._stems) + np.arange(len(new))
-        self._stem_ids = pa.concat_arrays([self._stem_ids, _in_small_calls(self._encode_stems, new)])
+        new_ids = _in_small_calls(self._encode_stems, new)
+        self._stem_ids = pa.concat_arrays([self._stem_ids, new_ids])
         self._stems = pa.concat_arrays([self._stems, new])
         return self._stem_ids.take(place)
 
@@ -88,12 +89,13 @@ class WordEncoder:
 
     def _as_the_model_sees(self, letter: str) -> str:
         normalised = self._tokenizer.normalizer.normalize_str(letter)
-        return "".join(part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalised))
+        parts = self._tokenizer.pre_tokenizer.pre_tokenize_str(normalised)
+        return "".join(part for part, _ in parts)
 
 
 def _encode_whole(tokenizer: Tokenizer, dtype: str, texts: pa.Array) -> pa.Array:
     encodings = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-    return pa.array([np.array(encoding.ids, dtype).tobytes() for encoding in encodings], pa.binary())
+    return pa.array([np.array(each.ids, dtype).tobytes() for each in encodings], pa.binary())
 
 
 def _once_each(values: pa.Array, encode: Encoder) -> pa.Array:

@@ -1,8 +1,8 @@
 """Language identification that also labels the spans of mixed-language texts.
 
-A word's script narrows its candidates to the languages that are written in it. Each candidate scores
-the word by its character n-grams, and the Viterbi algorithm finds the labelling of a whole text with
-the highest total, less a penalty for each switch of language.
+A word's script narrows its candidates to the languages that are written in it. Each candidate
+scores the word by its character n-grams, and the Viterbi algorithm finds the labelling of a whole
+text with the highest total, less a penalty for each switch of language.
 """
 
 from collections.abc import Iterator, Sequence
@@ -33,7 +33,7 @@ _MIN_SCRIPT_SHARE = 0.01
 # Texts are taken in chunks whose bytes, times the number of languages, stay below this.
 _CHUNK_CELLS = 8 << 20
 _MAX_CHUNK_BYTES = 2 << 20
-_RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+_RESULT = "lang_pred string, score double, spans array<struct<start long, end long, lang string>>"
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ def keep_identified(
     # Marked as nondeterministic only so that the filter can't copy the call into each condition.
     found = _identification(model, SWITCH_PENALTY, evaluate_once=True)
     judged = docs.select(F.struct("*").alias("row"), found.alias("found"))
-    is_wanted = F.col("found.lang_pred").isin(*(model.languages if languages is None else languages))
+    is_wanted = F.col("found.lang_pred").isin(*(languages or model.languages))
     return judged.where(is_wanted & (F.col("found.score") >= min_score)).select("row.*")
 
 
@@ -117,7 +117,8 @@ def best_labels(
     """The Viterbi path of many texts at once, from one row of language scores per word."""
     longest_first = np.argsort(-n_words)
     firsts = offsets_of(n_words)[longest_first]
-    n_running = np.searchsorted(-n_words[longest_first], -np.arange(n_words.max(initial=0))).tolist()
+    steps = np.arange(n_words.max(initial=0))
+    n_running = np.searchsorted(-n_words[longest_first], -steps).tolist()
     labels = np.empty(len(scores), np.int64)
     stays = np.empty(scores.shape, bool)
     # How far the best path that ends in each language lies behind the best path of all.

@@ -25,9 +25,9 @@ def drop_repeated_lines(
     """
     with scratch_scope(docs.sparkSession) as keep:
         hashed = materialize(_hashed_lines(docs, min_length))
-        spread_of = hashed.groupBy("hash").agg(F.count_distinct("document").alias("n_documents"))
-        repeated = materialize(spread_of.where(F.col("n_documents") >= min_documents).select("hash"))
-        doomed = lookup(hashed, repeated, ["hash"], "left_semi")
+        counted = hashed.groupBy("hash").agg(F.count_distinct("document").alias("n_documents"))
+        repeated = counted.where(F.col("n_documents") >= min_documents).select("hash")
+        doomed = lookup(hashed, materialize(repeated), ["hash"], "left_semi")
         cuts = keep(doomed.groupBy("document").agg(F.collect_set("position").alias("dropped")))
 
     rows = join_decisions(docs, cuts, "left").withColumn("lines", _lines(F.col("row.text")))
@@ -47,7 +47,7 @@ def _lines(text: Column) -> Column:
 
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
-    """Each line's `document`, `position` and `hash`: 128 bits, as a corpus has trillions of lines."""
+    """Each line's `document`, `position` and `hash`, with 128 bits for trillions of lines."""
     lines = docs.select(document_key(), "text").select(
         "document", F.posexplode(_lines(F.col("text"))).alias("position", "line")
     )

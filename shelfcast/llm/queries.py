@@ -60,12 +60,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write all documents as shuffled 16-bit token shards, and return the index of their slots."""
     token_format = TokenFormat(tokenizer_file(TOKENIZER), END_ID, width=2)
-    folder = scratch_folder(spark)
+    docs, folder = read_table(spark, data_dir, "documents"), folder or scratch_folder(spark)
     with scratch_scope(spark):
-        sequences = training_order.concatenate(read_table(spark, data_dir, "documents"), token_format)
+        sequences = training_order.concatenate(docs, token_format)
         return training_order.write_shards(sequences, folder, token_format, SHUFFLE_KEY)
 
 
@@ -97,12 +97,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard, of 24 with equal bytes by language, source and size, and its slot."""
-    size = F.length(utf8("text")).cast("long") + ROW_OVERHEAD_BYTES
-    described = materialize(
-        read_table(spark, data_dir, "documents").select(
-            "doc_id", "lang", "source", size.alias("size"), F.crc32(utf8("text")).alias("text_crc32")
-        )
-    )
+    size = (F.length(utf8("text")).cast("long") + ROW_OVERHEAD_BYTES).alias("size")
+    checksum = F.crc32(utf8("text")).alias("text_crc32")
+    docs = read_table(spark, data_dir, "documents")
+    described = materialize(docs.select("doc_id", "lang", "source", size, checksum))
     tree = sharding.fit_shard_tree(described, ["lang", "source", "size"], "size", n_shards=N_SHARDS)
     assigned = tree.assign(described).drop("lang", "source")
     return number_rows(assigned, ["shard"], ["doc_id"], "nth").select(

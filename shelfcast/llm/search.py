@@ -25,7 +25,7 @@ _BLOCK_KEYS = ("query_block", "corpus_block")
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """Turn (`vec_id`, `embedding`) into sparse rows of the non-zero values of floor(scale * x).
 
-    Vectors that are null or hold a null, NaN or infinite component are left out. Lengths may differ.
+    Vectors that are null or hold a null, NaN or infinite value are left out. Lengths may differ.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = embeddings.where(F.forall(vector, lambda x: F.abs(x) < math.inf))
@@ -73,7 +73,7 @@ class _Postings(NamedTuple):
 
 
 def _one_row_per_id(vectors: DataFrame) -> DataFrame:
-    vector = F.struct(*[F.col(name).cast("array<long>").alias(name) for name in ("terms", "weights")])
+    vector = F.struct("terms", "weights").cast("struct<terms: array<long>, weights: array<long>>")
     by_id = vectors.dropna(subset=["id", "terms", "weights"]).groupBy(F.col("id").cast("long"))
     return materialize(by_id.agg(F.min(vector)).toDF("id", "vector").select("id", "vector.*"))
 
@@ -116,7 +116,7 @@ def _accumulate(queries: pa.Table, postings: _Postings, n_rows: int) -> np.ndarr
     asked = _inverted(queries)
     starts = run_starts(asked.terms)
     uses = map(slice, starts, [*starts[1:], None])
-    bounds = [np.searchsorted(postings.terms, asked.terms[starts], end) for end in ("left", "right")]
+    bounds = [postings.terms.searchsorted(asked.terms[starts], side) for side in ("left", "right")]
     for use, posted in zip(uses, map(slice, *bounds)):
         cells = np.add.outer(asked.rows[use] * n_rows, postings.rows[posted])
         products = np.outer(asked.weights[use], postings.weights[posted])

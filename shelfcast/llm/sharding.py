@@ -153,7 +153,7 @@ def _start_searches(points: DataFrame, n_axes: int, shards_in: dict[int, int]) -
     searches = []
     for node, weight, lows, highs in boxes.collect():
         if n_lower := shards_in[node] // 2:
-            axis = int(np.argmax(np.right_shift(highs, _TIE_BITS) - np.right_shift(lows, _TIE_BITS)))
+            axis = int(np.ptp(np.right_shift([lows, highs], _TIE_BITS), axis=0).argmax())
             wanted = weight * n_lower // shards_in[node]
             searches.append(_Search(node, axis, lows[axis], highs[axis], wanted, node + n_lower))
     return searches

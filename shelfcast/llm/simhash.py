@@ -127,7 +127,9 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), signed=True)
 
 
-def _visit_anchors(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _visit_anchors(
+    max_distance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     code = AnchorCode(max_distance)
     for batch in batches:
         for start in range(0, len(batch), _FINGERPRINTS_PER_STEP):

@@ -79,7 +79,8 @@ def _encode_documents(
 ) -> EncodedDocuments:
     end = token_format.end_id.to_bytes(token_format.width, "little")
     for batch in batches:
-        for part in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_PER_STEP):
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        for part in bounded_slices(sizes, _TEXT_BYTES_PER_STEP):
             doc_ids, texts = batch[part].columns
             for doc_id, ids in zip(doc_ids.to_pylist(), encoder(texts)):
                 yield doc_id, ids.as_py() + end

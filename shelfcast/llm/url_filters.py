@@ -65,9 +65,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     judged = lookup(lookup(located, ruled, ["host", "path"]), tainted, ["node"])
     inherited = F.when(F.col("action").isNull(), F.regexp_replace("blocked", "^://", ""))
     verdict = F.coalesce("action", F.when(inherited.isNull(), "allow").otherwise("block"))
-    return judged.select(
-        "page_id", "host", "path", "rule", verdict.alias("verdict"), inherited.alias("blocked_alias")
-    )
+    decision = verdict.alias("verdict"), inherited.alias("blocked_alias")
+    return judged.select("page_id", "host", "path", "rule", *decision)
 
 
 def declared_aliases(pages: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def test_a_forest_merges_like_sets(edges):
     forest = Forest(30)
     for some in (edges[::2], edges[1::2]):
         forest.unite(*np.array(some, int).reshape(-1, 2).T)
-    assert forest.roots(np.arange(30)).tolist() == [*map(min, components(range(30), edges).values())]
+    groups = components(range(30), edges).values()
+    assert forest.roots(np.arange(30)).tolist() == list(map(min, groups))
 
 
 @given(st.lists(st.integers(0, 6), max_size=30), st.integers(1, 8))

@@ -67,7 +67,8 @@ def test_rejected_texts_go_and_the_rest_keep_their_columns(spark, model):
     kept = language_id.keep_identified(docs, model)
 
     assert rows_of(kept, "doc_id") == [(0,), (1,)] and corpora.has_own_columns(kept)
-    assert rows_of(language_id.keep_identified(docs, model, languages=["south"]), "doc_id") == [(1,)]
+    southern = language_id.keep_identified(docs, model, languages=["south"])
+    assert rows_of(southern, "doc_id") == [(1,)]
 
 
 def test_without_labels_only_letterless_texts_are_rejected(spark):

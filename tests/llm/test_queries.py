@@ -17,6 +17,10 @@ from shelfcast.llm import queries, queries_sql
 from tests.llm.corpora import in_order, prose, rows_of
 
 TABLES = ("documents", "pages", "embeddings", "benchmark")
+TEXT, NUMBER = pa.string(), pa.int64()
+DOCUMENTS = pa.schema(
+    {"doc_id": NUMBER, "text": TEXT, "lang": TEXT, "source": TEXT, "n_chars": NUMBER}
+)
 COLUMNS = {
     queries.near_duplicate_groups: "doc_id:bigint,fingerprint:string,component_id:bigint",
     queries.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string",
@@ -36,7 +40,9 @@ def sample(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet")
 
 
-@pytest.mark.parametrize("name", ["benchmark_contamination", "nearest_vectors", "deduplicated_lines"])
+@pytest.mark.parametrize(
+    "name", ["benchmark_contamination", "nearest_vectors", "deduplicated_lines"]
+)
 def test_a_query_matches_its_sql(spark, larger_dir, name):
     with duckdb.connect() as database:
         for table in TABLES:
@@ -91,12 +97,13 @@ def test_each_stage_of_the_pipeline_takes_effect_and_is_not_run_twice(spark, inp
     question, essay = prose(rng, 15), prose(rng, 3000)
     clean = [prose(rng, 50) for _ in range(12)]
     texts = dict(enumerate(f"Accept all cookies\n{text}" for text in clean))
-    texts |= {20: None, 21: "12 34", 22: essay, 23: f"{essay} more", 24: f"{clean[0][:90]} {question}"}
+    texts |= {20: None, 21: "12 34", 22: essay, 23: f"{essay} more"}
+    texts[24] = f"{clean[0][:90]} {question}"
     rows = [
         {"doc_id": n, "text": text, "lang": "en" if n else None, "source": None, "n_chars": None}
         for n, text in [*texts.items(), (1, texts[1])]
     ]
-    pq.write_table(pa.Table.from_pylist(rows, sample_schema()), inputs / "documents.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), inputs / "documents.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [question]}), inputs / "benchmark.parquet")
 
     packed = corpus_pipeline.run(spark, str(inputs), output)
@@ -105,15 +112,10 @@ def test_each_stage_of_the_pipeline_takes_effect_and_is_not_run_twice(spark, inp
     identified, stripped, distinct, decontaminated = (
         sorted(rows_of(stage, "doc_id", "text", "n_chars")) for stage in stages[:-1]
     )
-    assert all(stage.columns == sample_schema().names for stage in stages[:-1])
+    assert all(stage.columns == DOCUMENTS.names for stage in stages[:-1])
     assert [row[0] for row in identified] == [0, 1, *range(1, 12), 22, 23, 24]
     assert stripped[0] == (0, clean[0], len(clean[0])) and len(stripped) == len(identified)
     assert [row[0] for row in distinct] == [*range(12), 22, 24]
     assert [row[0] for row in decontaminated] == [*range(12), 22]
     assert {row.doc_id for row in packed.collect()} == {*range(12), 22}
     assert corpus_pipeline.run(spark, str(inputs), output).inputFiles() == packed.inputFiles()
-
-
-def sample_schema():
-    text, number = pa.string(), pa.int64()
-    return pa.schema({"doc_id": number, "text": text, "lang": text, "source": text, "n_chars": number})

@@ -22,7 +22,7 @@ def rows():
         for n in range(4000)
     ]
     copies = [(n, "hot", 0.5, first, 50) for n in range(4000, 6000)]
-    odd = [(None, None, None, None, None), (-1, "", math.nan, first, -5), (-2, "", math.inf, first, 9)]
+    odd = [(None,) * 5, (-1, "", math.nan, first, -5), (-2, "", math.inf, first, 9)]
     return varied + copies + odd + odd
 
 
@@ -58,7 +58,8 @@ def test_leaves_are_disjoint_boxes_of_the_target_size(spark, tmp_path):
 
 
 def test_the_median_is_weighted_by_size(spark):
-    points = table(spark, [(n, n, 90 if n == 9 else 10) for n in range(10)], "doc_id long, x long, size long")
+    one_heavy = [(n, n, 90 if n == 9 else 10) for n in range(10)]
+    points = table(spark, one_heavy, "doc_id long, x long, size long")
     tree = sharding.fit_shard_tree(points, ["x"], "size", n_shards=2)
     assert rows_of(tree.assign(points).where("shard = 1"), "doc_id") == [(9,)]
 

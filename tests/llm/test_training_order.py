@@ -20,8 +20,8 @@ SEQUENCES = "sequence_id long, doc_ids array<long>, token_ids binary"
 
 
 def write(sequences, folder, token_format, key="key"):
-    index = training_order.write_shards(sequences, str(folder), token_format, key, STRIDE, PER_SHARD)
-    return sorted(index.collect())
+    settings = token_format, key, STRIDE, PER_SHARD
+    return sorted(training_order.write_shards(sequences, str(folder), *settings).collect())
 
 
 def shard_bytes(folder):
@@ -51,8 +51,9 @@ def test_neighbours_are_scattered_evenly_over_a_huge_range():
 def test_shards_give_back_every_token_from_any_slot(spark, token_format, tmp_path):
     narrow = dataclasses.replace(token_format, end_id=60_000, width=2)
     folder = tmp_path / "with space"
+    sequences = training_order.concatenate(documents(spark, ROWS), narrow, STRIDE)
 
-    index = write(training_order.concatenate(documents(spark, ROWS), narrow, STRIDE), folder, narrow)
+    index = write(sequences, folder, narrow)
 
     records = list(training_order.read_sequences(str(folder)))
     assert [row.slot for row in index] == list(range(len(records)))

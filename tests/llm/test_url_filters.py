@@ -57,7 +57,8 @@ def test_blocks_reach_every_alias_but_an_allowed_one(spark, rules, without_broad
         *[(f"http://fan{n}.com/", canonical("http://bad.net/x")) for n in range(50)],
     ]
     hops = ["http://hop.com/b", *(f"http://short.com/{n}" for n in range(9)), "https://far.com"]
-    redirects = table(spark, [*zip(hops, hops[1:]), (None, hops[0])], "source string, target string")
+    followed = [*zip(hops, hops[1:]), (None, hops[0])]
+    redirects = table(spark, followed, "source string, target string")
 
     judged = url_filters.judge_urls(pages(spark, crawl), rules, redirects)
 
