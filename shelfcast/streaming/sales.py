@@ -7,7 +7,7 @@ from shelfcast.functions.values import log_promotions, sum_or_zero
 from shelfcast.operators import deliveries
 from shelfcast.operators.enrichment import Dimensions, enrich
 from shelfcast.sources import archives
-from shelfcast.sources.scratch import materialize, scratch_folder
+from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.store import Commit, TableStore
 from shelfcast.sources.tables import SourceTables
 from shelfcast.streaming import runner
@@ -65,11 +65,10 @@ def run_archive_ingest(
     def publish(unpacked: DataFrame, commit: Commit) -> None:
         records, earlier = archives.good_records(unpacked, archives.TRAIN), None
         if store.has_table(table):
-            records = materialize(records)
             id_range = records.agg(F.min("id"), F.max("id")).first()
             earlier = store.read(table).where(F.col("id").between(*id_range))
         commit.upsert(table, deliveries.tally_deliveries(records, earlier), ["id"])
-        commit.append("quarantine", archives.rejects(unpacked, [archives.TRAIN]))
+        commit.append("quarantine", archives.rejects(unpacked))
 
     stream = archives.unpack(arriving, [archives.TRAIN])
     runner.publish_batches(stream, store, "archive-ingest", publish, options)
