@@ -88,7 +88,7 @@ def tune(
     `is_best` flags each series' lowest held-out RMSE, the first on ties.
 
     Given `holidays`, an effect calendar, `day_effects` holds the effect of each of its codes and
-    `day_counts` its training days. They come on top of the two `christmas` effects, if those are on.
+    `day_counts` its training days. They come on top of the two `christmas` effects, if wanted.
     """
     if unknown := set(modes) - {ADDITIVE, MULTIPLICATIVE}:
         raise ValueError(f"There is no seasonality mode {', '.join(sorted(unknown))}.")
@@ -145,9 +145,9 @@ def forecast_series(
     `keep` names model columns to repeat on every day. Give `holidays` for models fitted with them.
     """
     # The first day is part of the join key, which keeps this an equi-join when there are no keys.
-    needed = dict.fromkeys([*keys, *keep, *scoring.MODEL_COLUMNS, "seasonality_mode", "day_effects"])
+    needed = [*keys, *keep, *scoring.MODEL_COLUMNS, "seasonality_mode", "day_effects"]
     paired = series.withColumn("train_start", F.col("first_ds")).join(
-        models.select(*needed), [*keys, "train_start"]
+        models.select(*dict.fromkeys(needed)), [*keys, "train_start"]
     )
     paired = _prepare(paired, *_scored_range(include_history))
     if include_history:
@@ -206,19 +206,19 @@ def _score_days(days: DataFrame, keep: Sequence[str], holidays: DataFrame | None
     parts = scoring.components(F.col("ds"))
     if holidays is not None:
         days = _join_day_codes(days, holidays)
-        effects = F.transform("day_codes", lambda code: F.get("day_effects", code))
-        total = F.aggregate(F.array_compact(effects), F.lit(0.0), lambda sum_, effect: sum_ + effect)
+        effects = F.array_compact(F.transform("day_codes", lambda code: F.get("day_effects", code)))
+        total = F.aggregate(effects, F.lit(0.0), lambda so_far, effect: so_far + effect)
         parts["holidays"] += total * F.col("y_scale")
     # The `saved_models` layout has no mode, because it holds only additive models.
     mode = F.col("seasonality_mode") if "seasonality_mode" in days.columns else F.lit(ADDITIVE)
-    in_model_units = days.select(
+    as_added = days.select(
         *keep,
         *[part.alias(name) for name, part in parts.items()],
         scoring.interval_half_width(F.col("ds"), F.col("_volatility")).alias("_half_width"),
         F.when(mode == MULTIPLICATIVE, F.col("y_scale")).alias("_full_level"),
     )
     gain = F.coalesce(F.col("trend") / F.col("_full_level"), F.lit(1.0))
-    scored = in_model_units.withColumns({name: F.col(name) * gain for name in parts.keys() - {"trend"}})
+    scored = as_added.withColumns({name: F.col(name) * gain for name in parts if name != "trend"})
     yhat = sum(map(F.col, parts))
     return scored.select(
         *keep,

@@ -6,10 +6,10 @@ however many postings it has. With no keys, the table holds the chain's total.
 """
 
 import datetime
-import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ def daily_promotions() -> Column:
 
 
 def daily_postings(postings: DataFrame, keys: Sequence[str], span: HistorySpan) -> DataFrame:
-    """Distinct postings summed to one per series and day of the span, with no sales on empty days."""
+    """Distinct postings summed to one per series and day of the span, with 0 on empty days."""
     day = [*keys, "date"]
     observed = postings.groupBy(*day).agg(F.sum("sales").alias("sales"), daily_promotions())
     first = F.lit(span.first)
@@ -113,9 +113,7 @@ def rolling_splits(series: DataFrame, shares: Sequence[float]) -> DataFrame:
     if len(ends) < 2 or ends[0] <= 0 or ends[-1] > 1:
         raise ValueError("Training shares must lie between 0 and 1.")
     n_days = {share: F.floor(F.size("values") * share).cast("int") for share in ends}
-    splits = [
-        F.struct(F.lit(share), n_days[share], n_days[end]) for share, end in itertools.pairwise(ends)
-    ]
+    splits = [F.struct(F.lit(share), n_days[share], n_days[end]) for share, end in pairwise(ends)]
     split = series.select("*", F.inline(F.array(*splits)).alias("train_share", "n_train", "_end"))
     usable = split.where(F.col("n_train").between(2, F.col("_end") - 1))
     return usable.withColumn("values", F.slice("values", 1, F.col("_end"))).drop("_end")

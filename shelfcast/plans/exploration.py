@@ -15,7 +15,7 @@ from shelfcast.operators import (
 )
 from shelfcast.operators.enrichment import Dimensions
 from shelfcast.operators.regression import column_means
-from shelfcast.operators.totals import sales_totals
+from shelfcast.operators.totals import roll_up, sales_totals
 from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import SourceTables
@@ -76,7 +76,8 @@ def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and share of missing values in each column of the reporting table."""
     tables = SourceTables(spark, data_dir)
-    days, store_totals = _totals(tables, "date"), _totals(tables, "store_nbr")
+    store_days = materialize(_totals(tables, "store_nbr", "date"))
+    days, store_totals = roll_up(store_days, "date"), roll_up(store_days, "store_nbr")
     counts = profiling.missing_counts(days, store_totals, tables["stores"], tables["oil_prices"])
     return profiling.missing_profile(counts)
 

@@ -155,7 +155,8 @@ def run_holiday_windows(
         coded = commit.replace("models", fitted).select("*", codes).where(F.col("_count") > 0)
         effects = coded.select(*keys, "code", *additive.holiday_effect(F.col("code")))
         named = lookup(effects, holidays.drop("ds").distinct(), ["code"])
-        return commit.replace("effects", named.select(*keys, *calendars.WINDOW_KEYS, "n_days", "effect"))
+        columns = [*keys, *calendars.WINDOW_KEYS, "n_days", "effect"]
+        return commit.replace("effects", named.select(*columns))
 
 
 @releases_scratch
@@ -172,7 +173,8 @@ def run_seasonality_search(
     `seasonal` is in sales units for the additive mode, and a fraction of the trend for the other.
     """
     series = materialize(trainable(load_series(spark, input_dir, keys, train_share), 2))
-    fitted = materialize(additive.tune(series, keys, [additive.Priors()], (ADDITIVE, MULTIPLICATIVE)))
+    modes = (ADDITIVE, MULTIPLICATIVE)
+    fitted = materialize(additive.tune(series, keys, [additive.Priors()], modes))
     scores = ["train_rmse", "test_rmse", "is_best"]
     days = additive.forecast_series(series, fitted, keys, keep=["seasonality_mode", *scores])
     unit = F.when(F.col("seasonality_mode") == MULTIPLICATIVE, F.col("trend")).otherwise(1.0)

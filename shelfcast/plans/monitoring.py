@@ -147,5 +147,6 @@ def _baselines(tables: SourceTables, skipped: DataFrame | None = None) -> DataFr
     if given is not None and "run_predictions" not in tables:
         return without(given, skipped)
     predictions, runs, sales = tracked_runs(tables)
-    computed = monitoring.training_baselines(without(without(predictions, given), skipped), runs, sales)
+    unmeasured = without(without(predictions, given), skipped)
+    computed = monitoring.training_baselines(unmeasured, runs, sales)
     return computed if given is None else computed.unionByName(without(given, skipped))

@@ -56,8 +56,9 @@ def run_tracked_training(
         models = log.with_new_ids(materialize(fitted.where(F.col("status") == "ok")), SERIES_KEYS)
         days = additive.forecast(models, ["run_id", "train_end"], include_history=True)
         split = F.when(F.col("ds") <= F.col("train_end"), "train").otherwise("test")
+        predictions = days.withColumn("split", split)
         with store.commit("tracked-training") as commit:
-            log.record(commit, models.withColumns(identity), days.withColumn("split", split), models)
+            log.record(commit, models.withColumns(identity), predictions, models)
 
     runs = store.read("model_runs").where(is_own)
     scores = run_metrics(store.read("run_predictions"), runs, sales).drop("params")
@@ -100,7 +101,8 @@ def run_backtest(
     )
     with store.commit("backtest") as commit:
         log = commit.replace("prediction_log", points)
-        commit.replace_all({"baselines": baselines_of(models), "metrics": forecast_metrics(log, keys)})
+        metrics = forecast_metrics(log, keys)
+        commit.replace_all({"baselines": baselines_of(models), "metrics": metrics})
     return log.select(*columns)
 
 

@@ -55,10 +55,11 @@ def run_tree_forecast(
         requests.withColumn("dataset", F.lit("request")), allowMissingColumns=True
     )
     columns = ["id", "date", "store_nbr", "family", "sales", "yhat"]
+    answers = model.predict(wanted).select("dataset", *columns)
     with TableStore(spark, output_dir).commit() as commit:
         predictions, _ = concurrently(
             spark,
-            lambda: commit.replace("predictions", model.predict(wanted).select("dataset", *columns)),
+            lambda: commit.replace("predictions", answers),
             lambda: model.save(commit.location("model")),
         )
         held_out = predictions.where(F.col("dataset") == "holdout").select(*columns)

@@ -28,7 +28,8 @@ def test_a_table_may_be_a_csv_file(spark, inputs):
 
 def test_csv_columns_are_matched_by_each_files_own_header(spark, inputs, output):
     (inputs / "a [1].csv").write_text("\ufeffdcoilwtico,date\n5.5,2024-01-01\n")
-    (inputs / "b.csv.gz").write_bytes(gzip.compress(b'Date,date,"x,y",dcoilwtico\n1,2024-01-02,,NaN'))
+    with_extras = b'Date,date,"x,y",dcoilwtico\n1,2024-01-02,,NaN'
+    (inputs / "b.csv.gz").write_bytes(gzip.compress(with_extras))
     (inputs / "empty.csv").touch()
 
     imported = run_csv_import(spark, str(inputs), output, "oil_prices")

@@ -38,7 +38,8 @@ def test_published_runs_feed_scoring_promotion_drift_and_the_audit(spark, inputs
     assert rows_of(promoted, "run_id", "stage") == [(1, "Production")]
     assert rows_of(releases.production_lineage_audit(spark, output), "problem") == [("none",)]
     write_tables(inputs, prediction_log=[(1, moment("2023-09-01 20:00"), 1, 1, "A", 50.0, 200.0)])
-    assert rows_of(monitoring.monitor_model_drift(spark, layered), "run_id", "retrain") == [(1, True)]
+    drift = monitoring.monitor_model_drift(spark, layered)
+    assert rows_of(drift, "run_id", "retrain") == [(1, True)]
 
 
 def test_a_training_is_recorded_once_beside_earlier_runs(spark, inputs, output, monkeypatch):
