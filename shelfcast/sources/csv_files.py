@@ -36,17 +36,23 @@ def write_csv(df: DataFrame, path: str, mode: Literal["error", "append"] = "erro
 
 
 def write_records(df: DataFrame, record: Column, header: Iterable[str], path: str) -> None:
-    """Write a new folder of CSV text files from ready-made records, with a header in every file.
+    """Write a new CSV folder from ready-made records, with a header in every file.
 
     This is for tables with too many fields to plan as a column each.
     """
+    spark = df.sparkSession
     quoted = ",".join('"{}"'.format(name.replace('"', '""')) for name in header)
     # The extra row makes the first file, so that even a table without rows has a header.
-    no_record = df.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string"))
+    no_record = spark.range(1, numPartitions=1).select(F.lit(None).cast("string"))
     records = no_record.union(df.select(record)).toDF("record")
     opens_file = F.monotonically_increasing_id() % (1 << _ROW_BITS) == 0
     lines = records.select(F.concat_ws("\n", F.when(opens_file, quoted), "record"))
-    lines.write.option("maxRecordsPerFile", 0).text(path)
+    lines.write.options(maxRecordsPerFile=0, compression="none").text(path)
+
+    # The CSV writer would quote each record as one field, and the text writer's suffix is fixed.
+    written = [f"{path}/{name}" for name in filesystem.list_names(spark, path)]
+    stems = [file.removesuffix(".txt") for file in written if file.endswith(".txt")]
+    concurrently(spark, *[partial(filesystem.rename, spark, f"{s}.txt", f"{s}.csv") for s in stems])
 
 
 def scan_csv(

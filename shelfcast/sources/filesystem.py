@@ -67,14 +67,19 @@ def write_whole(df: DataFrame, path: str) -> None:
         df.write.parquet(unfinished)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that isn't taken yet."""
+    fs, target = locate(spark, new_path)
+    if fs.exists(target) or not fs.rename(locate(spark, path)[1], target):
+        raise FileExistsError(f"Cannot rename {path} to {new_path}.")
+
+
 @contextmanager
 def _published_as(spark: SparkSession, path: str) -> Iterator[str]:
     parent, _, name = path.rpartition("/")
     unfinished = f"{parent}/_{name}.{uuid.uuid4().hex}"
     yield unfinished
-    fs, target = locate(spark, path)
-    if fs.exists(target) or not fs.rename(locate(spark, unfinished)[1], target):
-        raise FileExistsError(f"Cannot publish {unfinished} as {path}.")
+    rename(spark, unfinished, path)
 
 
 def _java_class(spark: SparkSession, name: str) -> JavaObject:

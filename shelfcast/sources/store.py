@@ -4,9 +4,9 @@
     <root>/_commits/<number>    which folders make up each table; created last
 
 Readers go by the newest commit alone, so a job that stops halfway leaves the earlier tables in
-force, and opening a table stays cheap after a million commits. No data is renamed, overwritten or
-deleted, which keeps this safe on object stores and lets a job read the table it is replacing. A
-folder has one writer at a time.
+force, and opening a table stays cheap after a million commits. Published data is never renamed,
+overwritten or deleted, which keeps this safe on object stores and lets a job read the table it is
+replacing. A folder has one writer at a time.
 """
 
 import json
