@@ -29,7 +29,7 @@ _JOB_FLAGS = {
     "horizon": {"type": int, "help": "days to forecast"},
     "threshold": {"type": float, "help": "share above the baseline that counts as drift"},
     "tolerance": {"type": float, "help": "share of the actual that a prediction may miss by"},
-    "code_version": {"help": "recorded with every released model, such as a commit hash"},
+    "code_version": {"help": "recorded with every run, such as a commit hash"},
     "zip_files": {"action": "store_true", "help": "read ZIP files instead of source_archives"},
     "publish_inputs": {"action": "store_true", "help": "make the output an input for other jobs"},
 }

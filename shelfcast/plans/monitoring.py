@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import additive as scoring
 from shelfcast.functions.errors import DRIFT_THRESHOLD
 from shelfcast.models import additive
+from shelfcast.models.run_log import RunLog, data_version
 from shelfcast.operators import monitoring
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.series import daily_series, pack_series, series_days
@@ -42,7 +43,7 @@ def run_drift_monitor(
 
     Publishes `baselines`, the points to notify about as `alerts`, and the returned `drift_report`.
     """
-    tables, store = SourceTables(spark, input_dir).under(output_dir), TableStore(spark, output_dir)
+    tables, store = SourceTables(spark, input_dir).over(output_dir), TableStore(spark, output_dir)
     points = _points(tables)
     baselines = save_baselines(tables, store)
     report = monitoring.detect_drift(monitoring.live_errors(points), baselines, threshold)
@@ -52,12 +53,17 @@ def run_drift_monitor(
 
 
 def run_retraining(
-    spark: SparkSession, input_dir: str, output_dir: str, threshold: float = DRIFT_THRESHOLD
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    threshold: float = DRIFT_THRESHOLD,
+    code_version: str | None = None,
 ) -> DataFrame:
     """Refit badly drifting series on their history plus the actuals logged since.
 
-    Publishes their new `models` and their training errors as `retrained_baselines`. Returns the
-    logged days with the old and the new prediction.
+    Publishes their new `models` and their training errors as `retrained_baselines`. Given a
+    `code_version`, it also records them as runs, which scoring then prefers as the newest. Returns
+    the logged days with the old and the new prediction.
     """
     tables, keys = SourceTables(spark, input_dir), SERIES_KEYS
     drifting = tables["model_runs"].join(drifting_runs(tables, threshold), "run_id", "left_semi")
@@ -72,10 +78,15 @@ def run_retraining(
     days = history.join(logged, [*keys, "ds"], "full").withColumn("y", F.coalesce("y", "history_y"))
     series = pack_series(days, keys, gap=None).withColumn("n_train", F.size("values"))
 
-    with TableStore(spark, output_dir).commit() as commit:
+    store = TableStore(spark, output_dir)
+    with store.commit() as commit:
         models = commit.replace("models", additive.fit(series, keys, min_days=1))
         errors = [F.col(f"train_{name}").alias(f"baseline_{name}") for name in ("mae", "rmse")]
         commit.replace("retrained_baselines", models.select(*keys, *errors))
+    if code_version:
+        notes = "Retrained after drift, on the history and the logged actuals."
+        log = RunLog(store, tables)
+        log.record_additive_fits(models, code_version, data_version([series]), notes)
     refitted = logged.join(models, list(keys))
     return refitted.select(*logged.columns, scoring.prediction(F.col("ds")).alias("yhat"))
 

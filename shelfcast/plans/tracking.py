@@ -1,21 +1,18 @@
 """Training that leaves a record: tracked runs for later jobs, and backtests for the monitors."""
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import shelfcast
-from shelfcast.functions.additive import ADDITIVE
 from shelfcast.models import additive
+from shelfcast.models.run_log import RunLog, data_version
 from shelfcast.operators import series as series_ops
 from shelfcast.operators.experiments import run_metrics
 from shelfcast.operators.metrics import forecast_metrics
 from shelfcast.operators.monitoring import baselines_of
 from shelfcast.operators.series import TRAIN_RATIO
-from shelfcast.operators.tracking import RunLog, data_version
 from shelfcast.sources.schemas import SERIES_KEYS
 from shelfcast.sources.scratch import materialize, releases_scratch, scratch_folder
 from shelfcast.sources.store import TableStore
@@ -31,8 +28,9 @@ def run_tracked_training(
     output_dir: str,
     code_version: str = shelfcast.__version__,
     train_share: float = TRAIN_RATIO,
+    tune: bool = False,
 ) -> DataFrame:
-    """Fit the additive model to every series, and record each fit as a run.
+    """Record each series' additive model as a run; with `tune`, the best of the prior grid.
 
     Publishes `model_runs`, `run_predictions` and `saved_models`: the input's rows, if it has such
     tables, and the new ones. A training with the same data, code and settings is recorded once,
@@ -40,27 +38,14 @@ def run_tracked_training(
     """
     tables, store = SourceTables(spark, input_dir), TableStore(spark, output_dir)
     sales = tables["sales_history"]
-    identity = {
-        "model": F.lit("additive"),
-        "params": F.lit(json.dumps({**asdict(additive.Priors()), "seasonality_mode": ADDITIVE})),
-        "code_version": F.lit(code_version),
-        "data_version": F.lit(data_version([sales.distinct()])),
-        "notes": F.lit(f"Trained on the first {train_share} of each series' days."),
-    }
-    is_own = F.struct(*identity) == F.struct(*identity.values())
-
-    if not store.has_table("model_runs") or store.read("model_runs").where(is_own).isEmpty():
-        log = RunLog(store, tables)
-        series = series_ops.daily_series(sales, SERIES_KEYS)
-        fitted = additive.fit(series_ops.chronological_split(series, train_share), SERIES_KEYS)
-        models = log.with_new_ids(materialize(fitted.where(F.col("status") == "ok")), SERIES_KEYS)
-        days = additive.forecast(models, ["run_id", "train_end"], include_history=True)
-        split = F.when(F.col("ds") <= F.col("train_end"), "train").otherwise("test")
-        predictions = days.withColumn("split", split)
-        with store.commit("tracked-training") as commit:
-            log.record(commit, models.withColumns(identity), predictions, models)
-
-    runs = store.read("model_runs").where(is_own)
+    series = series_ops.daily_series(sales, SERIES_KEYS)
+    split = series_ops.chronological_split(series, train_share)
+    candidates = additive.parameter_grid() if tune else [additive.Priors()]
+    fits = additive.tune(split, SERIES_KEYS, candidates)
+    notes = f"Best of {len(candidates)} on the first {train_share} of the series' days."
+    runs = RunLog(store, tables).record_additive_fits(
+        fits.where("is_best"), code_version, data_version([sales.distinct()]), notes
+    )
     scores = run_metrics(store.read("run_predictions"), runs, sales).drop("params")
     periods = store.read("saved_models").drop(*SERIES_KEYS)
     return (

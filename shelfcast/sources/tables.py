@@ -44,6 +44,10 @@ class SourceTables:
         """These tables as they are now, with those of another folder laid over them."""
         return SourceTables(self.spark, [folder, *self.folders])
 
+    def over(self, folder: str) -> "SourceTables":
+        """These tables as they are now, with another folder to supply those that are lacking."""
+        return SourceTables(self.spark, [*self.folders, folder])
+
     def stream(self, name: str, **options: str | int) -> DataFrame:
         """Follow `<name>.parquet` as a file stream, or replay a table that was published whole."""
         reader = self.spark.readStream.schema(table_schema(name)).options(**options)

@@ -40,6 +40,17 @@ def test_published_runs_feed_scoring_promotion_drift_and_the_audit(spark, inputs
     write_tables(inputs, prediction_log=[(1, moment("2023-09-01 20:00"), 1, 1, "A", 50.0, 200.0)])
     drift = monitoring.monitor_model_drift(spark, layered)
     assert rows_of(drift, "run_id", "retrain") == [(1, True)]
+    monitoring.run_retraining(spark, layered, output, code_version="v2")
+    assert rows_of(scoring.score_forecast_requests(spark, layered), "run_id") == [(2,)]
+
+
+def test_a_monitor_takes_up_the_baselines_of_later_trainings(spark, inputs, output):
+    for run_id in (1, 2):
+        point = run_id, moment("2023-09-01 20:00"), run_id, 1, "A", 50.0, 54.0
+        baseline = run_id, 2.0 * run_id, 2.0 * run_id
+        folder = write_tables(inputs, prediction_log=[point], baselines=[baseline])
+        drift = monitoring.run_drift_monitor(spark, folder, output)
+    assert rows_of(drift, "baseline_mae", "retrain") == [(2.0, True), (4.0, False)]
 
 
 def test_a_training_is_recorded_once_beside_earlier_runs(spark, inputs, output, monkeypatch):
