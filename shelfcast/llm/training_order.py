@@ -20,7 +20,7 @@ import pyarrow.fs as arrow_fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import BinaryType, LongType
 
 from shelfcast.concurrency import partition_count
 from shelfcast.llm.arrays import run_starts
@@ -33,6 +33,8 @@ from shelfcast.sources.scratch import materialize
 SHARD_SEQUENCES = 4096
 
 _MANIFEST = "manifest.json"
+# Records cross the shuffle compressed: Spark's default codec has no entropy coder for token ids.
+_CODEC = ("zstd", 3)
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,8 @@ def write_shards(
     hadoop_fs, location = filesystem.locate(spark, folder)
     qualified = hadoop_fs.makeQualified(location).toString()
     schema = records.drop("record").schema
-    ordered.mapInArrow(partial(_write_range, qualified), schema).write.parquet(f"{folder}/index")
+    index = ordered.mapInArrow(partial(_write_range, qualified, manifest.record_bytes), schema)
+    index.write.parquet(f"{folder}/index")
     fs, root = _open_folder(qualified)
     with fs.open_output_stream(f"{root}/{_MANIFEST}") as file:
         file.write(json.dumps(asdict(manifest), indent=2).encode())
@@ -164,6 +167,11 @@ def _records(sequences: DataFrame, manifest: Manifest) -> DataFrame:
     def slot_of(sequence_ids: pa.Array) -> pa.Array:
         return pa.array(permutation.forward(sequence_ids.to_numpy()))
 
+    @F.arrow_udf(BinaryType())
+    def compressed(records: pa.Array) -> pa.Array:
+        codec = pa.Codec(*_CODEC)
+        return pa.array([codec.compress(r.as_buffer(), asbytes=True) for r in records], pa.binary())
+
     padding = F.lit(manifest.pad_id.to_bytes(manifest.width, "little"))
     record = F.when(
         F.length("token_ids") <= manifest.record_bytes,
@@ -174,32 +182,31 @@ def _records(sequences: DataFrame, manifest: Manifest) -> DataFrame:
         "sequence_id",
         "doc_ids",
         F.expr(f"length(token_ids) div {manifest.width}").alias("n_tokens"),
-        record.alias("record"),
+        F.crc32(record).alias("crc32"),
+        compressed(record).alias("record"),
     )
     return slotted.select(
         "slot",
         F.expr(f"slot div {manifest.shard_sequences}").alias("shard"),
         (F.col("slot") % manifest.shard_sequences * manifest.record_bytes).alias("byte_offset"),
-        "sequence_id",
-        "doc_ids",
-        "n_tokens",
-        F.crc32("record").alias("crc32"),
-        "record",
+        *slotted.columns[1:],
     )
 
 
-def _write_range(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_range(
+    folder: str, record_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Write each shard under a name of this attempt's own, and rename it once it is whole.
 
     A retried or speculative task writes the same bytes, so it doesn't matter which rename is last.
     """
-    fs, root = _open_folder(folder)
+    (fs, root), codec = _open_folder(folder), pa.Codec(*_CODEC)
     for shard, parts in groupby(_cut_at_shards(batches), lambda part: part["shard"][0].as_py()):
         unfinished = f"{root}/_{shard_name(shard)}.{uuid.uuid4().hex}"
         with fs.open_output_stream(unfinished, buffer_size=1 << 20) as file:
             for part in parts:
                 for record in part["record"]:
-                    file.write(record.as_buffer())
+                    file.write(codec.decompress(record.as_buffer(), record_bytes))
                 yield part.drop_columns("record")
         fs.move(unfinished, f"{root}/{shard_name(shard)}")
 
