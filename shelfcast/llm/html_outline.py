@@ -81,9 +81,8 @@ class _Outliner(HTMLParser):
             self.handle_endtag(self._open_blocks[-1].tag)
         if tag in _VOID:
             return
-        parent = self._open[-1]
-        element = parent.child(tag, dict(attrs), len(self.blocks))
-        is_inline_furniture = tag not in _BLOCKS and element.furniture != parent.furniture
+        element = self._open[-1].child(tag, dict(attrs), len(self.blocks))
+        is_inline_furniture = tag not in _BLOCKS and element.furniture is not None
         element.unread |= tag in _UNREAD or is_inline_furniture
         self._open.append(element)
         self._n_open[tag] += 1

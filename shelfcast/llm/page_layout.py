@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 # A block's standing, from least to most likely to be the main text.
@@ -19,14 +20,13 @@ _FURNITURE_NAME = re.compile(
     r"|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share"
     r"|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
 )
-_FURNITURE_CAPTION = re.compile(
-    r"(?i)(?:\d+ )?(?:(?:reader )?comments?|replies|advertisement|related(?: \w+)?)[\s:(\d)]*"
-)
+_FURNITURE_CAPTION = re.compile(r"(?i)(\d+ )?((reader )?comments?|replies|related( \w+)?)[ :(\d)]*")
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 
 
 @dataclass(eq=False)
 class Element:
-    """An element, what it inherits from those around it, and the blocks from `start` to `end`."""
+    """An element, its region, the kind of `furniture` it is, and its blocks, `start` to `end`."""
 
     tag: str
     classes: str | None = None
@@ -38,24 +38,18 @@ class Element:
 
     def child(self, tag: str, attributes: dict[str, str | None], start: int) -> "Element":
         classes, role = attributes.get("class"), attributes.get("role")
-        child = Element(tag, classes, self.region, self.furniture, self.unread, start)
+        child = Element(tag, classes, self.region, unread=self.unread, start=start)
         if tag == "article" or attributes.get("itemprop") == "articleBody":
             child.region = ARTICLE
         elif "main" in (tag, role):
             child.region = max(self.region, MAIN)
-        # An article's own header holds its title, and some sites wrap the whole page in a form.
-        is_title = tag == "h1" and self.furniture == "header" and self.region >= MAIN
-        if is_title or (child.region > self.region and self.furniture == "form"):
-            child.furniture = None
-
-        kind = tag if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES else None
+        if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
+            child.furniture = tag
         if attributes and tag not in ("html", "body", "main", "h1"):
             if named := _FURNITURE_NAME.search(f"{classes} {attributes.get('id')}".lower()):
-                kind = named[1] or "named"
+                child.furniture = child.furniture or named[1] or "named"
             style = (attributes.get("style") or "").replace(" ", "")
             child.unread |= "hidden" in attributes or "display:none" in style
-        if kind and self.furniture in (None, "form"):
-            child.furniture = kind
         return child
 
 
@@ -74,11 +68,7 @@ class Block(NamedTuple):
 
 def rank_blocks(blocks: list[Block], elements: list[Element]) -> tuple[list[int], list[bool]]:
     """Each block's standing, and if it is part of the story. Inner `elements` come before outer."""
-    standings = [FURNITURE if b.element.furniture else b.element.region for b in blocks]
-    for element in elements:
-        if element.tag in ("div", "section") and _has_furniture_caption(blocks[element.start]):
-            standings[element.start : element.end] = [FURNITURE] * (element.end - element.start)
-
+    standings = _marked_standings(blocks, elements)
     best = max([UNMARKED, *standings])
     prose = Counter()
     for block, standing in zip(blocks, standings):
@@ -99,8 +89,31 @@ def rank_blocks(blocks: list[Block], elements: list[Element]) -> tuple[list[int]
     return [FURNITURE if menu else standing for menu, standing in zip(is_menu, standings)], in_story
 
 
-def _has_furniture_caption(first: Block) -> bool:
-    return not first.is_headline and bool(_FURNITURE_CAPTION.fullmatch(first.text))
+def _marked_standings(blocks: list[Block], elements: list[Element]) -> list[int]:
+    """Each block's region, unless an element around it is furniture."""
+    standings = [block.element.region for block in blocks]
+    n_headlines = [0, *accumulate(block.is_headline and not block.is_links for block in blocks)]
+    n_in_main = [0, *accumulate(standing == MAIN for standing in standings)]
+    captions = {
+        n
+        for n, block in enumerate(blocks)
+        if block.element.tag in _SUBHEADINGS and _FURNITURE_CAPTION.fullmatch(block.text)
+    }
+    for element in elements:
+        start, end, kind = element.start, element.end, element.furniture
+        if start in captions and end > start + 1:
+            captions.remove(start)
+            kind = kind or "named"
+        # Some sites wrap the whole page in a form, or in an element named like "sidebar-layout".
+        is_wrapper = n_headlines[start] < n_headlines[end] or (
+            element.region == UNMARKED and n_in_main[start] < n_in_main[end]
+        )
+        if kind and not (is_wrapper and kind in ("form", "named")):
+            holds_title = kind == "header" and element.region >= MAIN
+            for n in range(start, end):
+                if not (holds_title and blocks[n].is_headline):
+                    standings[n] = FURNITURE
+    return standings
 
 
 def _headlined_part(

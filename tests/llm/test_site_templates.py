@@ -81,6 +81,8 @@ def test_markup_decides_where_nothing_recurs(spark):
         "<div><p>Story</p><div><h3>2 Comments</h3><p>A far longer opinion</p></div></div>": "Story",
         "<article><p>A long teaser</article><article><h1>T</h1><p>Short</article>": "T\nShort",
         "<main><h1>T</h1><div>stray</div><article><p><a>Linked</a></article></main>": "T\nLinked",
+        "<div class=sidebar-layout><h1>T</h1><p>Kept<div class=sidebar>Gone</div></div>": "T\nKept",
+        "<div><div><h2>Related</h2><p>Other</div><div><p>The story</div></div>": "The story",
         "<div>" * 5000 + "deep": "deep",
         "".join(f"<p>{text}" for text in long): "\n".join(long),
     }
