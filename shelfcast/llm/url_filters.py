@@ -58,11 +58,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         urls.path("url").alias("path"),
         urls.address("url").alias("node"),
     )
+    book = _RuleBook(rules)
     with scratch_scope(pages.sparkSession) as keep:
-        book = _RuleBook(rules)
-        ruled = keep(book.best_fits(located))
         tainted = keep(_aliases_of_blocked(links, book))
-    judged = lookup(lookup(located, ruled, ["host", "path"]), tainted, ["node"])
+    judged = lookup(book.with_best_fit(located), tainted, ["node"])
     inherited = F.when(F.col("action").isNull(), F.regexp_replace("blocked", "^://", ""))
     verdict = F.coalesce("action", F.when(inherited.isNull(), "allow").otherwise("block"))
     decision = verdict.alias("verdict"), inherited.alias("blocked_alias")
@@ -102,24 +101,30 @@ class _RuleBook:
         depth = F.max(F.size(F.split("domain", r"\.")))
         self._most_labels = self._prefix_lengths.agg(depth).first()[0] or 1
 
-    def best_fits(self, places: DataFrame) -> DataFrame:
-        """The longest `rule` that fits each `host` and `path`, and its `action`.
+    def with_best_fit(self, rows: DataFrame) -> DataFrame:
+        """Add the longest `rule` that fits each row's `host` and `path`, and its `action`.
 
         A rule fits its own host and all subdomains, for paths that start with its path. Between
-        equally long rules, allow wins.
+        equally long rules, allow wins. A row's candidates are reduced before the one shuffle.
         """
         domains = [F.substring_index("host", ".", -n) for n in range(1, self._most_labels + 1)]
-        by_domain = places.select("host", "path").distinct()
-        by_domain = by_domain.withColumn("domain", F.explode(F.array_distinct(F.array(*domains))))
-        prefixes = F.transform("lengths", lambda length: F.left("path", length))
-        by_prefix = lookup(by_domain, self._prefix_lengths, ["domain"], "inner").select(
-            "host", "path", "domain", F.explode(F.array_distinct(prefixes)).alias("prefix")
+        # The null domain fits nothing. It keeps rows without a rule, and counts repeated rows.
+        by_domain = rows.withColumn("domain", F.explode(F.array(F.lit(None), *domains)))
+        by_prefix = lookup(by_domain, self._prefix_lengths, ["domain"]).withColumn(
+            "prefix", F.explode_outer(F.transform("lengths", lambda length: F.left("path", length)))
         )
-        fitting = lookup(by_prefix, self._rules, ["domain", "prefix"], "inner")
         rule = F.concat("domain", "prefix")
-        best = F.min(F.struct(-F.length(rule), "action", rule.alias("rule"))).alias("best")
-        fits = fitting.groupBy("host", "path").agg(best)
-        return fits.select("host", "path", "best.rule", "best.action")
+        merit = F.struct(-F.length(rule), "action", rule.alias("rule"))
+        fits = (
+            lookup(by_prefix, self._rules, ["domain", "prefix"])
+            .groupBy(*rows.columns)
+            .agg(
+                F.min(F.when(F.col("action").isNotNull(), merit)).alias("best"),
+                F.count_if(F.col("domain").isNull()).cast("int").alias("n_rows"),
+            )
+        )
+        repeated = fits.withColumn("best", F.explode(F.array_repeat("best", "n_rows")))
+        return repeated.select(*rows.columns, "best.rule", "best.action")
 
 
 def _aliases_of_blocked(links: DataFrame, book: _RuleBook) -> DataFrame:
@@ -128,8 +133,7 @@ def _aliases_of_blocked(links: DataFrame, book: _RuleBook) -> DataFrame:
         materialize(links).select(urls.address("source"), urls.address("target")).toDF("a", "b")
     )
     located = members.withColumns({"host": urls.host("node"), "path": urls.path("node")})
-    blocks = materialize(book.best_fits(located).where(F.col("action") == "block"))
-    blocked = lookup(located, blocks, ["host", "path"], "left_semi")
+    blocked = book.with_best_fit(located).where(F.col("action") == "block")
     origins = materialize(blocked.groupBy("component").agg(F.min("node").alias("blocked")))
     return lookup(members, origins, ["component"], "inner").select("node", "blocked")
 
