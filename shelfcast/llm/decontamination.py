@@ -27,6 +27,7 @@ def contamination_report(
     `item_ids` (sorted and distinct) and `passages` (each a `start` and `end` in words). With
     `slop`, a window also occurs where up to that many words were put into it. Benchmark rows that
     share an id are one item; one without an id causes hits but is not listed. Null has no words.
+    Repeated rows are each reported, other columns are ignored, and an empty benchmark hits nothing.
     """
     with scratch_scope(docs.sparkSession) as keep:
         index = materialize(phrase_index.build_index(docs))

@@ -19,7 +19,8 @@ def drop_repeated_lines(
 
     A line's key is the line without ASCII white space at its ends and with A to Z lower-cased. Keys
     of fewer than `min_length` characters are never dropped. The other lines stay as they are, in
-    order. Every row is kept, even if it loses all its lines, and a null text stays null.
+    order. Every row is kept, even if it loses all its lines, and a null text stays null. A repeated
+    row counts as one document. Other columns stay as they are, and no rows give no rows.
 
     With `counts`, the columns `n_lines` (before dropping; 1 for null) and `n_dropped` are added.
     """

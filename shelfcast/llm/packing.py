@@ -48,7 +48,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     Pieces have a `doc_id`, a `piece` and a `length` from 1 to `capacity`; any other length is an
     error. Other columns are carried through the one shuffle. Repeated rows are each packed, and
-    equal lengths are placed in an order that follows from their ids.
+    equal lengths are placed in an order that follows from their ids. No pieces give no rows.
     """
     spark = pieces.sparkSession
     pieces = materialize(pieces, compression="zstd")

@@ -44,7 +44,8 @@ def top_k(
 
     Every row of the corpus is a candidate, even with a score of zero or less, and ties go to the
     smaller id. Rows with a null id, terms or weights take no part. Of rows that share an id, the
-    least vector counts. Scores are exact as long as they fit into 64 bits.
+    least vector counts. Scores are exact as long as they fit into 64 bits. Other columns are
+    ignored, and if either side is empty, so is the result.
     """
     queries, corpus = _one_row_per_id(queries), _one_row_per_id(corpus)
     n_query_blocks = max(1, math.ceil(queries.count() / block_rows))

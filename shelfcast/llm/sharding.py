@@ -67,7 +67,7 @@ class ShardTree:
     levels: list[list[Split]]
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add every row's `shard`, without moving the row."""
+        """Add every row's `shard`, without moving the row or touching its other columns."""
         keys = _keys(rows, self.axes, self.id_column)
         points = rows.select(F.struct("*").alias("row"), keys, F.lit(0).alias("node"))
         for splits in self.levels:

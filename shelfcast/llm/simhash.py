@@ -55,8 +55,9 @@ def near_duplicate_groups(
     """Give each row its `doc_id`, `fingerprint` and `component_id`.
 
     Documents are linked if their fingerprints differ in `max_distance` bits or fewer. The component
-    is the least id that a document reaches, and is null only if all those ids are. Texts without
-    words all have the same fingerprint, so they form a group.
+    is the least id that a document reaches, and is null only if all those ids are. Null texts and
+    those without words all have the same fingerprint, so they form a group. Repeated rows are each
+    returned, other columns are ignored, and no rows give no rows.
     """
     groups = _with_keepers(docs, shingle_words, max_distance)
     component_id = F.col("keeper.document.doc_id").alias("component_id")
@@ -66,7 +67,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep one row of each group of `near_duplicate_groups`: one with the least id, nulls last."""
+    """Keep one row of each group of `near_duplicate_groups`: one with the least id, nulls last.
+
+    Of a repeated row, one copy stays. Kept rows have all their columns, whatever these are named.
+    """
     with scratch_scope(docs.sparkSession) as keep:
         is_keeper = (F.col("document") == F.col("keeper.document")).alias("is_keeper")
         counted = _with_keepers(docs, shingle_words, max_distance).groupBy("document", is_keeper)

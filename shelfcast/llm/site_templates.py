@@ -52,6 +52,7 @@ def extract_main_text(
     and white space collapsed. It is empty for null HTML. Broken markup is read as far as it goes.
     Copies of an article count as one page, so they never turn it into template. A page without a
     host has no template. Without `use_markup`, all visible text outside the template is kept.
+    Repeated rows are each returned, other columns are ignored, and no pages give no rows.
     """
     outlines = materialize(_outlines(pages), compression="zstd")
     outlines = outlines.withColumn("site", F.nullif(urls.host("url"), F.lit("")))

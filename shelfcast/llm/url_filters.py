@@ -47,7 +47,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     have been crawled. `blocked_alias` is the least blocked address that passed its verdict on.
 
     A null or malformed URL has an empty host and path, no rule and no aliases. Repeated pages are
-    each judged.
+    each judged, other columns are ignored, and without rules everything is allowed.
     """
     links = declared_aliases(pages)
     if redirects is not None:

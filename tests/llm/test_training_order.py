@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -99,3 +100,19 @@ def test_no_sequences_give_an_empty_output_that_is_not_overwritten(spark, token_
 def test_ids_that_would_leave_a_slot_empty_are_refused(spark, token_format, tmp_path, ids):
     with pytest.raises(ValueError, match="gapless"):
         write(table(spark, [(n, [], b"") for n in ids], SEQUENCES), tmp_path, token_format)
+
+
+def test_a_task_that_is_lost_midway_leaves_no_partial_shard_for_its_retry(tmp_path):
+    records = [bytes([n]) * 8 for n in range(4)]
+    shuffled = [pa.compress(record, "zstd", asbytes=True) for record in records]
+    batches = pa.table({"shard": [0, 0, 1, 1], "record": shuffled}).to_batches(3)
+
+    def lost_after_one_batch():
+        yield batches[0]
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        list(training_order._write_range(str(tmp_path), 8, lost_after_one_batch()))
+    assert shard_bytes(tmp_path) == [b"".join(records[:2])]
+    list(training_order._write_range(str(tmp_path), 8, iter(batches)))
+    assert shard_bytes(tmp_path) == [b"".join(records[:2]), b"".join(records[2:])]
