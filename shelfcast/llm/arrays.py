@@ -46,3 +46,8 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         held.append(batch.slice(last_group))
     if held:
         yield pa.concat_batches(held)
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. Workers outlive their task, and idle ones hold memory too."""
+    pa.default_memory_pool().release_unused()

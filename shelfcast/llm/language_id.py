@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounded_slices, offsets_of, run_starts
+from shelfcast.llm.arrays import bounded_slices, offsets_of, release_memory, run_starts
 from shelfcast.llm.documents import utf8
 from shelfcast.llm.scripts import N_SCRIPTS, Vocabulary, Words, WordSplitter
 
@@ -151,6 +151,7 @@ def _identification(
             chunks = _decoded_chunks(texts, by_length, chunk_bytes)
             found = [label(chunk, splitter.split(chunk)) for chunk in chunks]
             yield pa.concat_arrays(found).take(np.argsort(by_length))
+        release_memory()
 
     return (identify.asNondeterministic() if evaluate_once else identify)(utf8("text"))
 
@@ -194,6 +195,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 letter_uses = np.repeat(uses, np.diff(vocabulary.offsets))
                 for features in _gram_features(vocabulary):
                     counts[:_N_FEATURES] += np.bincount(features, letter_uses, _N_FEATURES)
+    release_memory()
     for language, counts in totals.items():
         seen = np.flatnonzero(counts)
         yield pa.record_batch(

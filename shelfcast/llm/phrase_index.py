@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounded_slices, offsets_of, run_starts
+from shelfcast.llm.arrays import bounded_slices, offsets_of, release_memory, run_starts
 from shelfcast.llm.documents import KEY_TYPE, ascii_lower, document_key, utf8
 from shelfcast.llm.postings import PostingLists
 from shelfcast.operators.joins import lookup
@@ -51,6 +51,7 @@ def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFram
             for part in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), segment_bytes):
                 segment += 1
                 yield _index_segment(segment, batch[part])
+        release_memory()
 
     return docs.select(document_key(), utf8("text").alias("text")).mapInArrow(
         index_partition, _SCHEMA

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from shelfcast.llm.arrays import bounded_slices
+from shelfcast.llm.arrays import bounded_slices, release_memory
 from shelfcast.llm.encoders import Encoder, make_encoder
 
 EncodedDocuments = Iterator[tuple[int | None, bytes]]
@@ -69,6 +69,7 @@ def map_token_ids(
         encoded = _encode_documents(batches, state["encoder"], token_format)
         for rows in batched(make_rows(encoded), _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*rows)), schema=fields)
+        release_memory()
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(encode_partition, schema)
