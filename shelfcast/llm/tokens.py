@@ -19,7 +19,7 @@ from shelfcast.llm.encoders import Encoder, make_encoder
 EncodedDocuments = Iterator[tuple[int | None, bytes]]
 
 _ROWS_PER_BATCH = 512
-_TEXT_BYTES_PER_STEP = 16 << 20
+_TEXT_BYTES_PER_STEP = 6 << 20
 
 
 @dataclass(frozen=True)
