@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import errors
 from shelfcast.operators.joins import join_calendar, lookup
 from shelfcast.operators.series import daily_sales
 from shelfcast.sources.schemas import SERIES_KEYS
+from shelfcast.sources.scratch import materialize
 
 _SERIES_DAY = (*SERIES_KEYS, "ds")
 
@@ -27,17 +28,15 @@ def pair_with_daily_sales(predictions: DataFrame, runs: DataFrame, actuals: Data
 
 def pair_with_series(predictions: DataFrame, runs: DataFrame, sales: DataFrame) -> DataFrame:
     """Like `pair_with_actuals`, but an empty day between a series' first and last date has y 0."""
-    spans = sales.groupBy(*SERIES_KEYS).agg(
-        F.min("date").alias("_first"), F.max("date").alias("_last")
-    )
+    days = materialize(_predicted_days_and_rest(predictions, sales))
+    spans = days.groupBy(*SERIES_KEYS).agg(*_span("_first", "_last"))
     inside = (
         lookup(runs.select("run_id", *SERIES_KEYS), spans, SERIES_KEYS, "inner")
         .join(predictions.where(F.col("yhat").isNotNull()).distinct(), "run_id")
         .where(F.col("ds").between(F.col("_first"), F.col("_last")))
         .drop("_first", "_last")
     )
-    actuals = _actuals_on_predicted_days(predictions, sales)
-    return lookup(inside, actuals, _SERIES_DAY).fillna({"y": 0.0})
+    return lookup(inside, days.select(*_SERIES_DAY, "y"), _SERIES_DAY).fillna({"y": 0.0})
 
 
 def with_error_terms(pairs: DataFrame) -> DataFrame:
@@ -84,3 +83,23 @@ def _actuals_on_predicted_days(predictions: DataFrame, sales: DataFrame) -> Data
     # Runs predict a few weeks of a history of years; the other days are dropped before any shuffle.
     dates = predictions.select(F.col("ds").alias("date")).distinct()
     return daily_sales(join_calendar(sales, dates, how="left_semi"), SERIES_KEYS)
+
+
+def _predicted_days_and_rest(predictions: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per series: `y` on each predicted day `ds`, and one row with a null `ds` for all other days.
+
+    Every row has its `_first` and `_last` date. The other days are merged before any shuffle.
+    """
+    dates = predictions.select("ds", F.col("ds").alias("date")).distinct()
+    posting = [F.when(F.col("ds").isNotNull(), F.col(name)).alias(name) for name in ("id", "sales")]
+    return (
+        join_calendar(sales, dates)
+        .groupBy(*_SERIES_DAY, *posting)
+        .agg(*_span("date", "date"))
+        .groupBy(*_SERIES_DAY)
+        .agg(F.sum("sales").alias("y"), *_span("_first", "_last"))
+    )
+
+
+def _span(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias("_first"), F.max(last).alias("_last")]
