@@ -14,7 +14,8 @@ from shelfcast.operators.joins import lookup
 from shelfcast.operators.metrics import forecast_metrics
 from shelfcast.operators.series import TRAIN_RATIO, split_summary, trainable
 from shelfcast.plans.time_series import load_series
-from shelfcast.sources.schemas import FAMILY_KEYS, SERIES_KEYS, STORE_KEYS
+from shelfcast.plans.tracking import record_winners
+from shelfcast.sources.schemas import FAMILY_KEYS, SERIES_KEYS, STORE_KEYS, InputError
 from shelfcast.sources.scratch import materialize, releases_scratch, scratch_folder
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import SourceTables
@@ -62,17 +63,26 @@ def run_total_forecast(
     return forecast
 
 
+@releases_scratch
 def run_model_fit(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
     keys: Sequence[str] = SERIES_KEYS,
     train_share: float = TRAIN_RATIO,
+    code_version: str | None = None,
 ) -> DataFrame:
-    """Fit the additive model to every series' training days; publishes and returns `models`."""
-    series = load_series(spark, input_dir, keys, train_share)
-    with TableStore(spark, output_dir).commit() as commit:
-        return commit.replace("models", additive.fit(series, keys))
+    """Fit the additive model to every series' training days; publishes and returns `models`.
+
+    Given a `code_version`, the models are also recorded as runs, ready for scoring and promotion.
+    """
+    _check_recordable(keys, code_version)
+    series, store = load_series(spark, input_dir, keys, train_share), TableStore(spark, output_dir)
+    with store.commit() as commit:
+        models = commit.replace("models", additive.fit(series, keys))
+    if code_version:
+        record_winners(store, SourceTables(spark, input_dir), models, code_version, 1, train_share)
+    return models
 
 
 @releases_scratch
@@ -107,13 +117,17 @@ def run_grid_search(
     output_dir: str,
     keys: Sequence[str] = STORE_KEYS,
     train_share: float = TRAIN_RATIO,
+    code_version: str | None = None,
 ) -> DataFrame:
     """Search the prior grid for every series that varies in training.
 
     Publishes the winners, fitted on training days only, as `models`, and returns `candidates`.
+    Given a `code_version`, the winners of a search by store and family are also recorded as runs.
     """
+    _check_recordable(keys, code_version)
     series = trainable(load_series(spark, input_dir, keys, train_share), 2)
-    fitted = materialize(additive.tune(series, keys))
+    grid, store = additive.parameter_grid(), TableStore(spark, output_dir)
+    fitted = materialize(additive.tune(series, keys, grid))
     scores = fitted.select(
         *keys,
         "candidate_id",
@@ -122,9 +136,13 @@ def run_grid_search(
         F.col("test_rmse").alias("rmse"),
         "is_best",
     )
-    with TableStore(spark, output_dir).commit() as commit:
-        winners = fitted.where("is_best").drop("is_best")
-        return commit.replace_all({"models": winners, "candidates": scores})["candidates"]
+    winners = fitted.where("is_best").drop("is_best")
+    with store.commit() as commit:
+        published = commit.replace_all({"models": winners, "candidates": scores})
+    if code_version:
+        tables = SourceTables(spark, input_dir)
+        record_winners(store, tables, winners, code_version, len(grid), train_share)
+    return published["candidates"]
 
 
 @releases_scratch
@@ -246,6 +264,11 @@ def forecast_with_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFr
     return run_series_forecasts(spark, data_dir, output_dir, FAMILY_KEYS, all_holidays=True)
 
 
+def _check_recordable(keys: Sequence[str], code_version: str | None) -> None:
+    if code_version and set(keys) != set(SERIES_KEYS):
+        raise InputError(f"Runs can be recorded only with the keys {' and '.join(SERIES_KEYS)}.")
+
+
 def _holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendars.day_type_calendar(SourceTables(spark, data_dir)["holiday_events"])
 

@@ -42,10 +42,8 @@ def run_tracked_training(
     split = series_ops.chronological_split(series, train_share)
     candidates = additive.parameter_grid() if tune else [additive.Priors()]
     fits = additive.tune(split, SERIES_KEYS, candidates)
-    notes = f"Best of {len(candidates)} on the first {train_share} of the series' days."
-    runs = RunLog(store, tables).record_additive_fits(
-        fits.where("is_best"), code_version, data_version([sales.distinct()]), notes
-    )
+    winners = fits.where("is_best")
+    runs = record_winners(store, tables, winners, code_version, len(candidates), train_share)
     scores = run_metrics(store.read("run_predictions"), runs, sales).drop("params")
     periods = store.read("saved_models").drop(*SERIES_KEYS)
     return (
@@ -91,6 +89,20 @@ def run_backtest(
     return log.select(*columns)
 
 
+def record_winners(
+    store: TableStore,
+    tables: SourceTables,
+    winners: DataFrame,
+    code_version: str,
+    n_candidates: int,
+    train_share: float,
+) -> DataFrame:
+    """Record, once, the model chosen for each store and family of the history; returns the runs."""
+    notes = f"Best of {n_candidates} on the first {train_share} of the series' days."
+    version = data_version([tables["sales_history"].distinct()])
+    return RunLog(store, tables).record_additive_fits(winners, code_version, version, notes)
+
+
 def publish_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run that training records for every store and family, with its lineage and errors."""
     return run_tracked_training(spark, data_dir, scratch_folder(spark))

@@ -5,8 +5,9 @@ import json
 import numpy as np
 import pytest
 
-from shelfcast.plans import monitoring, releases, scoring, tracking
+from shelfcast.plans import evaluation, forecasting, monitoring, releases, scoring, tracking
 from shelfcast.sources import filesystem
+from shelfcast.sources.schemas import SERIES_KEYS, InputError
 from shelfcast.sources.store import TableStore
 from shelfcast.streaming import live_monitor
 from tests import planted
@@ -44,6 +45,31 @@ def test_published_runs_feed_scoring_promotion_drift_and_the_audit(spark, inputs
     assert rows_of(scoring.score_forecast_requests(spark, layered), "run_id") == [(2,)]
 
 
+@pytest.mark.parametrize("job", [forecasting.run_model_fit, forecasting.run_grid_search])
+def test_a_model_fitted_with_a_code_version_answers_requests(spark, inputs, output, job):
+    folder = write_tables(
+        inputs,
+        sales_history=series_rows(planted.START, {(1, "A"): SALES, (2, "flat"): [3] * 9}),
+        forecast_requests=[(1, DAYS[1000], 1, "A", 0)],
+    )
+
+    job(spark, folder, output, keys=SERIES_KEYS, code_version="v1")
+
+    store, layered = TableStore(spark, output), [output, folder]
+    assert rows_of(store.read("model_runs"), "run_id", "family", "code_version") == [(1, "A", "v1")]
+    exact, _ = planted.exact_additive_fit(DAYS, SALES, 1000)
+    answers = scoring.score_forecast_requests(spark, layered)
+    assert rows_of(answers, "run_id", "yhat") == [(1, pytest.approx(exact[1000], rel=0.05))]
+    own_error = store.read("models").where("family = 'A'").first().test_rmse
+    holdout = evaluation.holdout_metrics(spark, layered)
+    assert rows_of(holdout, "n_days", "rmse") == [(250, pytest.approx(own_error))]
+
+
+def test_models_of_whole_stores_cannot_be_recorded_as_runs(spark, inputs, output):
+    with pytest.raises(InputError, match="store_nbr and family"):
+        forecasting.run_grid_search(spark, str(inputs), output, code_version="v1")
+
+
 def test_a_monitor_takes_up_the_baselines_of_later_trainings(spark, inputs, output):
     for run_id in (1, 2):
         point = run_id, moment("2023-09-01 20:00"), run_id, 1, "A", 50.0, 54.0
