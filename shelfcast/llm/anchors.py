@@ -8,6 +8,9 @@ its nearest anchor.
 If two fingerprints differ in at most `threshold` bits, then by the triangle inequality each lies
 within the covering radius plus the threshold of the other's home, with the threshold shared between
 the two blocks. So it is enough to send a fingerprint to the anchors within that reach.
+
+Whatever a fingerprint lies beyond an anchor's radius, it also differs from all that are at home
+there. Only the rest of the threshold, its allowance, is left for differences in the 18 free bits.
 """
 
 import numpy as np
@@ -42,7 +45,10 @@ class AnchorCode:
         self._first = offsets_of(self._n_within[:, -1])
 
     def within_reach(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per fingerprint and anchor: the fingerprint's position, the anchor, and if it is home."""
+        """Per fingerprint and anchor: the fingerprint's position, the anchor and the allowance.
+
+        The allowance is the whole threshold at the fingerprint's home, and less everywhere else.
+        """
         owner = np.arange(len(fingerprints))
         anchor = np.zeros_like(owner)
         allowance = np.full_like(owner, self._threshold)
@@ -55,7 +61,13 @@ class AnchorCode:
             messages = (words[owner] ^ self._flips[chosen]) >> _CHECK_BITS
             anchor = (np.repeat(anchor, counts) << _MESSAGE_BITS) | messages
             allowance = np.repeat(allowance, counts) - self._excess[chosen]
-        return owner, anchor, allowance == self._threshold
+        return owner, anchor, allowance
+
+
+def free_bit_masks(allowance: int) -> list[np.int64]:
+    """The free bits, cut into so many parts that `allowance` flips leave one part untouched."""
+    free_bits = np.int64(1) << np.arange(_BLOCKS * _BLOCK_BITS, 64)
+    return [np.bitwise_or.reduce(part) for part in np.array_split(free_bits, allowance + 1)]
 
 
 def _words_up_to_weight(weight: int) -> np.ndarray:

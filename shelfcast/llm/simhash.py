@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from shelfcast.concurrency import spread
-from shelfcast.llm.anchors import N_ANCHORS, AnchorCode
-from shelfcast.llm.arrays import run_starts, whole_groups
+from shelfcast.llm.anchors import N_ANCHORS, AnchorCode, free_bit_masks
+from shelfcast.llm.arrays import whole_groups
 from shelfcast.llm.components import Forest, connected_components
 from shelfcast.llm.documents import document_key, join_decisions, utf8
 from shelfcast.operators.joins import lookup
@@ -33,6 +33,8 @@ _HASHES_PER_STEP = 1 << 15
 _FINGERPRINTS_PER_STEP = 1024
 _FINGERPRINTS_PER_CELL = 8
 _VISITORS_PER_RESIDENT = 8
+# Stands in place of a visitor's allowance in the row of a fingerprint that resides at the anchor.
+_RESIDENT = -1
 
 
 def fingerprint(name: str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -92,12 +94,12 @@ def spanning_links(
     visitors, such that every resident still meets every visitor in one of them.
     """
     visits = spread(fingerprints.select("fingerprint"), "fingerprint").mapInArrow(
-        partial(_visit_anchors, max_distance), "anchor long, fingerprint long, resident boolean"
+        partial(_visit_anchors, max_distance), "anchor long, fingerprint long, allowance byte"
     )
     # Loads are counted for cells of several anchors, few enough to be summed before the shuffle.
     n_cells = min(N_ANCHORS, (fingerprints.count() // _FINGERPRINTS_PER_CELL) | 1)
     tiled = _tiled(visits.withColumn("cell", F.col("anchor") % n_cells), tile_residents)
-    gathered = spread(tiled, "tile").sortWithinPartitions("tile", F.desc("resident"))
+    gathered = spread(tiled, "tile").sortWithinPartitions("tile")
     return gathered.mapInArrow(partial(_compare_in_tiles, max_distance), "one long, other long")
 
 
@@ -138,19 +140,24 @@ def _visit_anchors(
     for batch in batches:
         for start in range(0, len(batch), _FINGERPRINTS_PER_STEP):
             prints = batch["fingerprint"].slice(start, _FINGERPRINTS_PER_STEP).to_numpy()
-            owner, anchor, is_home = code.within_reach(prints)
+            owner, anchor, allowance = code.within_reach(prints)
+            homes = anchor[allowance == max_distance]
+            yield _visits(homes, prints, np.full(len(prints), _RESIDENT))
             # Near fingerprints reach each other's homes, so meeting at the greater one is enough.
-            is_visit = anchor >= anchor[is_home][owner]
-            for chosen, resident in ((is_home, True), (is_visit, False)):
-                yield pa.record_batch(
-                    [anchor[chosen], prints[owner[chosen]], np.full(chosen.sum(), resident)],
-                    names=["anchor", "fingerprint", "resident"],
-                )
+            is_visit = anchor >= homes[owner]
+            yield _visits(anchor[is_visit], prints[owner[is_visit]], allowance[is_visit])
+
+
+def _visits(anchor: np.ndarray, prints: np.ndarray, allowance: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(
+        {"anchor": anchor, "fingerprint": prints, "allowance": allowance.astype(np.int8)}
+    )
 
 
 def _tiled(visits: DataFrame, tile_residents: int) -> DataFrame:
     """Lay a grid over each crowded anchor: a resident fills one row and a visitor one column."""
-    resident, n_rows, n_columns = F.col("resident"), F.col("n_rows"), F.col("n_columns")
+    resident = F.col("allowance") == _RESIDENT
+    n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
     grids = visits.groupBy("cell").agg(
         F.ceil(F.count_if(resident) / tile_residents).alias("n_rows"),
         F.ceil(F.count_if(~resident) / tile_residents / _VISITORS_PER_RESIDENT).alias("n_columns"),
@@ -163,7 +170,7 @@ def _tiled(visits: DataFrame, tile_residents: int) -> DataFrame:
     row = F.when(resident, F.pmod(lot, n_rows)).otherwise(copy)
     column = F.when(resident, copy).otherwise(F.pmod(lot, n_columns))
     tile = (row * n_columns + column) * N_ANCHORS + F.col("anchor")
-    return copies.select(tile.alias("tile"), "fingerprint", "resident")
+    return copies.select(tile.alias("tile"), "fingerprint", "allowance")
 
 
 def _compare_in_tiles(
@@ -172,21 +179,34 @@ def _compare_in_tiles(
     """Compare each tile's visitors with its residents, and return at most one link per row."""
     for batch in whole_groups(batches, "tile"):
         prints = batch["fingerprint"].to_numpy()
-        resident = batch["resident"].to_numpy(zero_copy_only=False)
-        starts = run_starts(batch["tile"].to_numpy())
-        sizes = np.diff(starts, append=len(batch))
-        residents_end = starts + np.add.reduceat(resident, starts, dtype=np.int64)
-
-        # All visitors of all tiles step through their residents together.
         forest, bits = Forest(len(batch)), prints.view(np.uint64)
-        visitors = np.flatnonzero(~resident)
-        hosts, ends = np.repeat(starts, sizes)[visitors], np.repeat(residents_end, sizes)[visitors]
-        while (waiting := hosts < ends).any():
-            visitors, hosts, ends = visitors[waiting], hosts[waiting], ends[waiting]
+        for visitors, hosts in _meetings(batch, max_distance):
             near = np.bitwise_count(bits[visitors] ^ bits[hosts]) <= max_distance
             forest.unite(visitors[near], hosts[near])
-            hosts += 1
-
         leaders = prints[forest.roots(np.arange(len(batch)))]
         linked = prints != leaders
         yield pa.record_batch([prints[linked], leaders[linked]], names=["one", "other"])
+
+
+def _meetings(batch: pa.RecordBatch, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair each visitor with those residents of its tile that its allowance doesn't rule out.
+
+    They agree with it on a whole part of the free bits, so sorting by that part lines them up.
+    """
+    tiles, prints, allowances = (column.to_numpy() for column in batch.columns)
+    # Numbered within the batch, a tile fits below the free bits.
+    tile = np.cumsum(np.diff(tiles, prepend=tiles[0]) != 0)
+    residents = np.flatnonzero(allowances == _RESIDENT)
+    for allowance in range(max_distance + 1):
+        allowed = np.flatnonzero(allowances == allowance)
+        for mask in free_bit_masks(allowance):
+            keys, sought = (tile[rows] | (prints[rows] & mask) for rows in (residents, allowed))
+            order = np.argsort(keys)
+            hosts, keys = residents[order], keys[order]
+            # All visitors of all tiles step through their residents together.
+            visitors = allowed
+            at, ends = (keys.searchsorted(sought, side) for side in ("left", "right"))
+            while (waiting := at < ends).any():
+                visitors, at, ends = visitors[waiting], at[waiting], ends[waiting]
+                yield visitors, hosts[at]
+                at += 1

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from shelfcast.llm import simhash
-from shelfcast.llm.anchors import AnchorCode
+from shelfcast.llm.anchors import AnchorCode, free_bit_masks
 from tests.llm import corpora
 from tests.llm.corpora import ODD_DOCUMENTS, components, documents, in_order, prose, rows_of, table
 
@@ -49,11 +49,33 @@ def test_a_fingerprint_reaches_the_home_of_any_near_one(threshold):
     ones = [rng.getrandbits(63) for _ in range(1500)]
     others = [flipped(rng, value, threshold, range(46)) for value in ones]
     owner, anchor, _ = code.within_reach(np.array(ones))
-    other_owner, other_anchor, is_home = code.within_reach(np.array(others))
+    other_owner, other_anchor, allowance = code.within_reach(np.array(others))
+    is_home = allowance == threshold
     assert other_owner[is_home].tolist() == list(range(1500))
     assert owner[anchor == other_anchor[is_home][owner]].tolist() == list(range(1500))
 
 
+@pytest.mark.parametrize("allowance", range(5))
+def test_flips_within_the_allowance_leave_a_part_of_the_free_bits_untouched(allowance):
+    masks = [int(mask) % 2**64 for mask in free_bit_masks(allowance)]
+    assert sum(masks) == 2**64 - 2**46
+    for bits in itertools.combinations(range(46, 64), allowance):
+        assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
+
+
+def test_lone_pairs_are_linked_however_their_flips_fall_on_covered_and_free_bits(spark):
+    rng, pairs = random.Random(4), {}
+    for n_covered, n_free, _ in itertools.product(range(5), range(5), range(60)):
+        one = rng.getrandbits(64)
+        other = flipped(rng, flipped(rng, one, n_covered, range(46)), n_free, range(46, 64))
+        pairs[frozenset((one - 2**63, other - 2**63))] = n_covered + n_free
+    prints = table(spark, [(value,) for pair in pairs for value in pair], "fingerprint long")
+
+    links = simhash.spanning_links(prints).collect()
+
+    assert set(map(frozenset, links)) == {pair for pair, n in pairs.items() if 1 <= n <= 3}
+
+
 def test_crowded_anchors_are_tiled_without_losing_a_link(spark):
     rng = random.Random(3)
     centres = [rng.getrandbits(63) for _ in range(100)]
