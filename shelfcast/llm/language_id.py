@@ -33,6 +33,9 @@ _MIN_SCRIPT_SHARE = 0.01
 # Texts are taken in chunks whose bytes, times the number of languages, stay below this.
 _CHUNK_CELLS = 8 << 20
 _MAX_CHUNK_BYTES = 2 << 20
+# A text is decoded in stretches side by side; beyond this many, they grow longer instead.
+_STRETCH_WORDS = 256
+_MAX_STRETCHES = 128
 _RESULT = "lang_pred string, score double, spans array<struct<start long, end long, lang string>>"
 
 
@@ -115,27 +118,54 @@ def best_labels(
     scores: np.ndarray, n_words: np.ndarray, log_priors: np.ndarray, switch_penalty: float
 ) -> np.ndarray:
     """The Viterbi path of many texts at once, from one row of language scores per word."""
-    longest_first = np.argsort(-n_words)
-    firsts = offsets_of(n_words)[longest_first]
-    steps = np.arange(n_words.max(initial=0))
-    n_running = np.searchsorted(-n_words[longest_first], -steps).tolist()
-    labels = np.empty(len(scores), np.int64)
-    stays = np.empty(scores.shape, bool)
-    # How far the best path that ends in each language lies behind the best path of all.
-    lag = np.tile(log_priors, (len(n_words), 1))
-    for step, n in enumerate(n_running):
-        at = firsts[:n] + step
-        stays[at] = lag[:n] >= -switch_penalty
-        totals = np.maximum(lag[:n], -switch_penalty) + scores[at]
-        labels[at] = totals.argmax(axis=1)
-        lag = totals - totals.max(axis=1, keepdims=True)
-    for step in range(len(n_running) - 1, 0, -1):
-        at = firsts[: n_running[step]] + step
-        stayed = at[stays[at, labels[at]]]
-        labels[stayed - 1] = labels[stayed]
+    is_last = np.zeros(len(scores), bool)
+    is_last[np.cumsum(n_words[n_words > 0]) - 1] = True
+    lags = _lags(scores, _stretch_starts(n_words), is_last, log_priors, switch_penalty)
+    labels, may_stay = lags.argmax(axis=1), lags >= -switch_penalty
+    # Only where several languages are within a switch of the best does the next word have a say.
+    is_open = (may_stay.sum(axis=1) > 1) & ~is_last
+    at = np.flatnonzero(is_open[:-1] & ~is_open[1:])
+    while at.size:
+        stayed = at[may_stay[at, labels[at + 1]]]
+        labels[stayed] = labels[stayed + 1]
+        at = at[is_open[at - 1]] - 1
     return labels
 
 
+def _stretch_starts(n_words: np.ndarray) -> np.ndarray:
+    """The first word of every text, and evenly spaced further words of the long ones."""
+    counts = np.minimum(-(-n_words // _STRETCH_WORDS), _MAX_STRETCHES)
+    text = np.repeat(np.arange(len(n_words)), counts)
+    nth = np.arange(len(text)) - offsets_of(counts)[text]
+    return offsets_of(n_words)[text] + nth * n_words[text] // counts[text]
+
+
+def _lags(
+    scores: np.ndarray,
+    starts: np.ndarray,
+    is_last: np.ndarray,
+    log_priors: np.ndarray,
+    switch_penalty: float,
+) -> np.ndarray:
+    """At each word, how far the best path that ends in each language lies behind the best of all.
+
+    Walks set out from all `starts` together, each as if its text began there. A walk runs on into
+    the next stretch and corrects it, until it finds the lags that it would write itself. A switch
+    caps what a lag can cost, so that is usually within a few words, and the result is exact.
+    """
+    lags = np.full(scores.shape, np.nan)
+    at, carried = starts, np.maximum(log_priors, -switch_penalty)
+    while at.size:
+        totals = carried + scores.take(at, axis=0)
+        totals -= totals.max(axis=1, keepdims=True)
+        carried = np.maximum(totals, -switch_penalty)
+        is_news = (carried != np.maximum(lags.take(at, axis=0), -switch_penalty)).any(axis=1)
+        lags[at] = totals
+        going_on = np.flatnonzero(is_news & ~is_last[at])
+        at, carried = at[going_on] + 1, carried.take(going_on, axis=0)
+    return lags
+
+
 def _identification(
     model: LanguageModel, switch_penalty: float, evaluate_once: bool = False
 ) -> Column:
@@ -146,7 +176,7 @@ def _identification(
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         splitter = WordSplitter()
         for texts in batches:
-            # A chunk takes as many steps as its longest text has words, so like goes with like.
+            # A chunk's longest text sets its number of steps, so like goes with like.
             by_length = np.argsort(pc.binary_length(texts).to_numpy())
             chunks = _decoded_chunks(texts, by_length, chunk_bytes)
             found = [label(chunk, splitter.split(chunk)) for chunk in chunks]

@@ -105,3 +105,29 @@ def test_the_path_is_the_best_of_all_labellings(n_words, penalty, seed):
     for own, path in zip(np.split(scores, cuts), np.split(labels, cuts)):
         best = max(total(own, other) for other in itertools.product(range(3), repeat=len(own)))
         assert total(own, path) == pytest.approx(best)
+
+
+def word_by_word_labels(scores, log_priors, penalty):
+    """The textbook Viterbi path of one text. On ties it stays, or takes the first language."""
+    totals, origins = log_priors, []
+    for word in scores:
+        switched = totals.max() - penalty
+        origins.append(np.where(totals >= switched, np.arange(len(totals)), totals.argmax()))
+        totals = np.maximum(totals, switched) + word
+    path = [totals.argmax()]
+    for origin in reversed(origins):
+        path.append(origin[path[-1]])
+    return path[::-1][1:]
+
+
+@pytest.mark.parametrize("penalty", [0.0, 10.0, 1e6])
+@pytest.mark.parametrize("evidence", [0.0, 1 / 64, 4.0])
+def test_long_texts_decoded_in_stretches_get_the_word_by_word_path(penalty, evidence):
+    n_words, log_priors = np.array([0, 1, 256, 257, 0, 3000, 34_000, 2]), np.array([-1, 0, -20.0])
+    scores = np.random.default_rng(1).integers(-3, 1, (n_words.sum(), 3)) * evidence
+
+    labels = language_id.best_labels(scores, n_words, log_priors, penalty)
+
+    texts = np.split(scores, np.cumsum(n_words))
+    paths = [word_by_word_labels(text, log_priors, penalty) for text in texts]
+    assert labels.tolist() == list(itertools.chain(*paths))
