@@ -16,12 +16,13 @@ _FURNITURE_ROLES = frozenset(
 )
 _FURNITURE_NAME = re.compile(
     r"(?<!\S)(?:(?:site|page|main|top|bottom|left|right|inline|user|reader|post|article)[-_]?)?"
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|(header)|masthead"
-    r"|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share"
-    r"|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
+    r"(?:ads?|advert\w*|banner|bread-?crumbs?|comments?|consent|cookies?|footer|(header)"
+    r"|mast-?head|menu|modal|nav|navbar|navigation|news-?letter|notice|pop-?up|promo|related"
+    r"|replies|share|side-?bar|social|sponsor\w*|subscribe|widget)(?![a-z])"
 )
 _FURNITURE_CAPTION = re.compile(r"(?i)(\d+ )?((reader )?comments?|replies|related( \w+)?)[ :(\d)]*")
 _SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
 @dataclass(eq=False)
@@ -33,6 +34,7 @@ class Element:
     region: int = UNMARKED
     furniture: str | None = None
     unread: bool = False
+    is_code: bool = False
     start: int = 0
     end: int = 0
 
@@ -45,10 +47,13 @@ class Element:
             child.region = max(self.region, MAIN)
         if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
             child.furniture = tag
+        child.is_code = self.is_code or tag in ("pre", "code")
         if attributes and tag not in ("html", "body", "main", "h1"):
-            if named := _FURNITURE_NAME.search(f"{classes} {attributes.get('id')}".lower()):
-                child.furniture = child.furniture or named[1] or "named"
-            style = (attributes.get("style") or "").replace(" ", "")
+            # In a listing, a span of the class "comment" only colours the syntax.
+            if not (self.is_code and tag == "span"):
+                named = _furniture_by_name(tag, classes or "", attributes.get("id") or "")
+                child.furniture = child.furniture or named
+            style = (attributes.get("style") or "").replace(" ", "").lower()
             child.unread |= "hidden" in attributes or "display:none" in style
         return child
 
@@ -89,6 +94,15 @@ def rank_blocks(blocks: list[Block], elements: list[Element]) -> tuple[list[int]
     return [FURNITURE if menu else standing for menu, standing in zip(is_menu, standings)], in_story
 
 
+def _furniture_by_name(tag: str, classes: str, element_id: str) -> str | None:
+    """The kind of furniture that a class or id names, whether as "ad-slot" or as "adSlot"."""
+    # A heading's id often spells out its text, so one like "social-history" says nothing.
+    if tag in _SUBHEADINGS and not _FURNITURE_NAME.fullmatch(element_id):
+        element_id = ""
+    named = _FURNITURE_NAME.search(_CAMEL_HUMP.sub("-", f"{classes} {element_id}").lower())
+    return named and (named[1] or "named")
+
+
 def _marked_standings(blocks: list[Block], elements: list[Element]) -> list[int]:
     """Each block's region, unless an element around it is furniture."""
     standings = [block.element.region for block in blocks]

@@ -83,6 +83,11 @@ def test_markup_decides_where_nothing_recurs(spark):
         "<main><h1>T</h1><div>stray</div><article><p><a>Linked</a></article></main>": "T\nLinked",
         "<div class=sidebar-layout><h1>T</h1><p>Kept<div class=sidebar>Gone</div></div>": "T\nKept",
         "<div><div><h2>Related</h2><p>Other</div><div><p>The story</div></div>": "The story",
+        "<article><h2 id=social-life>Social life</h2><p>a<h2 id=comments>Talk": "Social life\na",
+        "<article><pre>x = 1 <span class=comment># why</span></pre></article>": "x = 1 # why",
+        "<article><p>a</p><div class=commentList>b</div><div id=adSlot>c</div>"
+        "<div class=leftSideBar>d</div><div class=addressBook>e</div></article>": "a\ne",
+        "<p>Shown<p style='DISPLAY: None'>Hidden": "Shown",
         "<div>" * 5000 + "deep": "deep",
         "".join(f"<p>{text}" for text in long): "\n".join(long),
     }
