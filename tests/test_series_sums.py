@@ -20,3 +20,16 @@ def test_rows_of_many_tasks_are_summed_into_one_array_per_series(spark):
     ]
     total = series.sum_into_series(postings_of(spark), [], "sales", SPAN)
     assert rows_of(total, "values") == [([0, 5, 0, 4],)]
+
+
+def test_empty_days_are_filled_without_joining_a_calendar(spark, capsys):
+    days = series.daily_postings(postings_of(spark), ["family"], SPAN)
+    days.explain()
+    assert "Join" not in capsys.readouterr().out
+    empty = 0, None
+    expected = {"A": [empty, (5, 1.5), empty, (4, None)], "B": [empty, empty, (0, 5), empty]}
+    assert rows_of(days.drop("id")) == [
+        (family, day(START, offset), *values)
+        for family, own in expected.items()
+        for offset, values in enumerate(own)
+    ]
