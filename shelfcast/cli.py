@@ -17,6 +17,10 @@ from shelfcast.streaming.runner import StreamOptions
 
 # A job gets the flag for each of these parameters that it has.
 _JOB_FLAGS = {
+    "compression": {
+        "choices": ["auto", "none", "gzip"],
+        "help": "of the CSV files; auto means gzip above a million rows",
+    },
     "tune": {"action": "store_true", "help": "search the prior grid and keep the winner"},
     "all_holidays": {"action": "store_true", "help": "model all special days, not only Christmas"},
     "keys": {"nargs": "*", "metavar": "COLUMN", "help": "the columns that identify a series"},

@@ -9,28 +9,32 @@ from shelfcast.operators import encoding, enrichment
 from shelfcast.operators.cleaning import distinct_postings
 from shelfcast.operators.encoding import NUMERIC_FEATURES, FeatureEncoder
 from shelfcast.operators.enrichment import Dimensions
-from shelfcast.sources.csv_files import write_csv, write_records
+from shelfcast.sources.csv_files import choose_compression, write_csv, write_records
 from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.store import Commit, TableStore
 from shelfcast.sources.tables import SourceTables
 
 
-def run_preprocessing(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_preprocessing(
+    spark: SparkSession, input_dir: str, output_dir: str, compression: str = "auto"
+) -> DataFrame:
     """Clean the history and the requests, fit the encoders on the history, and encode both.
 
     Publishes the CSV folders `train_cleaned`, `train_encoded` and `test_encoded`, the `encoder`,
     and `rejected_requests`, whose family the history lacks. Returns both matrices in compact form,
-    with each row's set indicators listed by name.
+    with each row's set indicators listed by name. By default the CSV files of a large history are
+    compressed with gzip.
     """
     tables = SourceTables(spark, input_dir)
     dimensions = Dimensions.of(tables)
     requests = enrichment.cleaned_rows(tables["forecast_requests"], dimensions)
     cleaned = materialize(enrichment.cleaned_rows(tables["sales_history"], dimensions))
+    codec = choose_compression(cleaned, compression)
     with TableStore(spark, output_dir).commit() as commit:
         (train, test), _ = concurrently(
             spark,
-            lambda: _publish_matrices(commit, cleaned, requests),
-            lambda: write_csv(cleaned, commit.location("train_cleaned")),
+            lambda: _publish_matrices(commit, cleaned, requests, codec),
+            lambda: write_csv(cleaned, commit.location("train_cleaned"), compression=codec),
         )
     both = train.withColumn("dataset", F.lit("train")).unionByName(
         test.withColumn("dataset", F.lit("test")), allowMissingColumns=True
@@ -77,7 +81,7 @@ def fit_standard_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_matrices(
-    commit: Commit, cleaned: DataFrame, requests: DataFrame
+    commit: Commit, cleaned: DataFrame, requests: DataFrame, compression: str
 ) -> tuple[DataFrame, DataFrame]:
     encoder = FeatureEncoder.fit(cleaned)
     encoded_requests, indicators, _ = concurrently(
@@ -95,7 +99,7 @@ def _publish_matrices(
     for table, rows, target in (("train_encoded", train, ["sales"]), ("test_encoded", test, [])):
         fields = [*map(_field, leading), *encoder.indicator_fields(), *map(_field, target)]
         header = [*leading, *indicators, *target]
-        write_records(rows, F.concat_ws(",", *fields), header, commit.location(table))
+        write_records(rows, F.concat_ws(",", *fields), header, commit.location(table), compression)
     return train, test
 
 

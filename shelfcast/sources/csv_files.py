@@ -27,15 +27,29 @@ _DIALECT = {
 _MAX_RECORDS_PER_FILE = 2_000_000
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
+# Tables that a spreadsheet can open stay plain text.
+MAX_PLAIN_ROWS = 1_000_000
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
-def write_csv(df: DataFrame, path: str, mode: Literal["error", "append"] = "error") -> None:
+def choose_compression(df: DataFrame, compression: str) -> str:
+    """The given codec; for 'auto', gzip above `MAX_PLAIN_ROWS` rows and otherwise none."""
+    if compression != "auto":
+        return compression
+    return "gzip" if df.count() > MAX_PLAIN_ROWS else "none"
+
+
+def write_csv(
+    df: DataFrame, path: str, mode: Literal["error", "append"] = "error", compression: str = "none"
+) -> None:
     """Write a CSV folder with a header. Null and empty text both become an empty field."""
     writer = df.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_MAX_RECORDS_PER_FILE)
-    writer.csv(path, mode)
+    writer.options(**_FAST_GZIP).csv(path, mode, compression)
 
 
-def write_records(df: DataFrame, record: Column, header: Iterable[str], path: str) -> None:
+def write_records(
+    df: DataFrame, record: Column, header: Iterable[str], path: str, compression: str = "none"
+) -> None:
     """Write a new CSV folder from ready-made records, with a header in every file.
 
     This is for tables with too many fields to plan as a column each.
@@ -47,12 +61,12 @@ def write_records(df: DataFrame, record: Column, header: Iterable[str], path: st
     records = no_record.union(df.select(record)).toDF("record")
     opens_file = F.monotonically_increasing_id() % (1 << _ROW_BITS) == 0
     lines = records.select(F.concat_ws("\n", F.when(opens_file, quoted), "record"))
-    lines.write.options(maxRecordsPerFile=0, compression="none").text(path)
+    lines.write.options(**_FAST_GZIP, maxRecordsPerFile=0, compression=compression).text(path)
 
     # The CSV writer would quote each record as one field, and the text writer's suffix is fixed.
-    written = [f"{path}/{name}" for name in filesystem.list_names(spark, path)]
-    stems = [file.removesuffix(".txt") for file in written if file.endswith(".txt")]
-    concurrently(spark, *[partial(filesystem.rename, spark, f"{s}.txt", f"{s}.csv") for s in stems])
+    written = [name for name in filesystem.list_names(spark, path) if ".txt" in name]
+    moves = [(f"{path}/{name}", f"{path}/{name.replace('.txt', '.csv')}") for name in written]
+    concurrently(spark, *[partial(filesystem.rename, spark, *move) for move in moves])
 
 
 def scan_csv(
