@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import errors
 from shelfcast.operators.joins import join_calendar, lookup
-from shelfcast.operators.series import daily_sales
+from shelfcast.operators.series import daily_sales, pack_series
 from shelfcast.sources.schemas import SERIES_KEYS
 from shelfcast.sources.scratch import materialize
 
@@ -15,15 +15,18 @@ _SERIES_DAY = (*SERIES_KEYS, "ds")
 
 
 def pair_with_actuals(predictions: DataFrame, runs: DataFrame, sales: DataFrame) -> DataFrame:
-    """Distinct predictions with their run's series and `y`, where both `y` and `yhat` are known."""
+    """Distinct predictions with their run's series and `y`, where both `y` and `yhat` are known.
+
+    `sales` are postings, or their `daily_series` with null gaps if the caller has those already.
+    """
+    if "values" in sales.columns:
+        return _pair(predictions, runs, sales).where(F.col("y").isNotNull())
     return pair_with_daily_sales(predictions, runs, _actuals_on_predicted_days(predictions, sales))
 
 
 def pair_with_daily_sales(predictions: DataFrame, runs: DataFrame, actuals: DataFrame) -> DataFrame:
     """`pair_with_actuals` for sales that `daily_sales` has already summed."""
-    known = predictions.where(F.col("yhat").isNotNull()).distinct()
-    located = known.join(runs.select("run_id", *SERIES_KEYS), "run_id")
-    return lookup(located, actuals.where(F.col("y").isNotNull()), _SERIES_DAY, "inner")
+    return pair_with_actuals(predictions, runs, _known_series(actuals))
 
 
 def pair_with_series(predictions: DataFrame, runs: DataFrame, sales: DataFrame) -> DataFrame:
@@ -79,6 +82,29 @@ def split_errors(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pairs.groupBy(*keys).agg(*counts, *scores)
 
 
+def _known_series(actuals: DataFrame) -> DataFrame:
+    known = actuals.where(F.col("ds").isNotNull() & F.col("y").isNotNull())
+    return pack_series(known, SERIES_KEYS, gap=None)
+
+
+def _pair(
+    predictions: DataFrame, runs: DataFrame, series: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Distinct known predictions with their run's series and `keep`, and `y` if the day has one.
+
+    A run predicts each day once, so the calendar bounds its set of predictions. They are shuffled
+    once, to meet the array of their series.
+    """
+    point = [name for name in predictions.columns if name != "run_id"]
+    known = predictions.where(F.col("yhat").isNotNull())
+    by_run = known.groupBy("run_id").agg(F.collect_set(F.struct(*point)).alias("_points"))
+    actuals = series.select(*SERIES_KEYS, "first_ds", "values")
+    located = lookup(runs.select("run_id", *SERIES_KEYS, *keep), actuals, SERIES_KEYS)
+    y = F.get("values", F.date_diff("ds", "first_ds")).alias("y")
+    points = by_run.join(located, "run_id").select("*", F.inline("_points"))
+    return points.select("run_id", *point, *SERIES_KEYS, *keep, y)
+
+
 def _actuals_on_predicted_days(predictions: DataFrame, sales: DataFrame) -> DataFrame:
     # Runs predict a few weeks of a history of years; the other days are dropped before any shuffle.
     dates = predictions.select(F.col("ds").alias("date")).distinct()

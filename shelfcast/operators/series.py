@@ -101,9 +101,17 @@ def pack_series(points: DataFrame, keys: Sequence[str], gap: float | None = 0.0)
     return packed.where(F.col("first_ds").isNotNull())
 
 
-def daily_series(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A series table of sales, each from its own first to last date, with 0 on empty days."""
-    return pack_series(daily_sales(sales, keys).fillna({"y": 0.0}), keys)
+def daily_series(sales: DataFrame, keys: Sequence[str], gap: float | None = 0.0) -> DataFrame:
+    """A series table of sales, each from its own first to last date, with `gap` on empty days."""
+    days = daily_sales(sales, keys)
+    return pack_series(days if gap is None else days.fillna({"y": gap}), keys, gap)
+
+
+def zero_gaps(series: DataFrame) -> DataFrame:
+    """The series table with 0 on the days without a value."""
+    zero = F.lit(0.0)
+    filled = F.transform("values", lambda y: F.nanvl(F.coalesce(y, zero), zero))
+    return series.withColumn("values", filled)
 
 
 def sum_into_series(

@@ -6,22 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import shelfcast
+from shelfcast.concurrency import spread
 from shelfcast.models import additive
 from shelfcast.models.run_log import RunLog, data_version
 from shelfcast.operators import series as series_ops
+from shelfcast.operators.cleaning import distinct_rows
 from shelfcast.operators.experiments import run_metrics
 from shelfcast.operators.metrics import forecast_metrics
 from shelfcast.operators.monitoring import baselines_of
 from shelfcast.operators.series import TRAIN_RATIO
 from shelfcast.sources.schemas import SERIES_KEYS
-from shelfcast.sources.scratch import materialize, releases_scratch, scratch_folder
+from shelfcast.sources.scratch import materialize, releases_scratch, scratch_folder, scratch_scope
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import SourceTables
 
 BACKTEST_SHARES = (0.6, 0.7, 0.8, 0.9)
 
 
-@releases_scratch
 def run_tracked_training(
     spark: SparkSession,
     input_dir: str,
@@ -37,24 +38,25 @@ def run_tracked_training(
     however often it is run. Returns its runs with their errors, as read back from those tables.
     """
     tables, store = SourceTables(spark, input_dir), TableStore(spark, output_dir)
-    sales = tables["sales_history"]
-    series = series_ops.daily_series(sales, SERIES_KEYS)
-    split = series_ops.chronological_split(series, train_share)
-    candidates = additive.parameter_grid() if tune else [additive.Priors()]
-    fits = additive.tune(split, SERIES_KEYS, candidates)
-    winners = fits.where("is_best")
-    runs = record_winners(store, tables, winners, code_version, len(candidates), train_share)
-    scores = run_metrics(store.read("run_predictions"), runs, sales).drop("params")
-    periods = store.read("saved_models").drop(*SERIES_KEYS)
-    return (
-        runs.join(periods, "run_id")
-        .join(scores, "run_id")
-        .select(
-            *(*SERIES_KEYS, "run_id", "params", "code_version", "data_version"),
-            *("train_start", "train_end", "horizon_days"),
-            *("n_train", "n_test", "train_rmse", "test_rmse"),
+    with scratch_scope(spark) as keep:
+        sales = materialize(series_ops.daily_series(tables["sales_history"], SERIES_KEYS, gap=None))
+        series = series_ops.zero_gaps(spread(sales, *SERIES_KEYS))
+        split = series_ops.chronological_split(series, train_share)
+        candidates = additive.parameter_grid() if tune else [additive.Priors()]
+        fits = additive.tune(split, SERIES_KEYS, candidates)
+        winners = fits.where("is_best")
+        runs = record_winners(store, tables, winners, code_version, len(candidates), train_share)
+        scores = run_metrics(store.read("run_predictions"), runs, sales).drop("params")
+        periods = store.read("saved_models").drop(*SERIES_KEYS)
+        return keep(
+            runs.join(periods, "run_id")
+            .join(scores, "run_id")
+            .select(
+                *(*SERIES_KEYS, "run_id", "params", "code_version", "data_version"),
+                *("train_start", "train_end", "horizon_days"),
+                *("n_train", "n_test", "train_rmse", "test_rmse"),
+            )
         )
-    )
 
 
 @releases_scratch
@@ -99,7 +101,7 @@ def record_winners(
 ) -> DataFrame:
     """Record, once, the model chosen for each store and family of the history; returns the runs."""
     notes = f"Best of {n_candidates} on the first {train_share} of the series' days."
-    version = data_version([tables["sales_history"].distinct()])
+    version = data_version([distinct_rows(tables["sales_history"])])
     return RunLog(store, tables).record_additive_fits(winners, code_version, version, notes)
 
 
