@@ -15,3 +15,15 @@ def test_repeats_are_dropped_for_any_ids_even_when_the_sieve_is_full(spark, monk
     for n_words in (2**20, 1):
         monkeypatch.setattr(joins, "_SIEVE_WORDS", n_words)
         assert rows_of(cleaning.distinct_rows(postings)) == rows_of(postings.distinct())
+
+
+def test_a_merge_leaves_undelivered_rows_in_their_order(spark):
+    rows = series_rows("2024-01-01", {(1, "A"): range(300)})[::-1]
+    history = spark.createDataFrame(rows, table_schema("sales_history"))
+    delivery = {"received_at": moment("2025-01-01 06:00"), "archive_id": 1, "src_pos": 1}
+    restated = {name: F.lit(value) for name, value in (delivery | {"sales": -1.0}).items()}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        records = history.where("id = 0").withColumns(restated)
+        merged = deliveries.merge_changes(history, records, None).collect()
+    assert [(row.id, row.sales) for row in merged if row.action == "updated"] == [(0, -1)]
+    assert [row.id for row in merged if row.action != "updated"] == list(range(299, 0, -1))
