@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import errors
-from shelfcast.operators.joins import join_calendar, lookup
+from shelfcast.operators.joins import lookup, sieve
 from shelfcast.operators.series import daily_sales, pack_series
 from shelfcast.sources.schemas import SERIES_KEYS
 from shelfcast.sources.scratch import materialize
 
-_SERIES_DAY = (*SERIES_KEYS, "ds")
-
 
 def pair_with_actuals(predictions: DataFrame, runs: DataFrame, sales: DataFrame) -> DataFrame:
     """Distinct predictions with their run's series and `y`, where both `y` and `yhat` are known.
@@ -21,7 +19,8 @@ def pair_with_actuals(predictions: DataFrame, runs: DataFrame, sales: DataFrame)
     """
     if "values" in sales.columns:
         return _pair(predictions, runs, sales).where(F.col("y").isNotNull())
-    return pair_with_daily_sales(predictions, runs, _actuals_on_predicted_days(predictions, sales))
+    actuals = _actuals_in_predicted_weeks(predictions, runs, sales)
+    return pair_with_daily_sales(predictions, runs, actuals)
 
 
 def pair_with_daily_sales(predictions: DataFrame, runs: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -31,15 +30,17 @@ def pair_with_daily_sales(predictions: DataFrame, runs: DataFrame, actuals: Data
 
 def pair_with_series(predictions: DataFrame, runs: DataFrame, sales: DataFrame) -> DataFrame:
     """Like `pair_with_actuals`, but an empty day between a series' first and last date has y 0."""
-    days = materialize(_predicted_days_and_rest(predictions, sales))
-    spans = days.groupBy(*SERIES_KEYS).agg(*_span("_first", "_last"))
-    inside = (
-        lookup(runs.select("run_id", *SERIES_KEYS), spans, SERIES_KEYS, "inner")
-        .join(predictions.where(F.col("yhat").isNotNull()).distinct(), "run_id")
+    spans = sales.groupBy(*SERIES_KEYS).agg(
+        F.min("date").alias("_first"), F.max("date").alias("_last")
+    )
+    spanned = lookup(runs.select("run_id", *SERIES_KEYS), materialize(spans), SERIES_KEYS, "inner")
+    series = _known_series(_actuals_in_predicted_weeks(predictions, runs, sales))
+    return (
+        _pair(predictions, spanned, series, keep=["_first", "_last"])
         .where(F.col("ds").between(F.col("_first"), F.col("_last")))
         .drop("_first", "_last")
+        .fillna({"y": 0.0})
     )
-    return lookup(inside, days.select(*_SERIES_DAY, "y"), _SERIES_DAY).fillna({"y": 0.0})
 
 
 def with_error_terms(pairs: DataFrame) -> DataFrame:
@@ -105,27 +106,17 @@ def _pair(
     return points.select("run_id", *point, *SERIES_KEYS, *keep, y)
 
 
-def _actuals_on_predicted_days(predictions: DataFrame, sales: DataFrame) -> DataFrame:
-    # Runs predict a few weeks of a history of years; the other days are dropped before any shuffle.
-    dates = predictions.select(F.col("ds").alias("date")).distinct()
-    return daily_sales(join_calendar(sales, dates, how="left_semi"), SERIES_KEYS)
-
-
-def _predicted_days_and_rest(predictions: DataFrame, sales: DataFrame) -> DataFrame:
-    """Per series: `y` on each predicted day `ds`, and one row with a null `ds` for all other days.
+def _actuals_in_predicted_weeks(
+    predictions: DataFrame, runs: DataFrame, sales: DataFrame
+) -> DataFrame:
+    """`daily_sales` for at least the weeks that each series' own runs predict.
 
-    Every row has its `_first` and `_last` date. The other days are merged before any shuffle.
+    Runs predict a few weeks of a history of years, but not the same ones for every series. The
+    other weeks are dropped before any shuffle.
     """
-    dates = predictions.select("ds", F.col("ds").alias("date")).distinct()
-    posting = [F.when(F.col("ds").isNotNull(), F.col(name)).alias(name) for name in ("id", "sales")]
-    return (
-        join_calendar(sales, dates)
-        .groupBy(*_SERIES_DAY, *posting)
-        .agg(*_span("date", "date"))
-        .groupBy(*_SERIES_DAY)
-        .agg(F.sum("sales").alias("y"), *_span("_first", "_last"))
-    )
-
-
-def _span(first: str, last: str) -> list[Column]:
-    return [F.min(first).alias("_first"), F.max(last).alias("_last")]
+    week = F.floor(F.unix_date("date") / 7)
+    weeks = predictions.select("run_id", F.col("ds").alias("date")).groupBy("run_id", week)
+    wanted = weeks.agg(F.min("date").alias("date")).join(runs, "run_id")
+    series = F.xxhash64(F.col("store_nbr").cast("bigint"), "family")
+    predicted, _ = sieve(sales, series.bitwiseXOR(week), wanted)
+    return daily_sales(predicted, SERIES_KEYS)

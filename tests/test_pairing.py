@@ -25,3 +25,16 @@ def test_summed_series_give_the_same_pairs_as_their_postings(spark):
     for actuals in (sales, daily_series(sales, SERIES_KEYS, gap=None)):
         pairs = metrics.pair_with_actuals(predictions, runs, actuals)
         assert rows_of(pairs, "run_id", "y") == [(1, 1), (1, 3), (2, 190)]
+
+
+def test_a_series_is_summed_only_in_the_weeks_that_its_own_runs_predict(spark, monkeypatch):
+    summed, daily_sales = [], metrics.daily_sales
+
+    def watched(postings, keys):
+        summed.extend(rows_of(postings.distinct(), "sales"))
+        return daily_sales(postings, keys)
+
+    monkeypatch.setattr(metrics, "daily_sales", watched)
+    pairs = metrics.pair_with_series(*tracked(spark))
+    assert rows_of(pairs, "run_id", "y") == [(1, 0), (1, 1), (1, 3), (2, 190)]
+    assert [y for (y,) in summed] == [0, 1, 3, 4, 5, 6, *range(184, 191), 198, 199]
