@@ -18,6 +18,9 @@ STORE_COLUMNS = ("city", "state", "store_type", "cluster")
 CONTEXT_COLUMNS = (*STORE_COLUMNS, "dcoilwtico", "day_type")
 REPORT_CALENDAR_COLUMNS = ("year", "month", "day_of_week")
 
+# Broadcasting a store list of this size is always cheaper than shuffling years of its sales.
+_SMALL_STORE_LIST_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class Dimensions:
@@ -34,7 +37,7 @@ class Dimensions:
 
 def join_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
     """Add city, state, store_type and cluster; all null for an unlisted store."""
-    return lookup(rows, _store_columns(stores), ["store_nbr"])
+    return lookup(rows, _store_columns(stores), ["store_nbr"], small_bytes=_SMALL_STORE_LIST_BYTES)
 
 
 def locate_totals(totals: DataFrame, stores: DataFrame) -> DataFrame:

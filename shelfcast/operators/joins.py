@@ -23,13 +23,18 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(table: DataFrame, small_bytes: int = 0) -> bool:
+    """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    A table of up to `small_bytes` fits a lower threshold too, unless broadcasts are turned off.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    return limit >= 0 and estimated_bytes(table) <= max(limit, small_bytes)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", small_bytes: int = 0
+) -> DataFrame:
     """Append the columns of a table that has one row per key and may grow with the data.
 
     `how` is 'left', 'inner' or 'left_semi'. The table is broadcast only if it is small enough.
@@ -40,7 +45,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     keys = list(keys)
     added = [name for name in table.columns if name not in keys and how != "left_semi"]
-    if fits_broadcast(table):
+    if fits_broadcast(table, small_bytes):
         return rows.join(F.broadcast(table), keys, how).select(*rows.columns, *added)
     has_key = reduce(operator.and_, [F.col(key).isNotNull() for key in keys])
     if how != "left":

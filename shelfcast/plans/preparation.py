@@ -5,19 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import cleaning, enrichment
 from shelfcast.operators.enrichment import Dimensions
 from shelfcast.operators.ordered import forward_fill
-from shelfcast.sources.csv_files import write_csv
+from shelfcast.sources.csv_files import choose_compression, write_csv
 from shelfcast.sources.schemas import SERIES_KEYS
 from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import SourceTables
 
 
-def run_cleaning(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Publish the cleaned training table as the CSV folder `train_cleaned`, and return its rows."""
+def run_cleaning(
+    spark: SparkSession, input_dir: str, output_dir: str, compression: str = "auto"
+) -> DataFrame:
+    """Publish the cleaned training table as the CSV folder `train_cleaned`, and return its rows.
+
+    By default the files of a large table are compressed with gzip.
+    """
     tables = SourceTables(spark, input_dir)
     cleaned = materialize(enrichment.cleaned_rows(tables["sales_history"], Dimensions.of(tables)))
+    codec = choose_compression(cleaned, compression)
     with TableStore(spark, output_dir).commit() as commit:
-        write_csv(cleaned, commit.location("train_cleaned"))
+        write_csv(cleaned, commit.location("train_cleaned"), compression=codec)
     return cleaned
 
 

@@ -24,3 +24,8 @@ def assert_compressed_when_large(spark, inputs, output, monkeypatch, job, tables
 def test_large_matrices_are_compressed_with_the_same_lines(spark, inputs, output, monkeypatch):
     job, tables = features.run_preprocessing, ["train_cleaned", "train_encoded", "test_encoded"]
     assert_compressed_when_large(spark, inputs, output, monkeypatch, job, tables)
+
+
+def test_a_large_cleaned_table_is_compressed(spark, inputs, output, monkeypatch):
+    job, tables = preparation.run_cleaning, ["train_cleaned"]
+    assert_compressed_when_large(spark, inputs, output, monkeypatch, job, tables)
