@@ -20,6 +20,8 @@ REPORT_CALENDAR_COLUMNS = ("year", "month", "day_of_week")
 
 # Broadcasting a store list of this size is always cheaper than shuffling years of its sales.
 _SMALL_STORE_LIST_BYTES = 4 * 2**20
+# Till receipts are joined in blocks of 2 to this power of store numbers.
+_STORE_BLOCK_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,18 @@ def join_day_types(rows: DataFrame, holiday_events: DataFrame) -> DataFrame:
 
 
 def join_transactions(rows: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Add the till receipts of the row's store and day, 0 when none were reported."""
-    counts = cleaning.clean_transactions(transactions)
-    return lookup(rows, counts, ["date", "store_nbr"]).fillna({"transactions": 0})
+    """Add the till receipts of the row's store and day, 0 when none were reported.
+
+    A day's counts travel as one map per block of stores. That leaves few keys to count and to salt,
+    and rows that were neighbours stay together, where they compress well.
+    """
+    block = F.shiftright("store_nbr", _STORE_BLOCK_BITS).alias("_block")
+    counts = cleaning.clean_transactions(transactions).dropna(subset=["store_nbr"])
+    by_store = F.map_from_entries(F.collect_list(F.struct("store_nbr", "transactions")))
+    blocks = counts.groupBy("date", block).agg(by_store.alias("_by_store"))
+    joined = lookup(rows.select("*", block), blocks, ["date", "_block"], hashed=True)
+    own = F.coalesce(F.try_element_at("_by_store", "store_nbr"), F.lit(0))
+    return joined.select(*rows.columns, own.alias("transactions"))
 
 
 def enrich(rows: DataFrame, dimensions: Dimensions) -> DataFrame:

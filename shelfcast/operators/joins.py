@@ -33,7 +33,12 @@ def fits_broadcast(table: DataFrame, small_bytes: int = 0) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", small_bytes: int = 0
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    small_bytes: int = 0,
+    hashed: bool = False,
 ) -> DataFrame:
     """Append the columns of a table that has one row per key and may grow with the data.
 
@@ -41,7 +46,8 @@ def lookup(
     Otherwise the most frequent keys are salted: their rows go to many tasks, and each of those gets
     a copy of the table's row. Adaptive execution alone isn't enough, because it goes by compressed
     bytes, and a flood of equal rows compresses to almost nothing. Rows with a null in their key
-    match nothing, so they are spread over all tasks without any copies.
+    match nothing, so they are spread over all tasks without any copies. With `hashed`, each task
+    holds its part of the table in memory, which spares the rows a sort.
     """
     keys = list(keys)
     added = [name for name in table.columns if name not in keys and how != "left_semi"]
@@ -58,6 +64,8 @@ def lookup(
     copies = table.join(hot, keys, "left").select(
         *keys, *added, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
     )
+    if hashed:
+        copies = copies.hint("shuffle_hash")
     return salted.join(copies, [*keys, "_salt"], how).select(*rows.columns, *added)
 
 

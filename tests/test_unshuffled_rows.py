@@ -27,3 +27,18 @@ def test_a_merge_leaves_undelivered_rows_in_their_order(spark):
         merged = deliveries.merge_changes(history, records, None).collect()
     assert [(row.id, row.sales) for row in merged if row.action == "updated"] == [(0, -1)]
     assert [row.id for row in merged if row.action != "updated"] == list(range(299, 0, -1))
+
+
+def test_till_counts_are_attached_without_sorting_the_sales(spark, capsys):
+    date = day("2024-01-01")
+    reported = [(1, 5), (1, 5), (1, 2), (2, None), (64, 9), (-1, 4), (None, 8)]
+    counts = spark.createDataFrame(
+        [(date, *row) for row in reported], "date date, store_nbr long, transactions long"
+    )
+    expected = [(None, 0), (-1, 4), (1, 7), (1, 7), (2, 0), (3, 0), (64, 9), (900, 0)]
+    rows = spark.createDataFrame([(date, row[0]) for row in expected], "date date, store_nbr long")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = enrichment.join_transactions(rows, counts)
+        joined.explain()
+        assert rows_of(joined, "store_nbr", "transactions") == expected
+    assert "SortMergeJoin" not in capsys.readouterr().out
