@@ -24,14 +24,14 @@ ORDINARY_DAY = "Work Day"
 _IDS_PER_RANGE = 32
 
 
-def distinct_rows(postings: DataFrame) -> DataFrame:
-    """The result of `distinct()` for rows with an `id`, without shuffling them all.
+def distinct_rows(postings: DataFrame, subset: list[str] | None = None) -> DataFrame:
+    """`dropDuplicates` by columns that include `id`, by default all, without shuffling every row.
 
     A row whose id occurs once has no copy and stays where it is. That also keeps the input's order,
     in which written tables compress best. `postings` is read three times.
     """
     suspects, unique = sieve(postings, F.col("id"), _suspect_ids(postings))
-    return unique.union(suspects.distinct())
+    return unique.union(suspects.dropDuplicates(subset))
 
 
 def distinct_postings(postings: DataFrame, *columns: str) -> DataFrame:

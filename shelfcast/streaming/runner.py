@@ -7,7 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.cleaning import distinct_rows
+from shelfcast.operators.joins import sieve
 from shelfcast.session import session_settings, unset_among
+from shelfcast.sources import filesystem
 from shelfcast.sources.scratch import staged
 from shelfcast.sources.store import Commit, TableStore
 from shelfcast.sources.tables import SourceTables
@@ -62,6 +65,31 @@ def first_arrivals(
     return timed.withWatermark(EVENT_TIME, options.lateness).dropDuplicates([*key, EVENT_TIME])
 
 
+def unpublished_rows(batch: DataFrame, store: TableStore, table: str) -> DataFrame:
+    """One row for each `id` of a batch that the table doesn't hold yet.
+
+    For a stream that publishes every id, this does the work of `first_arrivals` without a state
+    entry per row. Only stored ids within the batch's range are read.
+    """
+    if not store.has_table(table):
+        return distinct_rows(batch, ["id"])
+    number = F.col("id")
+    lowest, highest = batch.agg(F.min(number), F.max(number)).first()
+    stored = store.read(table).select("id").where(number.between(lowest, highest) | number.isNull())
+    is_above = F.coalesce(number > stored.agg(F.max(number)).first()[0], number.isNotNull())
+    doubtful = batch.where(~is_above)
+    known, _ = sieve(stored, number, doubtful)
+    unknown = doubtful.dropDuplicates(["id"]).join(
+        known.toDF("_known"), number.eqNullSafe(F.col("_known")), "left_anti"
+    )
+    return distinct_rows(batch.where(is_above), ["id"]).union(unknown)
+
+
+def has_state(store: TableStore, name: str) -> bool:
+    """Whether the stream was begun with stateful steps, without which Spark cannot resume it."""
+    return filesystem.exists(store.spark, f"{_checkpoint(store, name)}/state")
+
+
 def event_day(instant: Column | str) -> Column:
     """The date of an `EVENT_TIME`, whatever the session's time zone."""
     return F.date_from_unix_date((F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
@@ -92,7 +120,7 @@ def publish_batches(
                     publish(rows, commit)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    writer = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
+    writer = writer.option("checkpointLocation", _checkpoint(store, name))
     if options.trigger_interval:
         writer = writer.trigger(processingTime=options.trigger_interval)
     else:
@@ -108,6 +136,10 @@ def publish_batches(
         handle(spark.createDataFrame([], stream.schema), -1)
 
 
+def _checkpoint(store: TableStore, name: str) -> str:
+    return f"{store.root}/_checkpoints/{name}"
+
+
 def _drop_nearby_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop repeats within each chunk of a task's input.
 

@@ -17,17 +17,23 @@ from shelfcast.streaming.runner import EVENT_TIME, StreamOptions
 def run_sales_cleaning(
     spark: SparkSession, input_dir: str, output_dir: str, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Append each distinct sales row, enriched and with logged promotions, to `cleaned_sales`."""
-    tables, store = SourceTables(spark, input_dir), TableStore(spark, output_dir)
-    dimensions = Dimensions.of(tables)
-    arriving = runner.follow(tables, "sales_history", options)
-    postings = runner.first_arrivals(arriving, ["id"], "date", options).drop(EVENT_TIME)
+    """Append each distinct sales row, enriched and with logged promotions, to `cleaned_sales`.
 
-    def publish(rows: DataFrame, commit: Commit) -> None:
+    That table itself tells which ids have arrived. State is kept only for a limit on `lateness`.
+    """
+    tables, store = SourceTables(spark, input_dir), TableStore(spark, output_dir)
+    dimensions, name = Dimensions.of(tables), "clean-sales"
+    postings = runner.follow(tables, "sales_history", options)
+    is_stateful = options.lateness is not None or runner.has_state(store, name)
+    if is_stateful:
+        postings = runner.first_arrivals(postings, ["id"], "date", options).drop(EVENT_TIME)
+
+    def publish(batch: DataFrame, commit: Commit) -> None:
+        rows = batch if is_stateful else runner.unpublished_rows(batch, store, "cleaned_sales")
         logged = rows.withColumn("onpromotion", log_promotions(F.col("onpromotion")))
         commit.append("cleaned_sales", enrich(logged, dimensions))
 
-    runner.publish_batches(postings, store, "clean-sales", publish, options)
+    runner.publish_batches(postings, store, name, publish, options)
     return store.read("cleaned_sales")
 
 

@@ -179,3 +179,18 @@ def test_a_stream_may_start_before_its_first_file(spark, inputs, output):
     folder = write_tables(inputs, sales_history=[(1, day("2024-03-01"), 1, "A", 2.0, 0)])
     totals = sales.run_daily_totals(spark, folder, output)
     assert rows_of(totals) == [(1, day("2024-03-01"), 1, 2.0)]
+
+
+@pytest.mark.parametrize("begun_with_state", [False, True])
+def test_cleaning_needs_no_state_per_row(spark, inputs, output, monkeypatch, begun_with_state):
+    def ids_after(*ids):
+        write_tables(inputs, sales_history=[(n, day("2024-01-01"), 1, "A", 1.0, 0) for n in ids])
+        return [n for (n,) in rows_of(sales.run_sales_cleaning(spark, str(inputs), output), "id")]
+
+    write_tables(inputs, stores=[], oil_prices=[], holiday_events=[])
+    with monkeypatch.context() as patch:
+        patch.setattr(sales.runner, "has_state", lambda *_: begun_with_state)
+        assert ids_after(5, 9, 5) == [5, 9]
+    assert ids_after(20, 20) == [5, 9, 20]
+    assert ids_after(2, 7, 7, 9, 12, 12) == [2, 5, 7, 9, 12, 20]
+    assert sales.runner.has_state(TableStore(spark, output), "clean-sales") == begun_with_state
