@@ -47,9 +47,14 @@ class HistorySpan:
         return F.col(date) < self.first + datetime.timedelta(math.floor(self.ratio * self.n_days))
 
 
-def daily_sales(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series and observed day `ds`: `y`, the sales of distinct postings; null if unknown."""
-    postings = distinct_postings(sales, *keys, "date", "sales")
+def daily_sales(sales: DataFrame, keys: Sequence[str], by_date: bool = False) -> DataFrame:
+    """Per series and observed day `ds`: `y`, the sales of distinct postings; null if unknown.
+
+    With `by_date`, the shuffle that sums the days also leaves them in ranges of dates.
+    """
+    postings = distinct_postings(sales, *keys, "date", "sales").drop("id")
+    if by_date:
+        postings = postings.repartitionByRange("date", *keys)
     return postings.groupBy(*keys, F.col("date").alias("ds")).agg(F.sum("sales").alias("y"))
 
 

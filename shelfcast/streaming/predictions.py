@@ -68,8 +68,9 @@ def run_error_alerts(
     The history is summed by day once, when the job starts, and a batch reads only its own dates.
     """
     tables, store = SourceTables(spark, input_dir), TableStore(spark, output_dir)
-    runs, days = tables["model_runs"], daily_sales(tables["sales_history"], SERIES_KEYS)
-    by_month = days.withColumn("month", calendar.month_start("ds")).hint("rebalance", "month")
+    runs = tables["model_runs"]
+    days = daily_sales(tables["sales_history"], SERIES_KEYS, by_date=True)
+    by_month = days.withColumn("month", calendar.month_start("ds"))
     actuals = materialize(by_month.sortWithinPartitions("month", "ds"), partition_by=["month"])
 
     def publish(predictions: DataFrame, commit: Commit) -> None:

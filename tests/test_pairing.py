@@ -38,3 +38,12 @@ def test_a_series_is_summed_only_in_the_weeks_that_its_own_runs_predict(spark, m
     pairs = metrics.pair_with_series(*tracked(spark))
     assert rows_of(pairs, "run_id", "y") == [(1, 0), (1, 1), (1, 3), (2, 190)]
     assert [y for (y,) in summed] == [0, 1, 3, 4, 5, 6, *range(184, 191), 198, 199]
+
+
+def test_days_summed_by_date_come_in_ranges_of_dates(spark):
+    *_, sales = tracked(spark)
+    days = metrics.daily_sales(sales, SERIES_KEYS, by_date=True)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        dates = [row.ds for row in days.sortWithinPartitions("ds").collect()]
+    assert dates == sorted(dates)
+    assert rows_of(days) == rows_of(metrics.daily_sales(sales, SERIES_KEYS))
