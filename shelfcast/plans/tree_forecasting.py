@@ -1,13 +1,13 @@
 """Training, tuning and questioning the boosted-tree model."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import concurrently
 from shelfcast.models import boosting
-from shelfcast.models.boosting import TreeSettings
+from shelfcast.models.boosting import BoostedModel, TreeSettings
 from shelfcast.models.per_series import ERROR_COLUMNS
 from shelfcast.models.scenarios import compare_scenarios
 from shelfcast.operators import enrichment
@@ -63,8 +63,12 @@ def run_tree_forecast(
             lambda: model.save(commit.location("model")),
         )
         held_out = predictions.where(F.col("dataset") == "holdout").select(*columns)
-        scored = model.predict(training).select(*columns).union(held_out)
-        commit.replace("metrics", split_errors(_labelled(scored, span), []))
+        if _fit_has_errors(model, training):
+            metrics = split_errors(_labelled(held_out, span), []).withColumns(_fit_errors(model))
+        else:
+            scored = model.predict(training).select(*columns).union(held_out)
+            metrics = split_errors(_labelled(scored, span), [])
+        commit.replace("metrics", metrics)
     return predictions
 
 
@@ -86,7 +90,7 @@ def run_tree_search(
     models = boosting.fit(history.where(span.is_training()), FeatureEncoder.fit(history), grid)
     labelled = _labelled(history, span)
     scores = (
-        split_errors(boosting.predict_all(labelled, models), _SETTING_COLUMNS)
+        _errors_by_settings(labelled, span, models)
         .where((F.col("n_train") > 0) & (F.col("n_test") > 0))
         .select(*_SETTING_COLUMNS, "n_train", "n_test", *ERROR_COLUMNS)
         .withColumn("baseline_rmse", F.lit(_baseline_rmse(labelled)).cast("double"))
@@ -134,6 +138,42 @@ def _labelled(history: DataFrame, span: HistorySpan) -> DataFrame:
     return history.dropna(subset=["sales"]).withColumns({"y": F.col("sales"), "split": split})
 
 
+def _errors_by_settings(
+    labelled: DataFrame, span: HistorySpan, models: Mapping[TreeSettings, BoostedModel]
+) -> DataFrame:
+    """Each model's `split_errors`, if possible without encoding and scoring its examples again."""
+    if not _fit_has_errors(next(iter(models.values())), labelled.where(span.is_training())):
+        return split_errors(boosting.predict_all(labelled, models), _SETTING_COLUMNS)
+    held_out = labelled.where(~span.is_training() | F.col("date").isNull())
+    errors = split_errors(boosting.predict_all(held_out, models), _SETTING_COLUMNS)
+    for settings, model in models.items():
+        is_own = F.array(*_SETTING_COLUMNS) == F.lit([*vars(settings).values()])
+        known = _fit_errors(model).items()
+        errors = errors.withColumns(
+            {name: F.when(is_own, value).otherwise(F.col(name)) for name, value in known}
+        )
+    return errors
+
+
+def _fit_has_errors(model: BoostedModel, training: DataFrame) -> bool:
+    """Whether the errors that training measured are those of the model's predictions.
+
+    They are not if sales are infinite, as training leaves those out, or if a row lacks its family
+    and so gets no prediction.
+    """
+    is_irregular = F.col("sales").isin(float("inf"), float("-inf")) | F.col("family").isNull()
+    return model.trees is not None and not training.where(is_irregular).count()
+
+
+def _fit_errors(model: BoostedModel) -> dict[str, Column]:
+    """The training columns of `split_errors`, as measured on all examples after the last tree."""
+    return {
+        "n_train": F.lit(model.trees.n_rows).cast("bigint"),
+        "train_mae": F.lit(model.trees.mae),
+        "train_rmse": F.lit(model.trees.rmse),
+    }
+
+
 def _baseline_rmse(labelled: DataFrame) -> float | None:
     """The test RMSE of the training mean: test variance plus the squared gap between the means."""
 
